@@ -129,3 +129,121 @@ JOIN ({LATEST}) m ON m.username = t.username AND m.streak_group = 'mental'
 
 def week_start_sql(ts: str) -> str:
     return f"CAST(date_trunc('week', {ts}) AS DATE)"
+
+# Journal records parsed line by line: path, username, record_no, dialect,
+# date_text, the five values and date_line (the stripped first line).
+SEP = "-" * 20
+JOURNAL_LINES = f"""
+SELECT path, i AS line_no,
+       regexp_replace(string_split(content, chr(10))[i], '\\r$', '') AS line
+FROM journal_files, generate_series(1, len(string_split(content, chr(10)))) AS t(i)
+"""
+JOURNAL_MARKED = f"""
+SELECT *, SUM(CASE WHEN starts_with(line, 'Date:') THEN 1 ELSE 0 END)
+            OVER (PARTITION BY path ORDER BY line_no) AS rec
+FROM ({JOURNAL_LINES})
+"""
+JOURNAL_BODY = f"""
+SELECT path, rec, line_no, line,
+       CASE WHEN position(': ' IN line) > 0 THEN substr(line, 1, position(': ' IN line) - 1) END AS label,
+       CASE WHEN position(': ' IN line) > 0 THEN substr(line, position(': ' IN line) + 2) END AS value
+FROM (
+  SELECT *, COALESCE(SUM(CASE WHEN {strip('line')} = '{SEP}' THEN 1 ELSE 0 END) OVER (
+              PARTITION BY path, rec ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+            AS seps_before
+  FROM ({JOURNAL_MARKED}) WHERE rec > 0)
+WHERE seps_before = 0 AND {strip('line')} <> '{SEP}' AND {strip('line')} <> ''
+"""
+JOURNAL_RECORDS = f"""
+SELECT path, regexp_replace(regexp_replace(path, '^data/', ''), '\\.txt$', '') AS username,
+       CAST(rec AS BIGINT) AS record_no,
+       CASE WHEN bool_or(label = 'Wake on time') THEN 'checkin' ELSE 'export' END AS dialect,
+       {strip("arg_min(CASE WHEN label = 'Date' THEN value END, line_no)")} AS date_text,
+       {strip("arg_min(value, line_no) FILTER (WHERE label = 'Physics')")} AS physics,
+       {strip("arg_min(value, line_no) FILTER (WHERE label = 'Additional Subject')")} AS additional_subject,
+       {strip("arg_min(value, line_no) FILTER (WHERE label = 'Exercise')")} AS exercise,
+       {strip("arg_min(value, line_no) FILTER (WHERE label IN ('Wake Up On Time', 'Wake on time'))")} AS wake_up,
+       {strip("arg_min(value, line_no) FILTER (WHERE label IN ('Screen Control', 'Screen control'))")}
+         AS screen_control,
+       {strip('arg_min(line, line_no)')} AS date_line
+FROM ({JOURNAL_BODY})
+GROUP BY path, rec
+"""
+
+# Check-ins: distinct entries, and the latest entry per (username, log_date).
+CHECKIN_DISTINCT = "SELECT DISTINCT * FROM checkin_entries"
+CHECKIN_LATEST = f"""
+SELECT * EXCLUDE (rk) FROM (
+  SELECT *, row_number() OVER (PARTITION BY username, log_date ORDER BY seq DESC) AS rk,
+         COUNT(*) OVER (PARTITION BY username, log_date) AS entries
+  FROM ({CHECKIN_DISTINCT}))
+WHERE rk = 1
+"""
+
+
+def checkin_records(src: str) -> str:
+    """Check-in entries of ``src`` as parsed records with their seq."""
+    return f"""
+SELECT 'data/' || username || '.txt' AS path, seq, 'checkin' AS dialect,
+       strftime(log_date, '%Y-%m-%d') AS date_text,
+       CAST({yn('physics')} AS VARCHAR) AS physics,
+       CAST({yn('additional_subject')} AS VARCHAR) AS additional_subject,
+       CAST({yn('exercise')} AS VARCHAR) AS exercise, CAST({yn('wake_up')} AS VARCHAR) AS wake_up,
+       CAST({yn('screen_control')} AS VARCHAR) AS screen_control
+FROM ({src})
+"""
+
+
+RECORD_COLS = "path, record_no, dialect, date_text, physics, additional_subject, exercise, wake_up, screen_control"
+
+
+def append_numbered(existing: str, new: str, order: str) -> str:
+    """``existing`` records followed per path by ``new`` ones in ``order``."""
+    return f"""
+SELECT {RECORD_COLS} FROM ({existing})
+UNION ALL
+SELECT n.path, CAST(COALESCE(s.size, 0) + row_number() OVER (PARTITION BY n.path ORDER BY n.{order}) AS BIGINT),
+       n.dialect, n.date_text, n.physics, n.additional_subject, n.exercise, n.wake_up, n.screen_control
+FROM ({new}) n LEFT JOIN (SELECT path, MAX(record_no) AS size FROM ({existing}) GROUP BY path) s
+  ON s.path = n.path
+"""
+
+
+def upsert(records: str) -> str:
+    """Apply the latest check-ins to parsed ``records`` (with date_line)."""
+    new = checkin_records(CHECKIN_LATEST)
+    kept = f"""
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY record_no) AS BIGINT) AS record_no,
+       dialect, date_text, physics, additional_subject, exercise, wake_up, screen_control
+FROM ({records}) r
+WHERE NOT EXISTS (SELECT 1 FROM ({new}) n WHERE n.path = r.path AND 'Date: ' || n.date_text = r.date_line)
+"""
+    return append_numbered(kept, new, "seq")
+
+
+# Form rows as export records: lower-cased username, 'nan' for NA text.
+EXPORT_ROWS = f"""
+SELECT row_no, lower(username) AS username, stamp, a, b, c, d, e FROM (
+  SELECT row_no, {na_null('username')} AS username,
+         COALESCE({na_null('form_timestamp')}, 'nan') AS stamp,
+         COALESCE({na_null('physics')}, 'nan') AS a, COALESCE({na_null('additional_subject')}, 'nan') AS b,
+         COALESCE({na_null('exercise')}, 'nan') AS c, COALESCE({na_null('wake_up')}, 'nan') AS d,
+         COALESCE({na_null('screen_control')}, 'nan') AS e
+  FROM form_responses)
+WHERE username IS NOT NULL
+"""
+EXPORT_AS_RECORDS = f"""
+SELECT 'data/' || username || '.txt' AS path, row_no, 'export' AS dialect, {strip('stamp')} AS date_text,
+       {strip('a')} AS physics, {strip('b')} AS additional_subject, {strip('c')} AS exercise,
+       {strip('d')} AS wake_up, {strip('e')} AS screen_control, {strip("'Date: ' || stamp")} AS date_line
+FROM ({EXPORT_ROWS})
+"""
+MERGED = f"""
+SELECT {RECORD_COLS}, date_line FROM ({JOURNAL_RECORDS})
+UNION ALL
+SELECT n.path, CAST(COALESCE(s.size, 0) + row_number() OVER (PARTITION BY n.path ORDER BY n.row_no) AS BIGINT),
+       n.dialect, n.date_text, n.physics, n.additional_subject, n.exercise, n.wake_up, n.screen_control,
+       n.date_line
+FROM ({EXPORT_AS_RECORDS}) n
+LEFT JOIN (SELECT path, MAX(record_no) AS size FROM ({JOURNAL_RECORDS}) GROUP BY path) s ON s.path = n.path
+"""
