@@ -84,11 +84,15 @@ def remove_day(journals: DataFrame, checkins: DataFrame) -> DataFrame:
     )
 
 
+def _as_list(order: str | list[str]) -> list[str]:
+    return [order] if isinstance(order, str) else list(order)
+
+
 def _sizes(records: DataFrame) -> DataFrame:
     return records.groupBy("path").agg(F.max("record_no").alias("_size"))
 
 
-def _append_after(existing: DataFrame, new: DataFrame, order: str) -> DataFrame:
+def _append_after(existing: DataFrame, new: DataFrame, order: str | list[str]) -> DataFrame:
     """existing (numbered) followed, per path, by ``new`` numbered in ``order``.
 
     New records of a path are numbered by a window on the path; callers use
@@ -101,7 +105,7 @@ def _append_after(existing: DataFrame, new: DataFrame, order: str) -> DataFrame:
             "record_no",
             (
                 F.coalesce(F.col("_size"), F.lit(0))
-                + F.row_number().over(Window.partitionBy("path").orderBy(order))
+                + F.row_number().over(Window.partitionBy("path").orderBy(*_as_list(order)))
             ).cast("long"),
         )
         .select(*OUTPUT_COLUMNS)
@@ -116,14 +120,16 @@ def journal_append(journals: DataFrame, checkins: DataFrame) -> DataFrame:
     return _append_after(existing, new, "seq")
 
 
-def apply_checkins(records: DataFrame, latest: DataFrame) -> DataFrame:
+def apply_checkins(
+    records: DataFrame, latest: DataFrame, order: str | list[str] = "seq"
+) -> DataFrame:
     """Replace and append: the core of the check-in upsert, on parsed records.
 
     ``records`` needs OUTPUT_COLUMNS and date_line; ``latest`` holds one
     entry per (username, log_date).  Every record whose stripped date line
     equals ``Date: <log_date>`` of an entry for its path goes; the kept
-    records are renumbered in file order and the entries appended in seq
-    order.
+    records are renumbered in file order and the entries appended in
+    ``order`` (seq by default).
     """
     new = ck.checkin_as_records(latest)
     drop = new.select("path", F.concat(F.lit("Date: "), F.col("date_text")).alias("date_line"))
@@ -131,7 +137,7 @@ def apply_checkins(records: DataFrame, latest: DataFrame) -> DataFrame:
     kept = number_within(kept, ["path"], ["record_no"], name="_kept_no").withColumn(
         "record_no", F.col("_kept_no")
     )
-    return _append_after(kept, new, "seq")
+    return _append_after(kept, new, order)
 
 
 def checkin_upsert(journals: DataFrame, checkins: DataFrame) -> DataFrame:
@@ -175,10 +181,15 @@ def write_export(
 
     Append mode (the default) adds to journals already there, so running the
     export twice doubles every record; pass mode='overwrite' to replace.
+
+    Rows are range-partitioned on (username, row_no), so a very busy
+    account's journal is split over several tasks; each writes one part file
+    into the user's folder, and the part files in name order hold the
+    records in row_no order.
     """
     (
         export.select("username", "row_no", F.regexp_replace("record", r"\n\z", "").alias("value"))
-        .repartition("username")
+        .repartitionByRange("username", "row_no")
         .sortWithinPartitions("username", "row_no")
         .select("username", "value")
         .write.mode(mode)

@@ -222,7 +222,11 @@ class UploadIngest:
 
 def ingest(uploads: DataFrame) -> UploadIngest:
     """Validate every upload, then load the accepted files' well-formed records."""
-    parsed = parse_uploads(uploads)
+    return ingest_parsed(parse_uploads(uploads))
+
+
+def ingest_parsed(parsed: DataFrame) -> UploadIngest:
+    """`ingest` on uploads already parsed by `parse_uploads`."""
     records = accepted_records(parsed)
     return UploadIngest(
         loaded=loaded_rows(records),

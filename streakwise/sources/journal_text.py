@@ -122,14 +122,15 @@ def record_text(records: DataFrame) -> Column:
 def write_journals(records: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
     """Write each journal as text under ``out_dir/username=<name>/``.
 
-    Records are clustered by path and sorted by record_no inside each task,
-    so every journal is written by one task in file order.  The default
-    mode refuses to write over an existing folder, so a job never
-    overwrites the journals it read.
+    Records are range-partitioned on (path, record_no) and sorted inside
+    each task, so a large journal is split over several tasks; the part
+    files of a user's folder, in name order, hold the records in file
+    order.  The default mode refuses to write over an existing folder, so a
+    job never overwrites the journals it read.
     """
     (
         records.select("path", "record_no", "dialect", "date_text", *VALUE_COLUMNS)
-        .repartition("path")
+        .repartitionByRange("path", "record_no")
         .sortWithinPartitions("path", "record_no")
         .select(journal_username(F.col("path")).alias("username"), record_text(records).alias("value"))
         .write.mode(mode)
