@@ -134,7 +134,7 @@ def apply_checkins(
     new = ck.checkin_as_records(latest)
     drop = new.select("path", F.concat(F.lit("Date: "), F.col("date_text")).alias("date_line"))
     kept = records.join(drop, ["path", "date_line"], "left_anti")
-    kept = number_within(kept, ["path"], ["record_no"], name="_kept_no").withColumn(
+    kept = number_within(kept, ["path"], "record_no", name="_kept_no").withColumn(
         "record_no", F.col("_kept_no")
     )
     return _append_after(kept, new, order)
@@ -219,7 +219,7 @@ def merge_export(records: DataFrame, form: DataFrame) -> DataFrame:
     A busy user's export records are numbered with ``number_within``, so
     no task holds a whole large journal.
     """
-    new = number_within(_export_as_records(form), ["path"], ["row_no"], name="_new_no")
+    new = number_within(_export_as_records(form), ["path"], "row_no", name="_new_no")
     sizes = _sizes(records)
     new = new.join(sizes, "path", "left").withColumn(
         "record_no", (F.coalesce(F.col("_size"), F.lit(0)) + F.col("_new_no")).cast("long")
