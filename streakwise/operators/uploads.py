@@ -28,6 +28,7 @@ from streakwise.operators.scoring import habit_flags
 from streakwise.functions.scores import weighted_score
 from streakwise.operators.summary import summary_from_scored
 from streakwise.sources.csv_text import csv_fields, csv_records, without_bom
+from streakwise.sources.tables import spread
 
 UNREADABLE = "unreadable"
 EMPTY = "empty"
@@ -63,7 +64,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     state = F.when(F.col("content").isNull(), F.lit(UNREADABLE)).when(
         strip_unicode(body) == F.lit(""), F.lit(EMPTY)
     )
-    step = uploads.select(
+    step = spread(uploads).select(
         "file_id",
         "file_name",
         "uploaded_at",

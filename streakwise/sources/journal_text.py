@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from streakwise.functions.records import SEPARATOR, dialect_record
 from streakwise.functions.text import strip_unicode
+from streakwise.sources.tables import spread
 
 RECORD_COLUMNS: tuple[str, ...] = (
     "path",
@@ -58,8 +59,8 @@ def journal_path(username: Column) -> Column:
 
 
 def _value_of(pairs: Column, labels: tuple[str, ...]) -> Column:
-    hits = F.filter(pairs, lambda p: p["label"].isin(*labels))
-    return strip_unicode(F.element_at(hits, 1)["value"])
+    hits = F.filter(pairs, lambda p: F.element_at(p, 1).isin(*labels))
+    return strip_unicode(F.try_element_at(F.try_element_at(hits, F.lit(1)), F.lit(2)))
 
 
 def parse_records(journals: DataFrame) -> DataFrame:
@@ -69,45 +70,57 @@ def parse_records(journals: DataFrame) -> DataFrame:
     the record's first line with white space stripped (the replacement
     rules compare whole date lines).  Lines end at LF, a trailing CR is
     dropped and blank lines are ignored.  An empty file gives no rows.
+
+    Each intermediate array (lines, body, label/value pairs) is its own
+    projection, so Spark computes it once per record rather than once per
+    output field.
     """
     text = F.regexp_replace(F.col("content"), r"\r(?=\n|\z)", "")
     pieces = F.filter(F.split(text, r"(?m)^(?=Date:)"), lambda p: p.startswith("Date:"))
-
-    def record(piece: Column) -> Column:
-        lines = F.split(piece, "\n")
-        cut = F.array_position(F.transform(lines, lambda l: strip_unicode(l) == SEPARATOR), True)
-        body = F.when(cut > 0, F.slice(lines, 1, cut - 1)).otherwise(lines)
-        body = F.filter(body, lambda l: strip_unicode(l) != "")
-        pairs = F.transform(
-            body,
-            lambda l: F.struct(
-                F.element_at(F.split(l, ": ", 2), 1).alias("label"),
-                F.element_at(F.split(l, ": ", 2), 2).alias("value"),
+    rows = spread(journals.select("path", "content")).select(
+        "path", F.posexplode(pieces).alias("pos", "piece")
+    )
+    rows = rows.select("path", "pos", F.split("piece", "\n").alias("lines"))
+    rows = rows.select(
+        "path",
+        "pos",
+        "lines",
+        F.array_position(
+            F.transform("lines", lambda l: strip_unicode(l) == SEPARATOR), True
+        ).alias("cut"),
+    )
+    rows = rows.select(
+        "path",
+        "pos",
+        F.filter(
+            F.when(F.col("cut") > 0, F.slice("lines", F.lit(1), F.col("cut") - 1)).otherwise(
+                F.col("lines")
             ),
-        )
-        first = F.element_at(pairs, 1)
-        fields = [
-            F.when(
-                F.exists(pairs, lambda p: p["label"] == CHECKIN_MARKER_LABEL), F.lit("checkin")
-            )
-            .otherwise(F.lit("export"))
-            .alias("dialect"),
-            strip_unicode(F.when(first["label"] == "Date", first["value"])).alias("date_text"),
-            strip_unicode(F.element_at(body, 1)).alias("date_line"),
-        ]
-        fields += [_value_of(pairs, _LABELS[c]).alias(c) for c in VALUE_COLUMNS]
-        return F.struct(*fields)
-
-    records = F.transform(pieces, record)
-    exploded = journals.select("path", F.posexplode(records).alias("pos", "r"))
-    return exploded.select(
+            lambda l: strip_unicode(l) != "",
+        ).alias("body"),
+    )
+    rows = rows.select(
+        "path",
+        "pos",
+        F.try_element_at("body", F.lit(1)).alias("first_line"),
+        F.transform("body", lambda l: F.split(l, ": ", 2)).alias("pairs"),
+    )
+    first = F.try_element_at("pairs", F.lit(1))
+    return rows.select(
         "path",
         journal_username(F.col("path")).alias("username"),
         (F.col("pos") + 1).cast("long").alias("record_no"),
-        "r.dialect",
-        "r.date_text",
-        *[F.col(f"r.{c}") for c in VALUE_COLUMNS],
-        "r.date_line",
+        F.when(
+            F.exists("pairs", lambda p: F.element_at(p, 1) == CHECKIN_MARKER_LABEL),
+            F.lit("checkin"),
+        )
+        .otherwise(F.lit("export"))
+        .alias("dialect"),
+        strip_unicode(F.when(F.element_at(first, 1) == "Date", F.try_element_at(first, F.lit(2)))).alias(
+            "date_text"
+        ),
+        *[_value_of(F.col("pairs"), _LABELS[c]).alias(c) for c in VALUE_COLUMNS],
+        strip_unicode(F.col("first_line")).alias("date_line"),
     )
 
 

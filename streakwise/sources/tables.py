@@ -23,6 +23,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least the cluster's default parallelism.
+
+    Parsing whole files is CPU work per row; a scan that yields fewer
+    partitions than there are cores (a file of one row group) would parse in
+    a few tasks, so it is spread round-robin first.  A scan that is already
+    wide is left alone, so this costs nothing at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def form_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FORM_RESPONSES)
 
