@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streakwise.habits import STREAK_GROUPS, STREAK_LABELS
+from streakwise.operators.ranking import number_within
 
 GROUPS: tuple[str, ...] = tuple(STREAK_GROUPS)
 
@@ -62,13 +63,14 @@ def numbered_runs(qualifying: DataFrame) -> DataFrame:
     for further rows of a day); run_no counts the rows up to and including
     this one whose gap is not exactly 1.
 
-    The per-row window is partitioned by (username, streak_group, day), so a
-    busy account is spread over its days; the run arithmetic runs on the
+    Rows are numbered inside (username, streak_group, day), so a busy account
+    is spread over its days, and a day with very many rows is further cut by
+    minute of the day (``number_within``); the run arithmetic runs on the
     per-day rows, of which a user has at most one per calendar day.
     """
     key = ["username", "streak_group", "day"]
-    in_day = Window.partitionBy(*key).orderBy("ts", "row_no")
-    rows = qualifying.withColumn("k", F.row_number().over(in_day))
+    minute = F.hour("ts") * F.lit(60) + F.minute("ts")
+    rows = number_within(qualifying, key, ["ts", "row_no"], name="k", block=minute)
 
     days = rows.groupBy(*key).agg(F.max("k").alias("c"))
     by_day = Window.partitionBy("username", "streak_group").orderBy("day")
