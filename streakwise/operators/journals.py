@@ -27,7 +27,10 @@ from streakwise.sources.journal_text import (
     VALUE_COLUMNS,
     journal_path,
     journal_username,
+    parse_pieces,
     parse_records,
+    piece_date_line,
+    record_pieces,
 )
 
 OUTPUT_COLUMNS: tuple[str, ...] = (
@@ -113,11 +116,59 @@ def _append_after(existing: DataFrame, new: DataFrame, order: str | list[str]) -
     return existing.select(*OUTPUT_COLUMNS).unionByName(numbered)
 
 
+def upsert_in_row(
+    journals: DataFrame, new: DataFrame, order: list[str], replace: bool = True
+) -> DataFrame:
+    """Journals with ``new`` check-in records applied inside each journal's own row.
+
+    ``new`` holds check-in records (path, dialect, date_text, the five
+    values and the ``order`` columns).  They are gathered per path -- a
+    journal gets at most one winning check-in per day, or a few reruns of a
+    day when appending, so the list is bounded by the days in the data --
+    and joined to the journal file's row, one row per path on either side.
+    Inside the row, with ``replace``, every record whose stripped date line
+    equals ``Date: <date_text>`` of a new record is dropped; the new records
+    follow in ``order``.  Records are parsed once and numbered by their
+    position in the row, so no parsed record is shuffled or renumbered by a
+    window.  Paths with new records but no file start empty.
+    """
+    fields = ["dialect", "date_text", *VALUE_COLUMNS]
+    incoming = new.groupBy("path").agg(
+        F.collect_set(F.concat(F.lit("Date: "), F.col("date_text"))).alias("_drop"),
+        F.array_sort(F.collect_list(F.struct(*order, *fields))).alias("_new"),
+    )
+    new_type = incoming.schema["_new"].dataType
+    joined = journals.select("path", "content").join(incoming, "path", "full")
+    pieces = record_pieces(F.col("content"))
+    if replace:
+        drop = F.coalesce(F.col("_drop"), F.array().cast("array<string>"))
+        pieces = F.filter(pieces, lambda p: ~F.array_contains(drop, piece_date_line(p)))
+    items = F.concat(
+        F.transform(
+            F.coalesce(pieces, F.array().cast("array<string>")),
+            lambda p: F.struct(p.alias("piece"), F.lit(None).cast(new_type.elementType).alias("entry")),
+        ),
+        F.transform(
+            F.coalesce(F.col("_new"), F.array().cast(new_type)),
+            lambda n: F.struct(F.lit(None).cast("string").alias("piece"), n.alias("entry")),
+        ),
+    )
+    rows = joined.select("path", F.posexplode(items).alias("pos", "item")).select(
+        "path", "pos", F.col("item.piece").alias("piece"), F.col("item.entry").alias("entry")
+    )
+    parsed = parse_pieces(rows, carry=("path", "pos", "entry"))
+    is_new = F.col("entry").isNotNull()
+    return parsed.select(
+        "path",
+        (F.col("pos") + 1).cast("long").alias("record_no"),
+        *[F.when(is_new, F.col(f"entry.{c}")).otherwise(F.col(c)).alias(c) for c in fields],
+    )
+
+
 def journal_append(journals: DataFrame, checkins: DataFrame) -> DataFrame:
     """Existing records, then one check-in record per distinct entry in seq order."""
-    existing = parse_records(journals)
     new = ck.checkin_as_records(ck.distinct_entries(checkins))
-    return _append_after(existing, new, "seq")
+    return upsert_in_row(journals, new, ["seq"], replace=False)
 
 
 def apply_checkins(
@@ -146,7 +197,7 @@ def checkin_upsert(journals: DataFrame, checkins: DataFrame) -> DataFrame:
     Idempotent: a second run removes the records the first one appended and
     appends the same records in the same order.
     """
-    return apply_checkins(parse_records(journals), ck.latest_entries(checkins))
+    return upsert_in_row(journals, ck.checkin_as_records(ck.latest_entries(checkins)), ["seq"])
 
 
 def export_rows(form: DataFrame) -> DataFrame:
@@ -341,5 +392,6 @@ __all__ = [
     "journal_username",
     "merge_export",
     "remove_day",
+    "upsert_in_row",
     "write_export",
 ]

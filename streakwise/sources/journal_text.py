@@ -63,35 +63,40 @@ def _value_of(pairs: Column, labels: tuple[str, ...]) -> Column:
     return strip_unicode(F.try_element_at(F.try_element_at(hits, F.lit(1)), F.lit(2)))
 
 
-def parse_records(journals: DataFrame) -> DataFrame:
-    """One row per record of every journal file.
+def record_pieces(content: Column) -> Column:
+    """ARRAY<STRING> of a file's record texts: each starts at a line beginning ``Date:``.
 
-    Input columns: path, content.  Output: RECORD_COLUMNS plus ``date_line``,
-    the record's first line with white space stripped (the replacement
-    rules compare whole date lines).  Lines end at LF, a trailing CR is
-    dropped and blank lines are ignored.  An empty file gives no rows.
+    A trailing CR is dropped from every line first; text before the first
+    record is ignored.
+    """
+    text = F.regexp_replace(content, r"\r(?=\n|\z)", "")
+    return F.filter(F.split(text, r"(?m)^(?=Date:)"), lambda p: p.startswith("Date:"))
+
+
+def piece_date_line(piece: Column) -> Column:
+    """A record text's first line, white space stripped (its date line)."""
+    return strip_unicode(F.regexp_extract(piece, r"^[^\n]*", 0))
 
-    Each intermediate array (lines, body, label/value pairs) is its own
-    projection, so Spark computes it once per record rather than once per
-    output field.
+
+def parse_pieces(rows: DataFrame, piece: str = "piece", carry: tuple[str, ...] = ()) -> DataFrame:
+    """Parse the record text in column ``piece`` of each row into its fields.
+
+    Output: the ``carry`` columns, then dialect, date_text, the five values
+    and date_line.  A null piece gives null fields.  Each intermediate array
+    (lines, body, label/value pairs) is its own projection, so Spark
+    computes it once per record rather than once per output field.
     """
-    text = F.regexp_replace(F.col("content"), r"\r(?=\n|\z)", "")
-    pieces = F.filter(F.split(text, r"(?m)^(?=Date:)"), lambda p: p.startswith("Date:"))
-    rows = spread(journals.select("path", "content")).select(
-        "path", F.posexplode(pieces).alias("pos", "piece")
-    )
-    rows = rows.select("path", "pos", F.split("piece", "\n").alias("lines"))
+    keep = list(carry)
+    rows = rows.select(*keep, F.split(piece, "\n").alias("lines"))
     rows = rows.select(
-        "path",
-        "pos",
+        *keep,
         "lines",
         F.array_position(
             F.transform("lines", lambda l: strip_unicode(l) == SEPARATOR), True
         ).alias("cut"),
     )
     rows = rows.select(
-        "path",
-        "pos",
+        *keep,
         F.filter(
             F.when(F.col("cut") > 0, F.slice("lines", F.lit(1), F.col("cut") - 1)).otherwise(
                 F.col("lines")
@@ -100,30 +105,50 @@ def parse_records(journals: DataFrame) -> DataFrame:
         ).alias("body"),
     )
     rows = rows.select(
-        "path",
-        "pos",
+        *keep,
         F.try_element_at("body", F.lit(1)).alias("first_line"),
         F.transform("body", lambda l: F.split(l, ": ", 2)).alias("pairs"),
     )
     first = F.try_element_at("pairs", F.lit(1))
     return rows.select(
-        "path",
-        journal_username(F.col("path")).alias("username"),
-        (F.col("pos") + 1).cast("long").alias("record_no"),
-        F.when(
+        *keep,
+        F.when(F.col("pairs").isNotNull(), F.when(
             F.exists("pairs", lambda p: F.element_at(p, 1) == CHECKIN_MARKER_LABEL),
             F.lit("checkin"),
-        )
-        .otherwise(F.lit("export"))
+        ).otherwise(F.lit("export")))
         .alias("dialect"),
-        strip_unicode(F.when(F.element_at(first, 1) == "Date", F.try_element_at(first, F.lit(2)))).alias(
-            "date_text"
-        ),
+        strip_unicode(
+            F.when(F.element_at(first, 1) == "Date", F.try_element_at(first, F.lit(2)))
+        ).alias("date_text"),
         *[_value_of(F.col("pairs"), _LABELS[c]).alias(c) for c in VALUE_COLUMNS],
         strip_unicode(F.col("first_line")).alias("date_line"),
     )
 
 
+def parse_records(journals: DataFrame) -> DataFrame:
+    """One row per record of every journal file.
+
+    Input columns: path, content.  Output: RECORD_COLUMNS plus ``date_line``,
+    the record's first line with white space stripped (the replacement
+    rules compare whole date lines).  Lines end at LF, a trailing CR is
+    dropped and blank lines are ignored.  An empty file gives no rows.
+    Parsing is per file row, with no shuffle.
+    """
+    rows = spread(journals.select("path", "content")).select(
+        "path", F.posexplode(record_pieces(F.col("content"))).alias("pos", "piece")
+    )
+    parsed = parse_pieces(rows, carry=("path", "pos"))
+    return parsed.select(
+        "path",
+        journal_username(F.col("path")).alias("username"),
+        (F.col("pos") + 1).cast("long").alias("record_no"),
+        "dialect",
+        "date_text",
+        *VALUE_COLUMNS,
+        "date_line",
+    )
+
+
 def record_text(records: DataFrame) -> Column:
     """A record's text (without the final line end) in its own dialect's labels."""
     text = dialect_record(

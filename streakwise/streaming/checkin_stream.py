@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streakwise.operators import checkins as ck
-from streakwise.operators.journals import OUTPUT_COLUMNS, apply_checkins
-from streakwise.sources.journal_text import parse_records
+from streakwise.operators.journals import OUTPUT_COLUMNS, upsert_in_row
 from streakwise.streaming.folders import read_epochs, write_epoch
 
 
@@ -72,6 +71,5 @@ def winning_entries(applied: DataFrame) -> DataFrame:
 
 def journals_after(journals: DataFrame, applied: DataFrame) -> DataFrame:
     """Every record of every journal once the applied entries are in."""
-    records = parse_records(journals)
-    result = apply_checkins(records, winning_entries(applied), order=["batch_id", "seq"])
-    return result.select(*OUTPUT_COLUMNS)
+    new = ck.checkin_as_records(winning_entries(applied))
+    return upsert_in_row(journals, new, ["batch_id", "seq"]).select(*OUTPUT_COLUMNS)
