@@ -9,7 +9,7 @@ splits a large journal over several tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streakwise.functions.decode import decode_exact
@@ -26,6 +26,7 @@ from streakwise.sources.journal_text import (
     RECORD_COLUMNS,
     VALUE_COLUMNS,
     journal_path,
+    journal_sizes,
     journal_username,
     parse_pieces,
     parse_records,
@@ -87,33 +88,39 @@ def remove_day(journals: DataFrame, checkins: DataFrame) -> DataFrame:
     )
 
 
-def _as_list(order: str | list[str]) -> list[str]:
-    return [order] if isinstance(order, str) else list(order)
+_FIELDS: tuple[str, ...] = ("dialect", "date_text", *VALUE_COLUMNS)
 
 
-def _sizes(records: DataFrame) -> DataFrame:
-    return records.groupBy("path").agg(F.max("record_no").alias("_size"))
+def _no_texts() -> Column:
+    return F.array().cast("array<string>")
 
 
-def _append_after(existing: DataFrame, new: DataFrame, order: str | list[str]) -> DataFrame:
-    """existing (numbered) followed, per path, by ``new`` numbered in ``order``.
+def _gather(new: DataFrame, order: list[str]) -> DataFrame:
+    """Per path: the date lines new records replace, and the records in ``order``.
 
-    New records of a path are numbered by a window on the path; callers use
-    it for check-ins, of which a user has about one per day.
+    A journal gets at most one winning check-in per day (or a few reruns of
+    a day when appending), so both lists are bounded by the days in the data.
     """
-    sizes = _sizes(existing)
-    numbered = (
-        new.join(sizes, "path", "left")
-        .withColumn(
-            "record_no",
-            (
-                F.coalesce(F.col("_size"), F.lit(0))
-                + F.row_number().over(Window.partitionBy("path").orderBy(*_as_list(order)))
-            ).cast("long"),
-        )
-        .select(*OUTPUT_COLUMNS)
+    return new.groupBy("path").agg(
+        F.collect_set(F.concat(F.lit("Date: "), F.col("date_text"))).alias("_drop"),
+        F.array_sort(F.collect_list(F.struct(*order, *_FIELDS))).alias("_new"),
     )
-    return existing.select(*OUTPUT_COLUMNS).unionByName(numbered)
+
+
+def _kept_pieces(replace: bool) -> Column:
+    """The record texts of the joined row's file, less those whose date line is replaced."""
+    pieces = F.coalesce(record_pieces(F.col("content")), _no_texts())
+    if not replace:
+        return pieces
+    drop = F.coalesce(F.col("_drop"), _no_texts())
+    return F.filter(pieces, lambda p: ~F.array_contains(drop, piece_date_line(p)))
+
+
+def _existing_in_row(joined: DataFrame, replace: bool) -> DataFrame:
+    """The kept records of each joined file row, parsed and numbered by position."""
+    rows = joined.select("path", F.posexplode(_kept_pieces(replace)).alias("pos", "piece"))
+    parsed = parse_pieces(rows, carry=("path", "pos"))
+    return parsed.select("path", (F.col("pos") + 1).cast("long").alias("record_no"), *_FIELDS)
 
 
 def upsert_in_row(
@@ -122,30 +129,21 @@ def upsert_in_row(
     """Journals with ``new`` check-in records applied inside each journal's own row.
 
     ``new`` holds check-in records (path, dialect, date_text, the five
-    values and the ``order`` columns).  They are gathered per path -- a
-    journal gets at most one winning check-in per day, or a few reruns of a
-    day when appending, so the list is bounded by the days in the data --
-    and joined to the journal file's row, one row per path on either side.
-    Inside the row, with ``replace``, every record whose stripped date line
-    equals ``Date: <date_text>`` of a new record is dropped; the new records
-    follow in ``order``.  Records are parsed once and numbered by their
-    position in the row, so no parsed record is shuffled or renumbered by a
-    window.  Paths with new records but no file start empty.
+    values and the ``order`` columns).  They are gathered per path (see
+    ``_gather``) and joined to the journal file's row, one row per path on
+    either side.  Inside the row, with ``replace``, every record whose
+    stripped date line equals ``Date: <date_text>`` of a new record is
+    dropped; the new records follow in ``order``.  Records are parsed once
+    and numbered by their position in the row, so no parsed record is
+    shuffled or renumbered by a window.  Paths with new records but no file
+    start empty.
     """
-    fields = ["dialect", "date_text", *VALUE_COLUMNS]
-    incoming = new.groupBy("path").agg(
-        F.collect_set(F.concat(F.lit("Date: "), F.col("date_text"))).alias("_drop"),
-        F.array_sort(F.collect_list(F.struct(*order, *fields))).alias("_new"),
-    )
+    incoming = _gather(new, order)
     new_type = incoming.schema["_new"].dataType
     joined = journals.select("path", "content").join(incoming, "path", "full")
-    pieces = record_pieces(F.col("content"))
-    if replace:
-        drop = F.coalesce(F.col("_drop"), F.array().cast("array<string>"))
-        pieces = F.filter(pieces, lambda p: ~F.array_contains(drop, piece_date_line(p)))
     items = F.concat(
         F.transform(
-            F.coalesce(pieces, F.array().cast("array<string>")),
+            _kept_pieces(replace),
             lambda p: F.struct(p.alias("piece"), F.lit(None).cast(new_type.elementType).alias("entry")),
         ),
         F.transform(
@@ -161,7 +159,7 @@ def upsert_in_row(
     return parsed.select(
         "path",
         (F.col("pos") + 1).cast("long").alias("record_no"),
-        *[F.when(is_new, F.col(f"entry.{c}")).otherwise(F.col(c)).alias(c) for c in fields],
+        *[F.when(is_new, F.col(f"entry.{c}")).otherwise(F.col(c)).alias(c) for c in _FIELDS],
     )
 
 
@@ -171,26 +169,6 @@ def journal_append(journals: DataFrame, checkins: DataFrame) -> DataFrame:
     return upsert_in_row(journals, new, ["seq"], replace=False)
 
 
-def apply_checkins(
-    records: DataFrame, latest: DataFrame, order: str | list[str] = "seq"
-) -> DataFrame:
-    """Replace and append: the core of the check-in upsert, on parsed records.
-
-    ``records`` needs OUTPUT_COLUMNS and date_line; ``latest`` holds one
-    entry per (username, log_date).  Every record whose stripped date line
-    equals ``Date: <log_date>`` of an entry for its path goes; the kept
-    records are renumbered in file order and the entries appended in
-    ``order`` (seq by default).
-    """
-    new = ck.checkin_as_records(latest)
-    drop = new.select("path", F.concat(F.lit("Date: "), F.col("date_text")).alias("date_line"))
-    kept = records.join(drop, ["path", "date_line"], "left_anti")
-    kept = number_within(kept, ["path"], "record_no", name="_kept_no").withColumn(
-        "record_no", F.col("_kept_no")
-    )
-    return _append_after(kept, new, order)
-
-
 def checkin_upsert(journals: DataFrame, checkins: DataFrame) -> DataFrame:
     """Journals after applying the batch: the latest entry per user and day wins.
 
@@ -264,30 +242,56 @@ def _export_as_records(form: DataFrame) -> DataFrame:
     )
 
 
-def merge_export(records: DataFrame, form: DataFrame) -> DataFrame:
-    """Parsed journals followed, per journal, by the form's export records in row_no order.
+def journal_export_merge(journals: DataFrame, form: DataFrame) -> DataFrame:
+    """Existing journals with the form export appended, in row_no order.
 
-    A busy user's export records are numbered with ``number_within``, so
+    Existing records are numbered inside their file's row.  A busy user's
+    export records are numbered with ``number_within`` starting after the
+    journal's record count, which joins only the small per-block table, so
     no task holds a whole large journal.
     """
-    new = number_within(_export_as_records(form), ["path"], "row_no", name="_new_no")
-    sizes = _sizes(records)
-    new = new.join(sizes, "path", "left").withColumn(
-        "record_no", (F.coalesce(F.col("_size"), F.lit(0)) + F.col("_new_no")).cast("long")
+    existing = parse_records(journals).select(*OUTPUT_COLUMNS)
+    new = number_within(
+        _export_as_records(form), ["path"], "row_no", name="record_no", base=journal_sizes(journals)
     )
-    cols = [*OUTPUT_COLUMNS, "date_line"]
-    return records.select(*cols).unionByName(new.select(*cols))
-
-
-def journal_export_merge(journals: DataFrame, form: DataFrame) -> DataFrame:
-    """Existing journals with the form export appended."""
-    return merge_export(parse_records(journals), form).select(*OUTPUT_COLUMNS)
+    return existing.unionByName(new.select(*OUTPUT_COLUMNS))
 
 
 def journal_rebuild(journals: DataFrame, form: DataFrame, checkins: DataFrame) -> DataFrame:
-    """Export merge, then the check-in upsert on the merged journals."""
-    merged = merge_export(parse_records(journals), form)
-    return apply_checkins(merged, ck.latest_entries(checkins))
+    """Export merge, then the check-in upsert, as if applied in that order.
+
+    Per journal: the existing records, then the export records in row_no
+    order, less every record dated a day a check-in replaces; then the
+    latest check-in of each replaced day in seq order.  Existing records and
+    check-ins are handled inside the journal's row (both bounded per
+    journal); export records, which may be very many for one account, are
+    numbered by ``number_within``.
+    """
+    incoming = _gather(ck.checkin_as_records(ck.latest_entries(checkins)), ["seq"])
+    joined = journals.select("path", "content").join(incoming, "path", "full")
+    existing = _existing_in_row(joined, replace=True)
+    existing_n = joined.select("path", F.size(_kept_pieces(True)).cast("long").alias("_base"))
+    drop_lines = incoming.select("path", F.explode("_drop").alias("date_line"))
+    export = _export_as_records(form).join(drop_lines, ["path", "date_line"], "left_anti")
+    exported = number_within(export, ["path"], "row_no", name="record_no", base=existing_n)
+    starts = (
+        existing_n.join(export.groupBy("path").agg(F.count(F.lit(1)).alias("_n")), "path", "full")
+        .select("path", (F.coalesce("_base", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("_start"))
+    )
+    checkin_rows = (
+        incoming.select("path", F.posexplode("_new").alias("pos", "e"))
+        .join(starts, "path", "left")
+        .select(
+            "path",
+            (F.coalesce("_start", F.lit(0)) + F.col("pos") + 1).cast("long").alias("record_no"),
+            *[F.col(f"e.{c}").alias(c) for c in _FIELDS],
+        )
+    )
+    return (
+        existing.select(*OUTPUT_COLUMNS)
+        .unionByName(exported.select(*OUTPUT_COLUMNS))
+        .unionByName(checkin_rows.select(*OUTPUT_COLUMNS))
+    )
 
 
 _RECORD_KEY = ("dialect", "date_text", *VALUE_COLUMNS)
@@ -377,7 +381,6 @@ def journal_user_summary(journals: DataFrame) -> DataFrame:
 
 __all__ = [
     "already_logged",
-    "apply_checkins",
     "checkin_upsert",
     "export_quarantine",
     "journal_append",
@@ -390,7 +393,6 @@ __all__ = [
     "journal_scan",
     "journal_user_summary",
     "journal_username",
-    "merge_export",
     "remove_day",
     "upsert_in_row",
     "write_export",

@@ -78,6 +78,11 @@ def piece_date_line(piece: Column) -> Column:
     return strip_unicode(F.regexp_extract(piece, r"^[^\n]*", 0))
 
 
+def journal_sizes(journals: DataFrame) -> DataFrame:
+    """path and ``_base``, the number of records in each journal file (no full parse)."""
+    return journals.select("path", F.size(record_pieces(F.col("content"))).cast("long").alias("_base"))
+
+
 def parse_pieces(rows: DataFrame, piece: str = "piece", carry: tuple[str, ...] = ()) -> DataFrame:
     """Parse the record text in column ``piece`` of each row into its fields.
 
