@@ -20,7 +20,7 @@ from streakwise.functions.text import na_to_null, strip_unicode
 from streakwise.functions.times import parse_ts_lenient
 from streakwise.habits import HABITS
 from streakwise.operators import checkins as ck
-from streakwise.operators.ranking import number_within
+from streakwise.operators.ranking import materialize_once, number_within
 from streakwise.operators.streaks import user_streaks
 from streakwise.sources.journal_text import (
     RECORD_COLUMNS,
@@ -252,46 +252,46 @@ def journal_export_merge(journals: DataFrame, form: DataFrame) -> DataFrame:
     """
     existing = parse_records(journals).select(*OUTPUT_COLUMNS)
     new = number_within(
-        _export_as_records(form), ["path"], "row_no", name="record_no", base=journal_sizes(journals)
+        materialize_once(_export_as_records(form)),
+        ["path"],
+        "row_no",
+        name="record_no",
+        base=journal_sizes(journals),
     )
     return existing.unionByName(new.select(*OUTPUT_COLUMNS))
 
 
+# Check-ins follow every export record of a journal: their order key is
+# seq shifted past any row number.
+_AFTER_EXPORT = 1 << 62
+
+
 def journal_rebuild(journals: DataFrame, form: DataFrame, checkins: DataFrame) -> DataFrame:
     """Export merge, then the check-in upsert, as if applied in that order.
 
     Per journal: the existing records, then the export records in row_no
     order, less every record dated a day a check-in replaces; then the
-    latest check-in of each replaced day in seq order.  Existing records and
-    check-ins are handled inside the journal's row (both bounded per
-    journal); export records, which may be very many for one account, are
-    numbered by ``number_within``.
+    latest check-in of each replaced day in seq order.  Existing records are
+    parsed and numbered inside the journal's row; export records (maybe very
+    many for one account) and check-ins are numbered together by
+    ``number_within``, starting after the journal's kept records.
     """
-    incoming = _gather(ck.checkin_as_records(ck.latest_entries(checkins)), ["seq"])
+    new = ck.checkin_as_records(ck.latest_entries(checkins))
+    incoming = _gather(new, ["seq"])
     joined = journals.select("path", "content").join(incoming, "path", "full")
     existing = _existing_in_row(joined, replace=True)
     existing_n = joined.select("path", F.size(_kept_pieces(True)).cast("long").alias("_base"))
     drop_lines = incoming.select("path", F.explode("_drop").alias("date_line"))
     export = _export_as_records(form).join(drop_lines, ["path", "date_line"], "left_anti")
-    exported = number_within(export, ["path"], "row_no", name="record_no", base=existing_n)
-    starts = (
-        existing_n.join(export.groupBy("path").agg(F.count(F.lit(1)).alias("_n")), "path", "full")
-        .select("path", (F.coalesce("_base", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("_start"))
+    tail = export.select("path", F.col("row_no").alias("_ord"), *_FIELDS).unionByName(
+        new.select("path", (F.lit(_AFTER_EXPORT) + F.col("seq")).alias("_ord"), *_FIELDS)
     )
-    checkin_rows = (
-        incoming.select("path", F.posexplode("_new").alias("pos", "e"))
-        .join(starts, "path", "left")
-        .select(
-            "path",
-            (F.coalesce("_start", F.lit(0)) + F.col("pos") + 1).cast("long").alias("record_no"),
-            *[F.col(f"e.{c}").alias(c) for c in _FIELDS],
-        )
-    )
-    return (
-        existing.select(*OUTPUT_COLUMNS)
-        .unionByName(exported.select(*OUTPUT_COLUMNS))
-        .unionByName(checkin_rows.select(*OUTPUT_COLUMNS))
+    # the rows feed three branches of the numbering; computing them once
+    # (in the checkpoint folder) halves the work
+    numbered = number_within(
+        materialize_once(tail), ["path"], "_ord", name="record_no", base=existing_n
     )
+    return existing.select(*OUTPUT_COLUMNS).unionByName(numbered.select(*OUTPUT_COLUMNS))
 
 
 _RECORD_KEY = ("dialect", "date_text", *VALUE_COLUMNS)

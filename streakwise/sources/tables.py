@@ -14,15 +14,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of ``data_dir``.
-
-    Column pruning and filter pushdown come from the operators' own
-    projections, so the scan reads only the columns a query uses.
-    """
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def spread(df: DataFrame) -> DataFrame:
     """``df`` over at least the cluster's default parallelism.
 
@@ -37,6 +28,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one Parquet table of ``data_dir``.
+
+    Column pruning and filter pushdown come from the operators' own
+    projections (both pass through the round-robin spread), so the scan
+    reads only the columns a query uses.  A table stored as few large row
+    groups is spread over the cores first (see ``spread``).
+    """
+    return spread(spark.read.parquet(table_path(data_dir, name)))
+
+
 def form_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FORM_RESPONSES)
 

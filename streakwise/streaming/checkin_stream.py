@@ -2,9 +2,9 @@
 
 Each micro-batch appends its distinct entries to an applied-entries log
 (one epoch folder, written in one job, so a batch's changes land together).
-The log records which check-in batch ids each epoch brought; a batch id
-counts only from the first epoch that brought it, so a re-delivered batch
-changes nothing.
+A delivery may span several micro-batches, and a re-delivered batch
+repeats its rows exactly (same seq), so the log counts each seq once: a
+re-delivery changes nothing.
 
 The journals after any number of batches follow from that log alone: per
 (username, log_date) the entry with the greatest seq wins (the first batch
@@ -41,19 +41,13 @@ def start_checkin_stream(arrivals: DataFrame, log_dir: str, checkpoint_dir: str)
 
 
 def applied_batches(log: DataFrame) -> DataFrame:
-    """Each check-in batch id with the epoch that applied it (its first)."""
+    """Each check-in batch id with the first epoch that brought any of its entries."""
     return log.groupBy("batch_id").agg(F.min("epoch").alias("applied_epoch"))
 
 
 def applied_entries(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The logged entries of applied batches; later re-deliveries are skipped."""
-    log = read_epochs(spark, log_dir)
-    first = applied_batches(log)
-    return (
-        log.join(first, "batch_id")
-        .where(F.col("epoch") == F.col("applied_epoch"))
-        .drop("applied_epoch")
-    )
+    """The logged entries, each seq once however often it was delivered."""
+    return read_epochs(spark, log_dir).drop("epoch").dropDuplicates(["seq"])
 
 
 def winning_entries(applied: DataFrame) -> DataFrame:
