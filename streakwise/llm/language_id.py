@@ -211,7 +211,8 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """
     docs = docs.drop("lang_pred", "score")
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("lang_pred string, score double")
+    def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             found = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0}, index=texts.index)
             known = texts.notna().to_numpy()
@@ -221,7 +222,6 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                 found.loc[known, "score"] = score.astype("f8")
             yield found
 
-    label = F.pandas_udf(run, "lang_pred string, score double", F.PandasUDFType.SCALAR_ITER)
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
     return docs.withColumn("_found", label(lettered)).select(*docs.columns, "_found.*")
 

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streakwise.llm import staging
@@ -123,11 +123,14 @@ def search(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFra
     rows = vectors.select("vec_id", F.col("vector").cast("array<double>").alias("vector"))
     # Adding zero makes -0.0 and 0.0 one value.
     rows = rows.where(usable(F.col("vector"))).withColumn("vector", F.transform("vector", lambda x: x + 0.0))
-    rows = staging.staged(rows.distinct().withColumn("key", F.sha2(F.to_json("vector"), 256)))
+    rows = rows.distinct().withColumn("digest", F.sha2(F.to_json("vector"), 256))
+    # A distinct vector goes by the smallest of its ids.
+    least = rows.groupBy("digest").agg(F.min("vec_id").alias("key"))
+    rows = staging.staged(rows.join(least, "digest").drop("digest"))
     longest = rows.agg(
         F.sqrt(F.max(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)))
     ).first()[0]
-    distinct = rows.groupBy("key").agg(F.first("vector").alias("vector"))
+    distinct = rows.where(F.col("vec_id") == F.col("key")).select("key", "vector")
     asked = rows.where(is_query).groupBy("key").agg(F.first("vector").alias("vector"))
     placed = distinct.withColumn("bucket", F.explode(buckets(F.col("vector"), longest or 1.0, 1)))
     probes = asked.withColumn("bucket", F.explode(buckets(F.col("vector"), None, PROBES)))
@@ -142,7 +145,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFra
 
     def score(table: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if not len(table) or not len(queries):
-            return pd.DataFrame({"query": [], "key": [], "score": []})
+            return pd.DataFrame({"query": [], "key": [], "score": []}, dtype="i8")
         return pd.concat(_best(queries, table, k + 1))
 
     cell = ["bucket", "rows_block", "queries_block"]
@@ -150,14 +153,13 @@ def search(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFra
         dealt(placed, "rows", "queries")
         .groupBy(*cell)
         .cogroup(dealt(probes, "queries", "rows").groupBy(*cell))
-        .applyInPandas(score, "query string, key string, score double")
+        .applyInPandas(score, "query long, key long, score double")
     )
     return _ranked(found, rows, is_query, k)
 
 
 def _ranked(found: DataFrame, rows: DataFrame, is_query: Column, k: int) -> DataFrame:
     """Merge the blocks' answers and turn distinct vectors back into rows."""
-    from pyspark.sql import Window
 
     def numbered(df: DataFrame, group: str, *order: Column) -> DataFrame:
         return df.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
