@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+
 @pytest.fixture(scope="session")
 def texts(spark):
     """Make a table of ``doc_id`` and ``text``, with more columns if asked for."""
