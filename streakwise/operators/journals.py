@@ -20,7 +20,7 @@ from streakwise.functions.text import na_to_null, strip_unicode
 from streakwise.functions.times import parse_ts_lenient
 from streakwise.habits import HABITS
 from streakwise.operators import checkins as ck
-from streakwise.operators.ranking import materialize_once, number_within
+from streakwise.operators.ranking import number_within
 from streakwise.operators.streaks import user_streaks
 from streakwise.sources.journal_text import (
     RECORD_COLUMNS,
@@ -252,7 +252,7 @@ def journal_export_merge(journals: DataFrame, form: DataFrame) -> DataFrame:
     """
     existing = parse_records(journals).select(*OUTPUT_COLUMNS)
     new = number_within(
-        materialize_once(_export_as_records(form)),
+        _export_as_records(form),
         ["path"],
         "row_no",
         name="record_no",
@@ -286,11 +286,7 @@ def journal_rebuild(journals: DataFrame, form: DataFrame, checkins: DataFrame) -
     tail = export.select("path", F.col("row_no").alias("_ord"), *_FIELDS).unionByName(
         new.select("path", (F.lit(_AFTER_EXPORT) + F.col("seq")).alias("_ord"), *_FIELDS)
     )
-    # the rows feed three branches of the numbering; computing them once
-    # (in the checkpoint folder) halves the work
-    numbered = number_within(
-        materialize_once(tail), ["path"], "_ord", name="record_no", base=existing_n
-    )
+    numbered = number_within(tail, ["path"], "_ord", name="record_no", base=existing_n)
     return existing.select(*OUTPUT_COLUMNS).unionByName(numbered.select(*OUTPUT_COLUMNS))
 
 
