@@ -21,10 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streakwise.operators import checkins as ck
 from streakwise.operators.journals import OUTPUT_COLUMNS, upsert_in_row
-from streakwise.streaming.folders import read_epochs, write_epoch
+from streakwise.streaming.folders import AVAILABLE_NOW, read_epochs, write_epoch
 
 
-def start_checkin_stream(arrivals: DataFrame, log_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def start_checkin_stream(arrivals: DataFrame, log_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Log the arriving check-in batches under ``log_dir``, one epoch folder each."""
 
     def apply(batch: DataFrame, epoch: int) -> None:
@@ -35,7 +35,7 @@ def start_checkin_stream(arrivals: DataFrame, log_dir: str, checkpoint_dir: str)
     return (
         arrivals.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 

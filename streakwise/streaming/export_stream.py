@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from streakwise.operators.journals import export_quarantine, journal_export, write_export
-from streakwise.streaming.folders import read_epochs, write_epoch
+from streakwise.streaming.folders import AVAILABLE_NOW, read_epochs, write_epoch
 
 
-def start_export_stream(arrivals: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def start_export_stream(arrivals: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Export arriving form rows into ``out_dir/records`` and ``out_dir/quarantine``."""
     base = out_dir.rstrip("/")
 
@@ -30,7 +30,7 @@ def start_export_stream(arrivals: DataFrame, out_dir: str, checkpoint_dir: str)
     return (
         arrivals.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Trigger that processes the arrivals on hand and stops.  Every start function
+# takes another, such as {"processingTime": "1 minute"}, to run continuously.
+AVAILABLE_NOW = {"availableNow": True}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.

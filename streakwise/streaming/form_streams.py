@@ -26,12 +26,12 @@ from streakwise.functions.times import week_start
 from streakwise.operators.scoring import daily_score_listing, scored_form
 from streakwise.operators.streaks import GROUPS, daily_rollup
 from streakwise.operators.summary import summary_from_daily
-from streakwise.streaming.folders import epoch_folder, latest_per_key, read_epochs, write_epoch
+from streakwise.streaming.folders import AVAILABLE_NOW, epoch_folder, latest_per_key, read_epochs, write_epoch
 
 DEFAULT_BUCKETS = 64
 
 
-def start_daily_scores(arrivals: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def start_daily_scores(arrivals: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Append every arriving row, scored, to the Parquet table at ``out_dir``.
 
     Runs until the arrivals on hand are processed (available-now trigger);
@@ -43,7 +43,7 @@ def start_daily_scores(arrivals: DataFrame, out_dir: str, checkpoint_dir: str) -
         .outputMode("append")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 
@@ -53,7 +53,8 @@ def _bucket(username: F.Column, buckets: int) -> F.Column:
 
 
 def start_user_summary(
-    arrivals: DataFrame, state_dir: str, checkpoint_dir: str, buckets: int = DEFAULT_BUCKETS
+    arrivals: DataFrame, state_dir: str, checkpoint_dir: str, buckets: int = DEFAULT_BUCKETS,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep the all-time user summary current under ``state_dir``.
 
@@ -70,7 +71,8 @@ def start_user_summary(
         rollup = daily_rollup(scored_form(batch, weighted=True))
         bucketed = rollup.withColumn("bucket", _bucket(F.col("username"), buckets))
         write_epoch(bucketed, daily_dir, epoch, ["bucket"])
-        written = spark.read.parquet(epoch_folder(daily_dir, epoch))
+        # A batch without usernames leaves no file to infer a schema from.
+        written = spark.read.schema(bucketed.schema).parquet(epoch_folder(daily_dir, epoch))
         touched_buckets = [r["bucket"] for r in written.select("bucket").distinct().collect()]
         if not touched_buckets:
             return
@@ -92,7 +94,7 @@ def start_user_summary(
     return (
         arrivals.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 
@@ -103,7 +105,7 @@ def current_summary(spark, state_dir: str) -> DataFrame:
     return latest_per_key(versions, ["username"])
 
 
-def start_calendar_league(arrivals: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def start_calendar_league(arrivals: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Revised calendar-week league rows under ``out_dir``, one epoch folder per batch.
 
     Timestamps are read strictly: text that is neither NA nor a readable
@@ -131,7 +133,7 @@ def start_calendar_league(arrivals: DataFrame, out_dir: str, checkpoint_dir: str
         totals.writeStream.outputMode("update")
         .foreachBatch(emit)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 

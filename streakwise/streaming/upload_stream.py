@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streakwise.operators.uploads import ingest_parsed, parse_uploads
-from streakwise.streaming.folders import read_epochs, write_epoch
+from streakwise.streaming.folders import AVAILABLE_NOW, read_epochs, write_epoch
 
 
 def _parts(out_dir: str) -> dict[str, str]:
@@ -23,7 +23,7 @@ def _parts(out_dir: str) -> dict[str, str]:
     return {name: f"{base}/{name}" for name in ("files", "quarantine", "loaded")}
 
 
-def start_upload_stream(arrivals: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def start_upload_stream(arrivals: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Ingest arriving uploads into ``out_dir/{files,quarantine,loaded}``."""
     parts = _parts(out_dir)
 
@@ -40,7 +40,7 @@ def start_upload_stream(arrivals: DataFrame, out_dir: str, checkpoint_dir: str)
     return (
         arrivals.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 
