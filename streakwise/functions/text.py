@@ -34,11 +34,11 @@ NA_TOKENS: tuple[str, ...] = (
 # separators, space, next line, no-break space, ogham space, the general
 # punctuation spaces, line and paragraph separators, narrow no-break space,
 # medium mathematical space and the ideographic space.
-WHITESPACE_CLASS = (
-    r"[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\u1680\u2000-\u200a"
-    r"\u2028\u2029\u202f\u205f\u3000]"
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-_STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
 def is_na_text(c: Column) -> Column:
@@ -53,4 +53,4 @@ def na_to_null(c: Column) -> Column:
 
 def strip_unicode(c: Column) -> Column:
     """Remove Unicode white space at both ends (tabs and no-break spaces too)."""
-    return F.regexp_replace(c, _STRIP_PATTERN, "")
+    return F.btrim(c, F.lit(WHITESPACE))

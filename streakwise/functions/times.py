@@ -38,8 +38,10 @@ def parse_ts_strict(c: Column, what: str = "form_timestamp") -> Column:
     )
 
 
-def as_datetime(value: str | dt.datetime | dt.date) -> dt.datetime:
-    """Accept an instant as a datetime, a date or ISO text (no zone)."""
+def as_datetime(value: str | dt.datetime | dt.date | None) -> dt.datetime:
+    """Accept an instant as a datetime, a date or ISO text (no zone); None is the current time."""
+    if value is None:
+        return dt.datetime.now().replace(microsecond=0)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     if isinstance(value, dt.date):

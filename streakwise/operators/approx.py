@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from streakwise.functions.text import na_to_null
 from streakwise.functions.times import parse_ts_lenient, week_start
 from streakwise.operators.scoring import scored_form
 
-# Functions of this module run in Python workers; ship their code with them
-# so workers need not import this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def approx_weekly_active_users(form: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct users per calendar week, exact row count."""
@@ -51,47 +44,27 @@ def approx_score_quantiles(form: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def _misra_gries(counters: int):
-    """Per-partition frequent-items summary with at most ``counters`` entries.
-
-    Exact counts of the partition minus its (counters+1)-th largest count,
-    keeping positive entries: the Misra-Gries summary, which undercounts
-    each name by at most partition_rows / (counters + 1).
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for batch in batches:
-            vc = batch["username"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False)
-        floor = counts.iloc[counters] if len(counts) > counters else 0
-        kept = counts[counts > floor] - floor
-        yield pd.DataFrame({"username": kept.index.astype(str), "rows": kept.values.astype("int64")})
-
-    return summarise
-
-
 def approx_heavy_submitters(
-    form: DataFrame, share: float = 0.01, counters: int = 2000
+    form: DataFrame, share: float = 0.01, tracked: int = 10_000
 ) -> DataFrame:
     """Usernames sending more than ``share`` of all named rows, with estimates.
 
-    Each partition sends at most ``counters`` (name, count) pairs, so the
-    shuffle is bounded by counters x partitions whatever the data size.
-    Estimates undercount by at most N / (counters + 1); a name is reported
-    when its estimate exceeds share*N minus that bound, which keeps every
-    true heavy hitter.
+    A frequent-items sketch of at most ``tracked`` names runs inside the
+    aggregation, so what is shuffled stays small whatever the data size.  Its
+    counts are off by less than 5 / ``tracked`` of all rows.  A name is
+    reported from ``share`` less that error, which keeps every true heavy
+    submitter.
     """
+    error = 5 / tracked
+    most = math.ceil(1 / (share - 2 * error))  # no more names can reach the reported share
     names = form.select(na_to_null(F.col("username")).alias("username")).where(
         F.col("username").isNotNull()
     )
-    n_rows = names.select(F.count(F.lit(1))).scalar()
-    summaries = names.mapInPandas(_misra_gries(counters), "username string, rows long")
-    merged = summaries.groupBy("username").agg(F.sum("rows").alias("rows_estimate"))
-    threshold = n_rows * F.lit(share) - n_rows / F.lit(counters + 1)
-    return merged.where(F.col("rows_estimate") > threshold).select(
-        "username", F.col("rows_estimate").cast("long").alias("rows_estimate")
+    counted = names.agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(username, {most}, {tracked})").alias("top")
+    )
+    return (
+        counted.select("n", F.inline("top").alias("username", "rows_estimate"))
+        .where(F.col("rows_estimate") > (share - error) * F.col("n"))
+        .select("username", F.col("rows_estimate").cast("long").alias("rows_estimate"))
     )

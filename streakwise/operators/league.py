@@ -1,4 +1,7 @@
-"""Weekly league tables: unweighted scores inside a week window."""
+"""Weekly league tables: unweighted scores inside a week window.
+
+``as_of`` picks the week; without it that is the current one.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streakwise.functions.rounding import round_half_even
-from streakwise.functions.times import anchored_week, calendar_week, ntz, week_start
-from streakwise.operators.ranking import with_positions
+from streakwise.functions.times import anchored_week, as_datetime, calendar_week, ntz, week_start
+from streakwise.operators.ranking import number_within, with_positions
 from streakwise.operators.scoring import scored_form
 
-DEFAULT_AS_OF = "2024-03-13 12:00:00"
-
 
 def _league_rows(form: DataFrame, strict_ts: bool) -> DataFrame:
     return scored_form(form, weighted=False, strict_ts=strict_ts)
@@ -28,23 +29,24 @@ def rows_in_window(
     return rows.where((F.col("ts") >= ntz(start)) & upper)
 
 
-def anchored_rows(form: DataFrame, as_of=DEFAULT_AS_OF, strict_ts: bool = True) -> DataFrame:
+def anchored_rows(form: DataFrame, as_of=None, strict_ts: bool = True) -> DataFrame:
     start, end = anchored_week(as_of)
     return rows_in_window(form, start, end, end_inclusive=True, strict_ts=strict_ts)
 
 
-def calendar_rows(form: DataFrame, as_of=DEFAULT_AS_OF, strict_ts: bool = True) -> DataFrame:
+def calendar_rows(form: DataFrame, as_of=None, strict_ts: bool = True) -> DataFrame:
     start, end = calendar_week(as_of)
     return rows_in_window(form, start, end, end_inclusive=False, strict_ts=strict_ts)
 
 
-def week_filter(form: DataFrame, as_of=DEFAULT_AS_OF, strict_ts: bool = True) -> DataFrame:
+def week_filter(form: DataFrame, as_of=None, strict_ts: bool = True) -> DataFrame:
     """row_no and ts of the rows inside the anchored week, bounds inclusive."""
     return anchored_rows(form, as_of, strict_ts).select("row_no", "ts")
 
 
-def empty_week_check(form: DataFrame, as_of=DEFAULT_AS_OF, strict_ts: bool = True) -> DataFrame:
+def empty_week_check(form: DataFrame, as_of=None, strict_ts: bool = True) -> DataFrame:
     """One row: the anchored week's bounds, its row count and whether it has data."""
+    as_of = as_datetime(as_of)
     start, end = anchored_week(as_of)
     counted = anchored_rows(form, as_of, strict_ts).agg(F.count(F.lit(1)).alias("rows"))
     return counted.select(
@@ -79,24 +81,24 @@ def _ordered_league(totals: DataFrame) -> DataFrame:
     )
 
 
-def weekly_totals(form: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def weekly_totals(form: DataFrame, as_of=None) -> DataFrame:
     """Per-user totals of the anchored week, unordered and unrounded."""
     return league_totals(anchored_rows(form, as_of)).select(
         "username", "total_score", "days_logged", "average_score"
     )
 
 
-def weekly_league(form: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def weekly_league(form: DataFrame, as_of=None) -> DataFrame:
     """League of the anchored week (time of day kept), ordered then rounded."""
     return _ordered_league(league_totals(anchored_rows(form, as_of)))
 
 
-def weekly_league_calendar(form: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def weekly_league_calendar(form: DataFrame, as_of=None) -> DataFrame:
     """League of the calendar week (Monday 00:00 to next Monday 00:00)."""
     return _ordered_league(league_totals(calendar_rows(form, as_of)))
 
 
-def league_positions(form: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def league_positions(form: DataFrame, as_of=None) -> DataFrame:
     """Anchored-week league positions, fixed on the unrounded average."""
     totals = league_totals(anchored_rows(form, as_of))
     ranked = with_positions(
@@ -122,3 +124,30 @@ def league_history(form: DataFrame) -> DataFrame:
         "days_logged",
         round_half_even(F.col("average_score")).alias("average_score"),
     )
+
+
+def league_movement(form: DataFrame) -> DataFrame:
+    """Calendar-week positions of every user and the change since the week before.
+
+    Positions follow the unrounded average, then the total, then the name.
+    A week's users are numbered in blocks of equal average and total, so no
+    task holds a whole week.
+    """
+    rows = _league_rows(form, strict_ts=True).where(F.col("ts").isNotNull())
+    rows = rows.withColumn("week_start", week_start(F.col("ts")))
+    totals = league_totals(rows, keys=("week_start",))
+    # Averages lie between 0 and 5; different ones differ by more than a billionth.
+    behind = F.floor((F.lit(5) - F.col("average_score")) * 1_000_000_000)
+    block = behind * (1 << 30) + F.greatest(F.lit((1 << 30) - 1) - F.col("total_score"), F.lit(0))
+    ordered = totals.select(
+        "*", (-F.col("average_score")).alias("_average"), (-F.col("total_score")).alias("_total")
+    )
+    ranked = number_within(
+        ordered, ["week_start"], ["_average", "_total", "username"], name="position", block=block
+    ).select("week_start", "username", "position")
+    earlier = ranked.select(
+        F.date_add("week_start", 7).alias("week_start"), "username", F.col("position").alias("previous_position")
+    )
+    return ranked.join(earlier, ["week_start", "username"], "left").withColumn(
+        "change", F.col("previous_position") - F.col("position")
+    )

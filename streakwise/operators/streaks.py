@@ -107,7 +107,23 @@ def numbered_runs(qualifying: DataFrame) -> DataFrame:
 
 
 def day_gaps(qualifying: DataFrame) -> DataFrame:
-    return numbered_runs(qualifying).select("row_no", "streak_group", "username", "day", "gap")
+    """Days since the previous qualifying row, for each one of a user and group.
+
+    Only a day's first row (by ts, then row_no) can have a gap, so the days
+    carry their first row and their gap, and no row is numbered.
+    """
+    key = ["username", "streak_group", "day"]
+    days = qualifying.groupBy(*key).agg(F.min(F.struct("ts", "row_no")).alias("first"))
+    by_day = Window.partitionBy("username", "streak_group").orderBy("day")
+    gap = F.coalesce(F.datediff("day", F.lag("day").over(by_day)), F.lit(0))
+    days = days.select(*key, F.col("first.row_no").alias("first_row"), gap.alias("gap"))
+    return qualifying.join(days, key).select(
+        "row_no",
+        "streak_group",
+        "username",
+        "day",
+        F.when(F.col("row_no") == F.col("first_row"), F.col("gap")).otherwise(F.lit(0)).cast("int").alias("gap"),
+    )
 
 
 def run_numbers(qualifying: DataFrame) -> DataFrame:
@@ -115,15 +131,24 @@ def run_numbers(qualifying: DataFrame) -> DataFrame:
 
 
 def run_lengths(qualifying: DataFrame) -> DataFrame:
-    """Length and first and last day of every run per (username, streak_group)."""
-    return (
-        numbered_runs(qualifying)
-        .groupBy("username", "streak_group", "run_no")
-        .agg(
-            F.count(F.lit(1)).alias("run_length"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-        )
+    """Length and first and last day of every run per (username, streak_group).
+
+    Worked out from row counts per day: a day's first row goes on with the
+    run of the day before or starts one, and each further row starts one.
+    """
+    users = ["username", "streak_group"]
+    days = qualifying.groupBy(*users, "day").agg(F.count(F.lit(1)).alias("c"))
+    by_day = Window.partitionBy(*users).orderBy("day")
+    follows = F.coalesce(F.datediff("day", F.lag("day").over(by_day)) == 1, F.lit(False))
+    days = days.withColumn("starts", F.col("c") - follows.cast("int"))
+    last_run = F.sum("starts").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = days.withColumn("last_run", last_run).select(
+        *users, "day", F.explode(F.sequence(F.col("last_run") - F.col("c") + 1, F.col("last_run"))).alias("run_no")
+    )
+    return rows.groupBy(*users, "run_no").agg(
+        F.count(F.lit(1)).alias("run_length"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
     )
 
 

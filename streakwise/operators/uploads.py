@@ -28,7 +28,6 @@ from streakwise.operators.scoring import habit_flags
 from streakwise.functions.scores import weighted_score
 from streakwise.operators.summary import summary_from_scored
 from streakwise.sources.csv_text import csv_fields, csv_records, without_bom
-from streakwise.sources.tables import spread
 
 UNREADABLE = "unreadable"
 EMPTY = "empty"
@@ -64,7 +63,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     state = F.when(F.col("content").isNull(), F.lit(UNREADABLE)).when(
         strip_unicode(body) == F.lit(""), F.lit(EMPTY)
     )
-    step = spread(uploads).select(
+    step = uploads.select(
         "file_id",
         "file_name",
         "uploaded_at",
@@ -94,7 +93,7 @@ def validation(parsed: DataFrame) -> DataFrame:
         F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
         reason.alias("reason"),
         "missing",
-        (F.size("records") - F.lit(1)).cast("long").alias("data_lines"),
+        (F.array_size("records") - F.lit(1)).cast("long").alias("data_lines"),
     )
 
 

@@ -1,87 +1,116 @@
 """Form exports stored as CSV files: reading, header normalisation, NA text.
 
-``read_form_csv`` is the file-path counterpart of the uploads held in a
-table column (``streakwise.sources.csv_text``).  Spark's own CSV reader does
-the parsing: a header row, fields in double quotes that may hold commas and
-line breaks (``multiLine``; a CRLF inside quotes reads as LF), quotes
-doubled inside.  Every value stays text; header names are normalised and NA
-text becomes null, so the result feeds the form operators (scores, streaks,
-summary, leagues) directly.
+The form service hands the export out as files whose columns may stand in any
+order.  Each file is read by its own header, so columns are matched by name.
+Every value stays text and NA text becomes null, so the result feeds the form
+operators (scores, streaks, summary, leagues) directly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streakwise.functions.headers import normalise_header_text
+from streakwise.functions.headers import normalise_header, normalise_header_light
 from streakwise.functions.text import na_to_null
-from streakwise.habits import LONG_SUBJECT_NAME
+from streakwise.habits import HABITS, LONG_SUBJECT_NAME
 from streakwise.operators.errors import require_columns
+from streakwise.sources.csv_text import csv_fields, csv_records, without_bom
 
-# The form's header names after normalisation, as the operators name them.
-FORM_COLUMNS: dict[str, str] = {
-    "timestamp": "form_timestamp",
-    LONG_SUBJECT_NAME: "additional_subject",
+# Form columns by their header names, normalised; notes may be missing.
+NAMED: dict[str, str] = {
+    "form_timestamp": "timestamp",
+    "username": "username",
+    **{habit: habit for habit in HABITS},
+    "additional_subject": LONG_SUBJECT_NAME,
+    "notes": "notes",
 }
-REQUIRED_FORM_COLUMNS: tuple[str, ...] = (
-    "form_timestamp",
-    "username",
-    "physics",
-    "additional_subject",
-    "exercise",
-    "wake_up",
-    "screen_control",
-)
+OPTIONAL = ("notes",)
+HEADER_CHARS = 1 << 16  # a header row is looked for in this much text
 
 
-class EmptySourceError(ValueError):
-    """The file holds no header row, so there is nothing to read."""
+def load_form_files(files: DataFrame, light: bool = False) -> DataFrame:
+    """Records of the form's CSV files: ``file_no, record_no`` and the form columns.
 
+    ``files`` has ``file_no`` and ``content``, a file's whole text.  Records
+    are numbered 1, 2, ... in each file.  Fields missing at the end of a
+    record are null.  The job fails and names the file if one is empty, lacks
+    a column other than ``notes``, or has a record longer than its header.
+    ``light`` keeps the punctuation of header names.
+    """
+    normalise = normalise_header_light if light else normalise_header
+    header = {column: _header_name(name, light) for column, name in NAMED.items()}
+    required = [header[c] for c in NAMED if c not in OPTIONAL]
+    parsed = (
+        files.select("file_no", csv_records(without_bom(F.col("content"))).alias("records"))
+        .withColumn("raw_names", csv_fields(F.try_element_at("records", F.lit(1))))
+        .withColumn("names", F.transform("raw_names", normalise))
+    )
+    missing = F.array_except(F.array(*map(F.lit, required)), F.col("names"))
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every column of the CSV file(s) at ``path`` as text, header names as written.
+    def failure(*what: Column) -> Column:
+        return F.raise_error(F.concat(F.lit("form file "), F.col("file_no").cast("string"), *what))
 
-    A missing path fails in the reader; an empty file raises EmptySourceError.
-    """
-    df = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
+    checked = (
+        F.when(F.coalesce(F.size("records"), F.lit(0)) <= 0, failure(F.lit(" is empty")).cast("array<string>"))
+        .when(
+            F.size(missing) > 0,
+            failure(F.lit(" lacks the columns "), F.array_join(missing, ", ")).cast("array<string>"),
+        )
+        .otherwise(F.slice("records", F.lit(2), F.size("records")))
     )
-    if not df.columns:
-        raise EmptySourceError(f"{path} holds no header row")
-    return df
+    rows = parsed.select("file_no", "names", F.posexplode(checked).alias("at", "record"))
+    rows = rows.withColumn("fields", csv_fields(F.col("record")))
+    longer = failure(F.lit(" has more fields than its header in record "), (F.col("at") + 1).cast("string"))
+    rows = rows.withColumn(
+        "fields",
+        F.when(F.size("fields") > F.size("names"), longer.cast("array<string>")).otherwise(F.col("fields")),
+    )
+
+    def field(column: str) -> Column:
+        place = F.array_position("names", header[column]).cast("int")
+        return na_to_null(F.when(place > 0, F.get("fields", place - 1))).alias(column)
 
+    return rows.select("file_no", (F.col("at") + 1).cast("long").alias("record_no"), *map(field, NAMED))
 
-def normalised_names(names: list[str], light: bool = False) -> list[str]:
-    """Header names normalised (a leading byte-order mark dropped); collisions refused."""
-    out = [normalise_header_text(n.lstrip("﻿"), light=light) for n in names]
-    seen: dict[str, str] = {}
-    for raw, new in zip(names, out):
-        if new in seen:
-            raise ValueError(f"headers {seen[new]!r} and {raw!r} both normalise to {new!r}")
-        seen[new] = raw
-    return out
+
+def _header_name(name: str, light: bool) -> str:
+    return "additional_subject_(chemistry/maths)" if light and name == LONG_SUBJECT_NAME else name
+
+
+class EmptySourceError(ValueError):
+    """There is no file with a header row, so there is nothing to read."""
 
 
 def read_form_csv(spark: SparkSession, path: str, light: bool = False) -> DataFrame:
-    """A form export CSV as the form table: normalised names, NA text as null, row order kept.
+    """The CSV files at ``path`` as the form table, ``row_no`` following file names and records.
 
-    ``row_no`` follows the file order (increasing, not contiguous: a
-    multi-line CSV file is read whole by one task, and files in name order).
-    The five habits, the username and the timestamp must be present; every
-    missing one is named in the error.
+    ``row_no`` grows with the order of the files' names and of the records in
+    each, with gaps between files; line breaks inside fields read as LF.  The
+    headers are looked at first: a path without content and missing columns,
+    all of them named, are refused before any record is read.  Empty files
+    beside others hold no records.  Each file is one row of text, so a
+    download of many files is read in parallel.
     """
-    df = read_csv_text(spark, path)
-    names = [FORM_COLUMNS.get(n, n) for n in normalised_names(df.columns, light=light)]
-    df = df.toDF(*names)
-    require_columns(df.columns, REQUIRED_FORM_COLUMNS, f"CSV file {path}")
-    return df.select(
-        F.monotonically_increasing_id().alias("row_no"),
-        *[na_to_null(F.col(c)).alias(c) for c in df.columns],
+    texts = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("name"), F.replace("value", F.lit("\r\n"), F.lit("\n")).alias("content")
+    )
+    normalise = normalise_header_light if light else normalise_header
+    top = csv_records(F.substring(without_bom(F.col("content")), 1, HEADER_CHARS))
+    headers = texts.select("name", F.transform(csv_fields(F.get(top, F.lit(0))), normalise).alias("names"))
+    form_names = {_header_name(name, light): column for column, name in NAMED.items()}
+    files = 0
+    # One short row per distinct header.
+    for row in headers.groupBy("names").agg(F.min("name").alias("name")).collect():
+        files += 1
+        columns = [form_names.get(name, name) for name in row["names"] or ()]
+        require_columns(columns, [c for c in NAMED if c not in OPTIONAL], f"CSV file {row['name']}")
+    if not files:
+        raise EmptySourceError(f"{path} holds no header row")
+    # One short row per file is numbered in one task.
+    numbers = headers.select(
+        "name", F.row_number().over(Window.orderBy("name")).cast("long").alias("file_no")
     )
+    loaded = load_form_files(texts.join(numbers, "name"), light)
+    row_no = F.shiftleft("file_no", 40) + F.col("record_no")
+    return loaded.select(row_no.alias("row_no"), *NAMED)

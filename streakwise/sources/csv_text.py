@@ -9,7 +9,8 @@ file's parse is a narrow, per-row step that scales with the number of files.
 Dialect: comma separated; a field that starts with a double quote runs to
 the matching closing quote, may hold commas and line breaks, and writes a
 quote inside as two quotes; text after the closing quote up to the next
-comma is kept as written.  Records end at CRLF, LF or a lone CR.  A leading
+comma is kept as written.  Records end at CRLF or LF; a lone CR is part of
+its field.  A leading
 byte-order mark is dropped.  Blank lines hold no record, as in the common
 CSV readers that skip them, so a trailing line end adds no record either.
 """
@@ -23,11 +24,12 @@ from pyspark.sql import functions as F
 # or plain text up to the next comma or line end.  A quote left open runs to
 # the end of the text.  Possessive quantifiers keep the Java regex engine
 # from backtracking through long quoted notes.
-_FIELD = r'(?:"(?:[^"]++|"")*+(?:"[^,\r\n]*+|\z)|[^,\r\n]*+)'
+_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = rf'(?:"(?:[^"]++|"")*+(?:"{_PLAIN}|\z)|{_PLAIN})'
 
 # A record: fields separated by commas, closed by a line end or the end of
 # the text.  Group 1 is the record without its line end.
-RECORD_PATTERN = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r\n|\n|\r|\z)"
+RECORD_PATTERN = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r\n|\n|\z)"
 
 # A field inside one record: starts at the record start or after a comma.
 FIELD_PATTERN = rf"(?<=^|,){_FIELD}"

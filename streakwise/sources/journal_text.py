@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from streakwise.functions.records import SEPARATOR, dialect_record
 from streakwise.functions.text import strip_unicode
-from streakwise.sources.tables import spread
 
 RECORD_COLUMNS: tuple[str, ...] = (
     "path",
@@ -67,10 +66,10 @@ def record_pieces(content: Column) -> Column:
     """ARRAY<STRING> of a file's record texts: each starts at a line beginning ``Date:``.
 
     A trailing CR is dropped from every line first; text before the first
-    record is ignored.
+    record is ignored.  Only LF ends a line, so other separators stay in it.
     """
     text = F.regexp_replace(content, r"\r(?=\n|\z)", "")
-    return F.filter(F.split(text, r"(?m)^(?=Date:)"), lambda p: p.startswith("Date:"))
+    return F.filter(F.split(text, r"(?md)^(?=Date:)"), lambda p: p.startswith("Date:"))
 
 
 def piece_date_line(piece: Column) -> Column:
@@ -139,7 +138,7 @@ def parse_records(journals: DataFrame) -> DataFrame:
     dropped and blank lines are ignored.  An empty file gives no rows.
     Parsing is per file row, with no shuffle.
     """
-    rows = spread(journals.select("path", "content")).select(
+    rows = journals.select(
         "path", F.posexplode(record_pieces(F.col("content"))).alias("pos", "piece")
     )
     parsed = parse_pieces(rows, carry=("path", "pos"))

@@ -8,6 +8,7 @@ FORM_RESPONSES = "form_responses"
 FORM_UPLOADS = "form_uploads"
 CHECKIN_ENTRIES = "checkin_entries"
 JOURNAL_FILES = "journal_files"
+FORM_CSV_FILES = "form_csv_files"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -53,3 +54,7 @@ def checkin_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journal_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, JOURNAL_FILES)
+
+
+def form_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, FORM_CSV_FILES)

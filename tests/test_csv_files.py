@@ -8,7 +8,9 @@ import pytest
 
 from streakwise.operators.errors import MissingColumnsError
 from streakwise.operators.summary import user_summary
-from streakwise.sources.csv_files import EmptySourceError, read_form_csv
+from streakwise.operators.cleaning import na_token_cleanup
+from streakwise.sources.csv_files import EmptySourceError, load_form_files, read_form_csv
+from streakwise.sources.tables import form_csv_files, form_responses
 
 
 def _write(folder, name, text):
@@ -56,3 +58,35 @@ def test_empty_file_is_refused(spark, tmp_path):
     path = _write(str(tmp_path), "empty.csv", "")
     with pytest.raises(EmptySourceError):
         read_form_csv(spark, path)
+
+
+def test_files_with_columns_in_other_orders(spark, tmp_path):
+    """Columns are matched by name in each file; rows follow file names, then lines."""
+    names = ["Timestamp", "Username", "Physics", "Additional Subject (Chemistry/Maths)", "Exercise",
+             "Wake Up", "Screen Control"]
+    for name, order in (("b.csv", names[::-1]), ("a.csv", [*names, "Score"])):
+        lines = [",".join(order)] + [",".join(f"{name}{i} {c}" for c in order) for i in range(3)]
+        _write(str(tmp_path), name, "\n".join(lines))
+    for light in (False, True):
+        rows = read_form_csv(spark, str(tmp_path), light=light).orderBy("row_no").collect()
+        assert [r.username for r in rows] == [f"{f}{i} Username" for f in ("a.csv", "b.csv") for i in range(3)]
+        assert {r.wake_up[7:] for r in rows} == {"Wake Up"} and rows[0].notes is None
+
+
+def test_table_of_files_equals_the_newer_form_rows(spark, small_dir):
+    loaded = load_form_files(form_csv_files(spark, small_dir))
+    got = [tuple(r[2:]) for r in loaded.orderBy("file_no", "record_no").collect()]
+    form = na_token_cleanup(form_responses(spark, small_dir)).orderBy("row_no").collect()
+    assert got and got == [tuple(r[1:]) for r in form[-len(got) :]]
+
+
+@pytest.mark.parametrize(
+    "content, message",
+    [("", "is empty"), ("Timestamp,Username\n", "lacks the columns"), (None, "more fields than its header")],
+)
+def test_faulty_files_stop_the_load(spark, content, message):
+    header = "Timestamp,Username,Physics,Additional Subject (Chemistry/Maths),Exercise,Wake Up,Screen Control\n"
+    content = header + "1,2,3,4,5,6,7,8\n" if content is None else content
+    files = spark.createDataFrame([(12, content)], "file_no long, content string")
+    with pytest.raises(Exception, match=f"form file 12 .*{message}"):
+        load_form_files(files).collect()
