@@ -27,8 +27,9 @@ CHECKIN_LABELS: tuple[str, ...] = (
 )
 
 def _record(labels: tuple[str, ...], values: list[Column]) -> Column:
-    template = "".join(f"{label}: %s\n" for label in labels) + SEPARATOR + "\n"
-    return F.format_string(template, *values)
+    """The lines of the values that are there, and the separator."""
+    lines = [F.concat(F.lit(f"{label}: "), value, F.lit("\n")) for label, value in zip(labels, values)]
+    return F.concat(*[F.coalesce(line, F.lit("")) for line in lines], F.lit(SEPARATOR + "\n"))
 
 
 def export_record(date_text: Column, answers: list[Column]) -> Column:
@@ -44,7 +45,7 @@ def checkin_record(log_date: Column, flags: list[Column]) -> Column:
 
 
 def dialect_record(dialect: Column, date_text: Column, values: list[Column]) -> Column:
-    """A record written in the labels of its own dialect."""
+    """A record written in the labels of its own dialect; null values have no line."""
     return F.when(
         dialect == F.lit("checkin"), _record(CHECKIN_LABELS, [date_text, *values])
     ).otherwise(_record(EXPORT_LABELS, [date_text, *values]))

@@ -32,6 +32,7 @@ from streakwise.sources.journal_text import (
     parse_records,
     piece_date_line,
     record_pieces,
+    write_texts,
 )
 
 OUTPUT_COLUMNS: tuple[str, ...] = (
@@ -211,20 +212,10 @@ def write_export(
     Append mode (the default) adds to journals already there, so running the
     export twice doubles every record; pass mode='overwrite' to replace.
 
-    Rows are range-partitioned on (username, row_no), so a very busy
-    account's journal is split over several tasks; each writes one part file
-    into the user's folder, and the part files in name order hold the
-    records in row_no order.
+    Records of a later run follow those of earlier ones (see ``write_texts``).
     """
-    (
-        export.select("username", "row_no", F.regexp_replace("record", r"\n\z", "").alias("value"))
-        .repartitionByRange("username", "row_no")
-        .sortWithinPartitions("username", "row_no")
-        .select("username", "value")
-        .write.mode(mode)
-        .partitionBy("username")
-        .text(out_dir)
-    )
+    text = F.regexp_replace("record", r"\n\z", "").alias("value")
+    write_texts(export.select("username", F.col("row_no").alias("record_no"), text), out_dir, mode)
     if quarantine is not None and quarantine_dir is not None:
         quarantine.write.mode(mode).parquet(quarantine_dir)
 

@@ -10,7 +10,10 @@ separator line, and the label lines are looked up by label.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streakwise.functions.records import SEPARATOR, dialect_record
@@ -161,21 +164,61 @@ def record_text(records: DataFrame) -> Column:
     return F.regexp_replace(text, r"\n\z", "")
 
 
-def write_journals(records: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
-    """Write each journal as text under ``out_dir/username=<name>/``.
+def write_texts(records: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
+    """Write ``username, record_no, value`` as text files, one folder per user and run.
 
-    Records are range-partitioned on (path, record_no) and sorted inside
-    each task, so a large journal is split over several tasks; the part
-    files of a user's folder, in name order, hold the records in file
-    order.  The default mode refuses to write over an existing folder, so a
-    job never overwrites the journals it read.
+    Rows are range-partitioned on (username, record_no) and sorted inside
+    each task, so a large journal is split over several tasks.  Runs are named
+    by their start, and part files by their task: in name order the files
+    under a user's folder hold the records in the order written, also after
+    appending.
     """
+    run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     (
-        records.select("path", "record_no", "dialect", "date_text", *VALUE_COLUMNS)
-        .repartitionByRange("path", "record_no")
-        .sortWithinPartitions("path", "record_no")
-        .select(journal_username(F.col("path")).alias("username"), record_text(records).alias("value"))
+        records.repartitionByRange("username", "record_no")
+        .sortWithinPartitions("username", "record_no")
+        .select("username", F.lit(run).alias("run"), "value")
         .write.mode(mode)
-        .partitionBy("username")
+        .partitionBy("username", "run")
         .text(out_dir)
     )
+
+
+def write_journals(records: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
+    """Write parsed records as text journals that ``read_journal_folder`` reads back.
+
+    The default mode refuses to write over an existing folder, so a job never
+    overwrites the journals it read.
+    """
+    username = journal_username(F.col("path")).alias("username")
+    write_texts(records.select(username, "record_no", record_text(records).alias("value")), out_dir, mode)
+
+
+def read_journal_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the journals that this library wrote to ``folder``.
+
+    A journal may lie in several files and runs; its records are numbered
+    through all of them in the order written.  No file is cut inside a record,
+    so each is parsed on its own and only the counts of a journal's files
+    meet.
+    """
+    files = (
+        spark.read.schema("value string, username string, run string")
+        .text(folder, wholetext=True)
+        .select(
+            journal_path(F.col("username")).alias("path"),
+            F.struct("run", F.input_file_name().alias("name")).alias("file"),
+            F.col("value").alias("content"),
+        )
+    )
+    earlier = Window.partitionBy("path").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = files.select("path", "file", F.size(record_pieces(F.col("content"))).alias("size"))
+    before = sizes.select("path", "file", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    pieces = files.select("path", "file", F.posexplode(record_pieces(F.col("content"))).alias("pos", "piece"))
+    return (
+        parse_pieces(pieces, carry=("path", "file", "pos"))
+        .join(before, ["path", "file"])
+        .withColumn("username", journal_username(F.col("path")))
+        .withColumn("record_no", F.col("before") + F.col("pos") + 1)
+        .select(*RECORD_COLUMNS)
+    )

@@ -10,6 +10,8 @@ journals or all of them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,5 +43,18 @@ def exported_records(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def publish_journals(spark: SparkSession, out_dir: str, journals_dir: str) -> None:
-    """Write one text journal per username into the new folder ``journals_dir``."""
-    write_export(exported_records(spark, out_dir), journals_dir, mode="errorifexists")
+    """Write one text journal per username into the new folder ``journals_dir``.
+
+    The journals are written beside it and appear with one rename, so readers
+    see none or all of them, and a publish that was stopped can be started
+    again.  Journals that are already published stay as they are.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    target = path(journals_dir)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target):
+        return
+    unfinished = f"{journals_dir.rstrip('/')}-{uuid.uuid4().hex}"
+    write_export(exported_records(spark, out_dir), unfinished, mode="errorifexists")
+    if not files.rename(path(unfinished), target):
+        raise OSError(f"{unfinished} could not be renamed to {journals_dir}")
