@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streakwise.operators import engagement, league
+from streakwise.operators import combined, engagement, league
 from streakwise.plans.form_reports import DEFAULT_AS_OF
 from streakwise.plans.sql_fragments import (
     CHECKIN_LATEST,
@@ -14,6 +14,7 @@ from streakwise.plans.sql_fragments import (
     WEIGHTED_ROWS,
     exact,
     na_null,
+    round2,
     trimmed,
     ts_lenient,
     week_start_sql,
@@ -127,3 +128,42 @@ FROM standings
 def form_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The form export read from its CSV files, each by its own header."""
     return load_form_files(form_csv_files(spark, data_dir))
+
+
+def combined_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time summary per user over form rows and check-ins together."""
+    log = combined.combined_log(form_responses(spark, data_dir), checkin_entries(spark, data_dir))
+    return combined.combined_user_summary(log)
+
+
+def _latest_streak(condition: str) -> str:
+    """Length of each user's latest run of consecutive days that meet a condition."""
+    return f"""
+SELECT username, COUNT(*) AS streak FROM (
+  SELECT username, day - CAST(row_number() OVER (PARTITION BY username ORDER BY day) AS INTEGER) AS island
+  FROM log WHERE {condition})
+GROUP BY username, island QUALIFY row_number() OVER (PARTITION BY username ORDER BY island DESC) = 1
+"""
+
+
+COMBINED_USER_SUMMARY_SQL = f"""
+WITH entries AS (
+  SELECT lower(username) AS username, CAST(ts AS DATE) AS day, ts AS time, 0 AS checkin, row_no AS number,
+         {', '.join(HABITS)} FROM ({WEIGHTED_ROWS}) WHERE username IS NOT NULL AND ts IS NOT NULL
+  UNION ALL
+  SELECT lower({na_null('username')}), log_date, entered_at, 1, seq, {', '.join(yn(h) for h in HABITS)}
+  FROM checkin_entries WHERE {na_null('username')} IS NOT NULL),
+log AS (
+  SELECT *, 2 * physics + 2 * additional_subject + exercise + 2 * wake_up + 2 * screen_control AS score
+  FROM entries
+  QUALIFY row_number() OVER (PARTITION BY username, day ORDER BY time DESC, checkin DESC, number DESC) = 1),
+totals AS (SELECT username, CAST(SUM(score) AS BIGINT) AS total_score, COUNT(*) AS days_logged,
+                  CAST(SUM(checkin) AS BIGINT) AS checkin_days FROM log GROUP BY username)
+SELECT username, total_score, {round2('total_score / days_logged')} AS average_score, days_logged, checkin_days,
+       COALESCE(a.streak, 0) AS academic_streak, COALESCE(p.streak, 0) AS physical_streak,
+       COALESCE(m.streak, 0) AS mental_streak
+FROM totals
+LEFT JOIN ({_latest_streak('physics = 1 AND additional_subject = 1')}) a USING (username)
+LEFT JOIN ({_latest_streak('exercise = 1')}) p USING (username)
+LEFT JOIN ({_latest_streak('wake_up = 1 AND screen_control = 1')}) m USING (username)
+"""
