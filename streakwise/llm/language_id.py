@@ -92,7 +92,6 @@ class LanguageModel:
 
 def _backpropagate(direction: Direction, columns, order, trace, errors, grads) -> None:
     """Add the gradients of one direction, walking its steps backwards."""
-    units = direction.gates.shape[0]
     carried = np.zeros_like(trace[0][0])
     for t, (before, update, reset, new) in zip(reversed(order), reversed(trace), strict=True):
         hidden = before + update * (new - before)
@@ -112,7 +111,6 @@ def _backpropagate(direction: Direction, columns, order, trace, errors, grads) -
         one_hot[np.arange(len(d)), columns[t]] = 1
         grads.inputs += one_hot.T @ np.hstack([d_gates, d_new])
         carried = d * (1 - update) + d_reset_hidden * reset + d_gates @ direction.gates.T
-    assert carried.shape[1] == units
 
 
 def train(segments: np.ndarray, labels: np.ndarray, languages: list[str], seed: int = 0) -> LanguageModel:
