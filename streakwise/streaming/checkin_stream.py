@@ -24,7 +24,9 @@ from streakwise.operators.journals import OUTPUT_COLUMNS, upsert_in_row
 from streakwise.streaming.folders import AVAILABLE_NOW, read_epochs, write_epoch
 
 
-def start_checkin_stream(arrivals: DataFrame, log_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+def start_checkin_stream(
+    arrivals: DataFrame, log_dir: str, checkpoint_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Log the arriving check-in batches under ``log_dir``, one epoch folder each."""
 
     def apply(batch: DataFrame, epoch: int) -> None:

@@ -19,7 +19,9 @@ from streakwise.operators.journals import export_quarantine, journal_export, wri
 from streakwise.streaming.folders import AVAILABLE_NOW, read_epochs, write_epoch
 
 
-def start_export_stream(arrivals: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+def start_export_stream(
+    arrivals: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Export arriving form rows into ``out_dir/records`` and ``out_dir/quarantine``."""
     base = out_dir.rstrip("/")
 

@@ -31,7 +31,9 @@ from streakwise.streaming.folders import AVAILABLE_NOW, epoch_folder, latest_per
 DEFAULT_BUCKETS = 64
 
 
-def start_daily_scores(arrivals: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+def start_daily_scores(
+    arrivals: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Append every arriving row, scored, to the Parquet table at ``out_dir``.
 
     Runs until the arrivals on hand are processed (available-now trigger);
@@ -105,7 +107,9 @@ def current_summary(spark, state_dir: str) -> DataFrame:
     return latest_per_key(versions, ["username"])
 
 
-def start_calendar_league(arrivals: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+def start_calendar_league(
+    arrivals: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Revised calendar-week league rows under ``out_dir``, one epoch folder per batch.
 
     Timestamps are read strictly: text that is neither NA nor a readable

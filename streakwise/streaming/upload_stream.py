@@ -23,7 +23,9 @@ def _parts(out_dir: str) -> dict[str, str]:
     return {name: f"{base}/{name}" for name in ("files", "quarantine", "loaded")}
 
 
-def start_upload_stream(arrivals: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+def start_upload_stream(
+    arrivals: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Ingest arriving uploads into ``out_dir/{files,quarantine,loaded}``."""
     parts = _parts(out_dir)
 
