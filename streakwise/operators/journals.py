@@ -99,63 +99,49 @@ def _no_texts() -> Column:
 def _gather(new: DataFrame, order: list[str]) -> DataFrame:
     """Per path: the date lines new records replace, and the records in ``order``.
 
-    A journal gets at most one winning check-in per day (or a few reruns of
-    a day when appending), so both lists are bounded by the days in the data.
+    A journal gets at most one winning check-in per day, so both lists are
+    bounded by the days in the data.
     """
     return new.groupBy("path").agg(
         F.collect_set(F.concat(F.lit("Date: "), F.col("date_text"))).alias("_drop"),
-        F.array_sort(F.collect_list(F.struct(*order, *_FIELDS))).alias("_new"),
+        gathered_records(order).alias("_new"),
     )
 
 
-def _kept_pieces(replace: bool) -> Column:
-    """The record texts of the joined row's file, less those whose date line is replaced."""
-    pieces = F.coalesce(record_pieces(F.col("content")), _no_texts())
-    if not replace:
-        return pieces
-    drop = F.coalesce(F.col("_drop"), _no_texts())
-    return F.filter(pieces, lambda p: ~F.array_contains(drop, piece_date_line(p)))
+def gathered_records(order: list[str]) -> Column:
+    """Aggregate: the group's records as an array of structs in ``order``."""
+    return F.array_sort(F.collect_list(F.struct(*order, *_FIELDS)))
 
 
-def _existing_in_row(joined: DataFrame, replace: bool) -> DataFrame:
-    """The kept records of each joined file row, parsed and numbered by position."""
-    rows = joined.select("path", F.posexplode(_kept_pieces(replace)).alias("pos", "piece"))
-    parsed = parse_pieces(rows, carry=("path", "pos"))
-    return parsed.select("path", (F.col("pos") + 1).cast("long").alias("record_no"), *_FIELDS)
+def kept_pieces(content: Column, drop: Column) -> Column:
+    """The record texts of a journal, less those whose date line is in ``drop``."""
+    pieces = F.coalesce(record_pieces(content), _no_texts())
+    dates = F.coalesce(drop, _no_texts())
+    return F.filter(pieces, lambda p: ~F.array_contains(dates, piece_date_line(p)))
 
 
-def upsert_in_row(
-    journals: DataFrame, new: DataFrame, order: list[str], replace: bool = True
-) -> DataFrame:
-    """Journals with ``new`` check-in records applied inside each journal's own row.
+def records_in_row(rows: DataFrame) -> DataFrame:
+    """Numbered records of journals held as ``path``, ``pieces`` and ``entries``.
 
-    ``new`` holds check-in records (path, dialect, date_text, the five
-    values and the ``order`` columns).  They are gathered per path (see
-    ``_gather``) and joined to the journal file's row, one row per path on
-    either side.  Inside the row, with ``replace``, every record whose
-    stripped date line equals ``Date: <date_text>`` of a new record is
-    dropped; the new records follow in ``order``.  Records are parsed once
-    and numbered by their position in the row, so no parsed record is
-    shuffled or renumbered by a window.  Paths with new records but no file
-    start empty.
+    ``pieces`` are record texts, parsed here; ``entries`` are parsed records
+    that follow them (see ``gathered_records``).  Each record's number is its
+    position in the row, so nothing is shuffled.
     """
-    incoming = _gather(new, order)
-    new_type = incoming.schema["_new"].dataType
-    joined = journals.select("path", "content").join(incoming, "path", "full")
+    entries_type = rows.schema["entries"].dataType
     items = F.concat(
         F.transform(
-            _kept_pieces(replace),
-            lambda p: F.struct(p.alias("piece"), F.lit(None).cast(new_type.elementType).alias("entry")),
+            "pieces",
+            lambda p: F.struct(p.alias("piece"), F.lit(None).cast(entries_type.elementType).alias("entry")),
         ),
         F.transform(
-            F.coalesce(F.col("_new"), F.array().cast(new_type)),
+            F.coalesce(F.col("entries"), F.array().cast(entries_type)),
             lambda n: F.struct(F.lit(None).cast("string").alias("piece"), n.alias("entry")),
         ),
     )
-    rows = joined.select("path", F.posexplode(items).alias("pos", "item")).select(
+    flat = rows.select("path", F.posexplode(items).alias("pos", "item")).select(
         "path", "pos", F.col("item.piece").alias("piece"), F.col("item.entry").alias("entry")
     )
-    parsed = parse_pieces(rows, carry=("path", "pos", "entry"))
+    parsed = parse_pieces(flat, carry=("path", "pos", "entry"))
     is_new = F.col("entry").isNotNull()
     return parsed.select(
         "path",
@@ -164,10 +150,37 @@ def upsert_in_row(
     )
 
 
+def upsert_in_row(journals: DataFrame, new: DataFrame, order: list[str]) -> DataFrame:
+    """Journals with ``new`` check-in records applied inside each journal's own row.
+
+    ``new`` holds check-in records (path, dialect, date_text, the five
+    values and the ``order`` columns), one per journal and day.  They are
+    gathered per path and joined to the journal file's row.  Every record
+    whose stripped date line equals ``Date: <date_text>`` of a new record is
+    dropped; the new records follow in ``order``.  Paths with new records but
+    no file start empty.
+    """
+    joined = journals.select("path", "content").join(_gather(new, order), "path", "full")
+    return records_in_row(
+        joined.select("path", kept_pieces(F.col("content"), F.col("_drop")).alias("pieces"), F.col("_new").alias("entries"))
+    )
+
+
 def journal_append(journals: DataFrame, checkins: DataFrame) -> DataFrame:
-    """Existing records, then one check-in record per distinct entry in seq order."""
-    new = ck.checkin_as_records(ck.distinct_entries(checkins))
-    return upsert_in_row(journals, new, ["seq"], replace=False)
+    """Existing records, then one check-in record per distinct entry in seq order.
+
+    However many check-ins one journal gets, they are numbered in blocks
+    (``number_within``) after the records it has.
+    """
+    existing = parse_records(journals).select(*OUTPUT_COLUMNS)
+    new = number_within(
+        ck.checkin_as_records(ck.distinct_entries(checkins)),
+        ["path"],
+        "seq",
+        name="record_no",
+        base=journal_sizes(journals),
+    )
+    return existing.unionByName(new.select(*OUTPUT_COLUMNS))
 
 
 def checkin_upsert(journals: DataFrame, checkins: DataFrame) -> DataFrame:
@@ -270,8 +283,10 @@ def journal_rebuild(journals: DataFrame, form: DataFrame, checkins: DataFrame) -
     new = ck.checkin_as_records(ck.latest_entries(checkins))
     incoming = _gather(new, ["seq"])
     joined = journals.select("path", "content").join(incoming, "path", "full")
-    existing = _existing_in_row(joined, replace=True)
-    existing_n = joined.select("path", F.size(_kept_pieces(True)).cast("long").alias("_base"))
+    kept = joined.select("path", kept_pieces(F.col("content"), F.col("_drop")).alias("pieces"))
+    parsed = parse_pieces(kept.select("path", F.posexplode("pieces").alias("pos", "piece")), carry=("path", "pos"))
+    existing = parsed.withColumn("record_no", (F.col("pos") + 1).cast("long"))
+    existing_n = kept.select("path", F.size("pieces").cast("long").alias("_base"))
     drop_lines = incoming.select("path", F.explode("_drop").alias("date_line"))
     export = _export_as_records(form).join(drop_lines, ["path", "date_line"], "left_anti")
     tail = export.select("path", F.col("row_no").alias("_ord"), *_FIELDS).unionByName(

@@ -1,16 +1,15 @@
-"""Nightly check-in batches applied to the journals as a stream.
-
-Each micro-batch appends its distinct entries to an applied-entries log
-(one epoch folder, written in one job, so a batch's changes land together).
-A delivery may span several micro-batches, and a re-delivered batch
-repeats its rows exactly (same seq), so the log counts each seq once: a
-re-delivery changes nothing.
-
-The journals after any number of batches follow from that log alone: per
-(username, log_date) the entry with the greatest seq wins (the first batch
-that brought it, when copies came twice), every record dated that day goes,
-and the winners are appended in (batch_id, seq) order.  Smaller seqs that
-arrive later change nothing, exactly as when applying batch after batch.
+"""Nightly check-in batches applied to stored journals as a stream.
+
+The journals are kept as a state table: per journal the record texts that no
+check-in has replaced, and the check-ins applied so far, one per day.  Each
+micro-batch writes the journals that it changes in one epoch folder, which
+appears with one rename, so all its changes show together.  A restart finds
+the folder and skips the batch.
+
+Per user and day the entry with the greatest seq wins.  It replaces every
+record of that day; entries with a smaller seq that arrive later, and copies
+that are delivered again, change nothing.  Check-ins follow the other records
+in (batch_id, seq) order, also where a delivery is split over micro-batches.
 """
 
 from __future__ import annotations
@@ -20,19 +19,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streakwise.operators import checkins as ck
-from streakwise.operators.journals import OUTPUT_COLUMNS, upsert_in_row
-from streakwise.streaming.folders import AVAILABLE_NOW, read_epochs, write_epoch
+from streakwise.operators.journals import OUTPUT_COLUMNS, gathered_records, kept_pieces, records_in_row
+from streakwise.sources.journal_text import record_pieces
+from streakwise.streaming.folders import (
+    AVAILABLE_NOW,
+    is_whole,
+    latest_per_key,
+    read_epochs,
+    read_state,
+    write_epoch,
+)
 
 
 def start_checkin_stream(
-    arrivals: DataFrame, log_dir: str, checkpoint_dir: str, trigger: dict | None = None
+    arrivals: DataFrame, journals: DataFrame, store_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Log the arriving check-in batches under ``log_dir``, one epoch folder each."""
+    """Apply arriving check-ins to the journals stored under ``store_dir``.
+
+    The first micro-batch fills the store from ``journals`` (``path``,
+    ``content``); later ones, and restarts, go on from the store.
+    """
+    base = store_dir.rstrip("/")
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if batch.isEmpty():
-            return
-        write_epoch(ck.distinct_entries(batch), log_dir, epoch)
+        if epoch:
+            stored = _stored(batch.sparkSession, base, epoch - 1)
+        else:
+            stored = journals.select("path", "content")
+        write_epoch(_with_checkins(stored, batch, everything=is_whole(epoch)), f"{base}/journals", epoch)
+        write_epoch(batch.select("batch_id").distinct(), f"{base}/batches", epoch)
 
     return (
         arrivals.writeStream.foreachBatch(apply)
@@ -42,30 +57,46 @@ def start_checkin_stream(
     )
 
 
-def applied_batches(log: DataFrame) -> DataFrame:
-    """Each check-in batch id with the first epoch that brought any of its entries."""
-    return log.groupBy("batch_id").agg(F.min("epoch").alias("applied_epoch"))
+def _stored(spark: SparkSession, base: str, epoch: int | None = None) -> DataFrame:
+    return latest_per_key(read_state(spark, f"{base}/journals", epoch), ["path"])
+
 
+def _with_checkins(stored: DataFrame, entries: DataFrame, everything: bool) -> DataFrame:
+    """Stored journals after ``entries``: all of them, or those that have entries."""
+    new = ck.checkin_as_records(ck.latest_entries(entries))
+    arrived = new.groupBy("path").agg(gathered_records(["batch_id", "seq"]).alias("arrived"))
+    none = F.array().cast(arrived.schema["arrived"].dataType)
+    if "applied" not in stored.columns:
+        stored = stored.withColumn("applied", none)
+    rows = stored.join(arrived, "path", "full" if everything else "right").select(
+        "path", "content", F.coalesce("applied", none).alias("applied"), F.coalesce("arrived", none).alias("arrived")
+    )
 
-def applied_entries(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The logged entries, each seq once however often it was delivered."""
-    return read_epochs(spark, log_dir).drop("epoch").dropDuplicates(["seq"])
+    def same_day(x, y):
+        return x["date_text"] == y["date_text"]
 
+    winners = F.filter(
+        "arrived", lambda x: ~F.exists("applied", lambda y: same_day(x, y) & (y["seq"] >= x["seq"]))
+    )
+    rows = rows.withColumn("winners", winners)
+    dates = F.transform("winners", lambda x: F.concat(F.lit("Date: "), x["date_text"]))
+    others = F.filter("applied", lambda x: ~F.exists("winners", lambda y: same_day(x, y)))
+    return rows.select(
+        "path",
+        F.array_join(kept_pieces(F.col("content"), dates), "").alias("content"),
+        F.array_sort(F.concat(others, "winners")).alias("applied"),
+    )
 
-def winning_entries(applied: DataFrame) -> DataFrame:
-    """Per (username, log_date) the applied entry with the greatest seq.
 
-    Copies of that seq from several batches resolve to the smallest batch
-    id, the one that applied it first.
-    """
-    cols = [c for c in applied.columns if c not in ("username", "log_date", "epoch")]
-    rank = F.struct(F.col("seq"), (-F.col("batch_id")).alias("_first"))
-    return applied.groupBy("username", "log_date").agg(
-        F.max_by(F.struct(*cols), rank).alias("e")
-    ).select("username", "log_date", *[F.col(f"e.{c}") for c in cols])
+def stored_records(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Every record of every stored journal, numbered in order."""
+    rows = _stored(spark, store_dir.rstrip("/")).select(
+        "path", record_pieces(F.col("content")).alias("pieces"), F.col("applied").alias("entries")
+    )
+    return records_in_row(rows).select(*OUTPUT_COLUMNS)
 
 
-def journals_after(journals: DataFrame, applied: DataFrame) -> DataFrame:
-    """Every record of every journal once the applied entries are in."""
-    new = ck.checkin_as_records(winning_entries(applied))
-    return upsert_in_row(journals, new, ["batch_id", "seq"]).select(*OUTPUT_COLUMNS)
+def applied_batches(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Each check-in batch id with the first epoch that brought any of its entries."""
+    log = read_epochs(spark, f"{store_dir.rstrip('/')}/batches")
+    return log.groupBy("batch_id").agg(F.min("epoch").alias("applied_epoch"))

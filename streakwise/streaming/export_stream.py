@@ -10,13 +10,11 @@ journals or all of them.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from streakwise.operators.journals import export_quarantine, journal_export, write_export
-from streakwise.streaming.folders import AVAILABLE_NOW, read_epochs, write_epoch
+from streakwise.streaming.folders import AVAILABLE_NOW, publish_once, read_epochs, write_epoch
 
 
 def start_export_stream(
@@ -51,12 +49,5 @@ def publish_journals(spark: SparkSession, out_dir: str, journals_dir: str) -> No
     see none or all of them, and a publish that was stopped can be started
     again.  Journals that are already published stay as they are.
     """
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    target = path(journals_dir)
-    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if files.exists(target):
-        return
-    unfinished = f"{journals_dir.rstrip('/')}-{uuid.uuid4().hex}"
-    write_export(exported_records(spark, out_dir), unfinished, mode="errorifexists")
-    if not files.rename(path(unfinished), target):
-        raise OSError(f"{unfinished} could not be renamed to {journals_dir}")
+    records = exported_records(spark, out_dir)
+    publish_once(spark, journals_dir, lambda folder: write_export(records, folder, mode="errorifexists"))

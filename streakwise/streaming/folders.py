@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ from pyspark.sql.types import StructType
 # takes another, such as {"processingTime": "1 minute"}, to run continuously.
 AVAILABLE_NOW = {"availableNow": True}
 
+# Every so many micro-batches a state table is written whole instead of only
+# its changes, so what a batch reads doesn't grow with the number of batches.
+WHOLE_EVERY = 16
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
@@ -48,20 +53,52 @@ def epoch_folder(base: str, epoch: int) -> str:
     return f"{base.rstrip('/')}/epoch={epoch}"
 
 
-def write_epoch(df: DataFrame, base: str, epoch: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows to its epoch folder, replacing a half-done try."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(epoch_folder(base, epoch))
+def _hadoop(spark: SparkSession, folder: str):
+    """A folder's path and file system, as Hadoop objects."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def publish_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder that then appears as ``folder`` with one rename.
+
+    Readers see nothing or everything.  A folder that is already there stays
+    as it is, so a job that was stopped can be started again.  What a stopped
+    job had written stays behind in a folder whose name starts with a dot,
+    which Spark doesn't read.
+    """
+    target, files = _hadoop(spark, folder)
+    if files.exists(target):
+        return
+    unfinished = f"{target.getParent()}/.{uuid.uuid4().hex}"
+    write(unfinished)
+    if not files.rename(_hadoop(spark, unfinished)[0], target):
+        raise OSError(f"{unfinished} could not be renamed to {folder}")
+
 
+def write_epoch(df: DataFrame, base: str, epoch: int) -> None:
+    """Write one micro-batch's rows to its epoch folder, unless an earlier try did."""
+    publish_once(df.sparkSession, epoch_folder(base, epoch), df.write.parquet)
 
-def read_epochs(spark: SparkSession, base: str, schema: StructType | None = None) -> DataFrame:
+
+def read_epochs(spark: SparkSession, base: str) -> DataFrame:
     """All epoch folders under ``base`` with their ``epoch`` column."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.option("basePath", base).parquet(base)
+    return spark.read.option("basePath", base).parquet(base)
+
+
+def is_whole(epoch: int) -> bool:
+    """Whether this epoch of a state table holds all of it, not only changes."""
+    return epoch % WHOLE_EVERY == 0
+
+
+def read_state(spark: SparkSession, base: str, epoch: int | None = None) -> DataFrame:
+    """The last whole epoch of a state table and the changes since, up to ``epoch`` or the latest."""
+    if epoch is None:
+        path, files = _hadoop(spark, base)
+        names = [status.getPath().getName() for status in files.listStatus(path)]
+        epoch = max(int(name.removeprefix("epoch=")) for name in names if name.startswith("epoch="))
+    needed = range(epoch - epoch % WHOLE_EVERY, epoch + 1)
+    return spark.read.option("basePath", base).parquet(*[epoch_folder(base, e) for e in needed])
 
 
 def latest_per_key(versions: DataFrame, keys: list[str]) -> DataFrame:

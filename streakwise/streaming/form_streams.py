@@ -5,11 +5,11 @@ seen), and none is dropped for lateness:
 
 * scored rows are stateless and go straight to a Parquet file sink, which
   with its checkpoint writes every row exactly once;
-* the user summary keeps an append-only log of per-(user, day) rollups,
-  one epoch folder per micro-batch, bucketed by user.  A batch recomputes
-  the summary of just the users it touched from their whole day history,
-  so a late row that joins or splits a run changes the streak exactly as
-  if every row had arrived at once;
+* the user summary keeps per-(user, day) rollups, one epoch folder per
+  micro-batch, and now and then adds them all up in one (``is_whole``).  A
+  batch recomputes the summary of just the users it touched from all their
+  days, so a late row that joins or splits a run changes the streak exactly
+  as if every row had arrived at once;
 * the calendar league is a stateful streaming aggregation per
   (week_start, username) in update mode: every micro-batch emits the
   revised totals of each key it touched.
@@ -26,9 +26,15 @@ from streakwise.functions.times import week_start
 from streakwise.operators.scoring import daily_score_listing, scored_form
 from streakwise.operators.streaks import GROUPS, daily_rollup
 from streakwise.operators.summary import summary_from_daily
-from streakwise.streaming.folders import AVAILABLE_NOW, epoch_folder, latest_per_key, read_epochs, write_epoch
-
-DEFAULT_BUCKETS = 64
+from streakwise.streaming.folders import (
+    AVAILABLE_NOW,
+    epoch_folder,
+    is_whole,
+    latest_per_key,
+    read_epochs,
+    read_state,
+    write_epoch,
+)
 
 
 def start_daily_scores(
@@ -50,48 +56,35 @@ def start_daily_scores(
     )
 
 
-def _bucket(username: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(username), F.lit(buckets)).cast("int")
+def _added_up(days: DataFrame) -> DataFrame:
+    """One row per user and day from the rollups of several micro-batches."""
+    sums = ("score_sum", "rows", *[f"q_{g}" for g in GROUPS])
+    return days.groupBy("username", "day").agg(*[F.sum(c).alias(c) for c in sums])
 
 
 def start_user_summary(
-    arrivals: DataFrame, state_dir: str, checkpoint_dir: str, buckets: int = DEFAULT_BUCKETS,
-    trigger: dict | None = None,
+    arrivals: DataFrame, state_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep the all-time user summary current under ``state_dir``.
 
-    ``state_dir/daily`` is the rollup log and ``state_dir/summary`` the
+    ``state_dir/daily`` holds the rollups and ``state_dir/summary`` the
     revised summary rows, both by epoch; `current_summary` reads the table.
     """
     daily_dir = f"{state_dir.rstrip('/')}/daily"
     summary_dir = f"{state_dir.rstrip('/')}/summary"
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
-        rollup = daily_rollup(scored_form(batch, weighted=True))
-        bucketed = rollup.withColumn("bucket", _bucket(F.col("username"), buckets))
-        write_epoch(bucketed, daily_dir, epoch, ["bucket"])
-        # A batch without usernames leaves no file to infer a schema from.
-        written = spark.read.schema(bucketed.schema).parquet(epoch_folder(daily_dir, epoch))
-        touched_buckets = [r["bucket"] for r in written.select("bucket").distinct().collect()]
-        if not touched_buckets:
-            return
-        history = read_epochs(spark, daily_dir).where(
-            (F.col("epoch") <= F.lit(epoch)) & F.col("bucket").isin(touched_buckets)
-        )
-        touched = written.select("username").distinct()
-        days = (
-            history.join(touched, "username", "left_semi")
-            .groupBy("username", "day")
-            .agg(
-                F.sum("score_sum").alias("score_sum"),
-                F.sum("rows").alias("rows"),
-                *[F.sum(f"q_{g}").alias(f"q_{g}") for g in GROUPS],
-            )
-        )
-        write_epoch(summary_from_daily(days), summary_dir, epoch)
+        days = daily_rollup(scored_form(batch, weighted=True))
+        if epoch and is_whole(epoch):
+            earlier = read_state(spark, daily_dir, epoch - 1).drop("epoch")
+            days = _added_up(earlier.unionByName(days))
+        write_epoch(days, daily_dir, epoch)
+        history = read_state(spark, daily_dir, epoch)
+        if not is_whole(epoch):
+            touched = spark.read.parquet(epoch_folder(daily_dir, epoch)).select("username").distinct()
+            history = history.join(touched, "username", "left_semi")
+        write_epoch(summary_from_daily(_added_up(history)), summary_dir, epoch)
 
     return (
         arrivals.writeStream.foreachBatch(apply)
@@ -103,7 +96,7 @@ def start_user_summary(
 
 def current_summary(spark, state_dir: str) -> DataFrame:
     """The summary table: each user's row from the latest epoch that touched them."""
-    versions = read_epochs(spark, f"{state_dir.rstrip('/')}/summary")
+    versions = read_state(spark, f"{state_dir.rstrip('/')}/summary")
     return latest_per_key(versions, ["username"])
 
 

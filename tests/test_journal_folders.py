@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from streakwise.operators import journals as jr
+from streakwise.sources.journal_folders import load_journals
 from streakwise.sources.journal_text import parse_records, read_journal_folder, write_journals
 from streakwise.sources.tables import form_responses
 from streakwise.streaming.export_stream import publish_journals
@@ -62,3 +63,25 @@ def test_a_stopped_publish_can_start_again(spark, small_dir, scratch):
         publish_journals(spark, base, f"{base}/journals")
     count = spark.read.parquet(f"{base}/records").count()
     assert read_journal_folder(spark, f"{base}/journals").count() == count
+
+
+def test_flat_folder_keeps_every_name(spark, scratch):
+    folder = os.path.join(scratch, uuid.uuid4().hex)
+    names = [*NAMES, "empty"]
+    # Made-up journals with CRLF line ends and no last separator.
+    texts = [(f"data/{n}.txt", "" if n == "empty" else f"Date: 2024-01-01\r\nPhysics: {i}\r\n") for i, n in enumerate(names)]
+    for path, text in texts:
+        os.makedirs(os.path.dirname(f"{folder}/{path}"), exist_ok=True)
+        with open(f"{folder}/{path}", "w", newline="") as file:
+            file.write(text)
+    got = load_journals(spark, f"file:{folder}")
+    want = jr.journal_scan(spark.createDataFrame(texts, "path string, content string"))
+    assert got.columns == want.columns and _rows(got) == _rows(want) and got.count() == len(NAMES)
+
+
+def test_written_folder_loads_the_same_way(spark, scratch):
+    folder = os.path.join(scratch, uuid.uuid4().hex)
+    text = f"Date: 2024-01-01\nPhysics: 1\n{'-' * 20}\n"
+    journals = spark.createDataFrame([(f"data/{n}.txt", text * 2) for n in NAMES], "path string, content string")
+    write_journals(parse_records(journals), folder)
+    assert _rows(load_journals(spark, folder)) == _rows(jr.journal_scan(journals))
