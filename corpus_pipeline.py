@@ -2,7 +2,8 @@
 
 Each stage gets all documents that the stage before it kept, as a table with
 the columns of ``documents``, and its result is written before the next stage
-reads it.
+reads it.  A document is told by its id and text together, so null and
+repeated ids are no trouble; other columns pass through.
 """
 
 from __future__ import annotations
@@ -10,12 +11,17 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streakwise.llm import language_id, near_copies, packing, secret_scan, source_mix, staging
 
 
+def identity() -> Column:
+    """A document's id and text digest; documents without an id come last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("digest"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and texts without a letter."""
     found = language_id.identify(docs, language_id.fit(docs))
@@ -23,10 +29,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id."""
-    copies = near_copies.near_copies(docs)
-    kept = copies.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Of each group of near copies keep the document with the smallest id, once if its row repeats."""
+    copies = near_copies.near_copies(docs.select(identity().alias("doc_id"), "text"))
+    kept = copies.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_key")).distinct()
+    single = docs.withColumn("_key", identity()).join(kept, "_key", "left_semi").dropDuplicates(["_key"])
+    return single.select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,13 +45,15 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source to its target weight: documents go, stay, or come twice."""
     sized = staging.staged(
-        docs.select("doc_id", "source", source_mix.word_count(F.col("text")).alias("size"))
+        docs.select(identity().alias("doc_id"), "source", source_mix.word_count(F.col("text")).alias("size"))
     )
     taken = source_mix.mix_by_source(sized).where("taken > 0")
     # The last document of a source is taken in part; it stays if at least half is.
     uses = F.round(F.col("taken") / F.col("size")).cast("int")
-    copies = taken.select("doc_id", uses.alias("uses")).where("uses > 0")
-    return docs.join(copies, "doc_id").select(*docs.columns, F.explode(F.sequence(F.lit(1), "uses"))).drop("col")
+    # Repeated rows share a key; each comes as often as the one used most.
+    copies = taken.groupBy(F.col("doc_id").alias("_key")).agg(F.max(uses).alias("_uses")).where("_uses > 0")
+    used = docs.withColumn("_key", identity()).join(copies, "_key")
+    return used.withColumn("_use", F.explode(F.sequence(F.lit(1), "_uses"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,3 +25,18 @@ def test_stages(spark):
     assert mixed.columns == docs.columns
     assert 1.3 * 60 < mixed.count() < 1.7 * 60
     assert stages["packing"](spark, mixed, "").count() == mixed.count()
+
+
+def test_repeated_and_missing_ids(spark):
+    schema = "doc_id long, text string, lang string, source string, n_chars long, uses string, col string"
+    texts = [prose(i, 60) for i in range(4)]
+    ids = [(1, 0), (1, 0), (1, 1), (2, 1), (None, 2), (None, 2), (3, 2), (None, 3)]
+    docs = spark.createDataFrame([(i, texts[t], "en", None, 1, "u", "c") for i, t in ids], schema)
+    stages = dict(corpus_pipeline.STAGES)
+    single = stages["near copies"](spark, docs, "")
+    assert single.columns == docs.columns
+    kept = {(r["doc_id"], r["text"]) for r in single.collect()}
+    assert kept == {(1, texts[0]), (1, texts[1]), (3, texts[2]), (None, texts[3])} and single.count() == 4
+    mixed = stages["source mix"](spark, single, "")
+    assert mixed.columns == docs.columns and mixed.count() == 6  # one and a half times four
+    assert stages["source mix"](spark, docs.limit(0), "").count() == 0
