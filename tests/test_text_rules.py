@@ -45,6 +45,15 @@ def test_lateness_ignores_clock_changes(spark):
     assert [(r.row_no, r.lateness_seconds) for r in late] == [(2, 7200)]
 
 
+def test_lateness_reaches_across_buckets_and_spans(spark):
+    # Two rows to a bucket, so these lie in three buckets of the first span and two later spans.
+    minutes = {0: 10, 1: 5, 2: 7, 5: 30, 9_000: 20, 9_001: None, 90_000: 29, 90_001: 40, 90_002: 40}
+    rows = [(n, m and f"2024-03-01 00:{m:02}:00") for n, m in minutes.items()]
+    form = spark.createDataFrame(rows, "row_no long, form_timestamp string")
+    late = {r.row_no: r.lateness_seconds // 60 for r in late_arrivals(form, bucket_rows=2).collect()}
+    assert late == {1: 5, 2: 3, 9_000: 10, 90_000: 1}
+
+
 def test_unreadable_uploads_have_no_line_count(spark):
     schema = "file_id long, file_name string, uploaded_at timestamp_ntz, content string"
     uploads = spark.createDataFrame([(1, "a", None, None)], schema)
