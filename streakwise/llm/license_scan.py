@@ -16,8 +16,33 @@ CONTAINMENT = 0.8  # least share of a notice's shingles that a passage must hold
 MISS = 0.001  # highest chance that the bands of a best-placed window miss such a passage
 STEPS = 8  # windows of a notice start every eighth of its length
 
+# Identifiers of the licenses named in lines "SPDX-License-Identifier: ...".
+SPDX_IDS = (
+    "0BSD",
+    "AGPL-3.0",
+    "Apache-2.0",
+    "BSD-2-Clause",
+    "BSD-3-Clause",
+    "BSL-1.0",
+    "CC-BY-4.0",
+    "CC-BY-NC-4.0",
+    "CC-BY-SA-4.0",
+    "CC0-1.0",
+    "EPL-2.0",
+    "GPL-2.0",
+    "GPL-3.0",
+    "ISC",
+    "LGPL-2.1",
+    "LGPL-3.0",
+    "MIT",
+    "MPL-2.0",
+    "Unlicense",
+    "Zlib",
+)
+
 # Wordings of common license notices.
 NOTICES = {
+    "All rights reserved": "All rights reserved",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "Apache-2.0 header": (
         "you may not use this file except in compliance with the License. "
@@ -43,7 +68,7 @@ NOTICES = {
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"
     ),
-}
+} | {f"{name} SPDX": f"SPDX-License-Identifier: {name}" for name in SPDX_IDS}
 
 
 def bands_needed(containment: float = CONTAINMENT, miss: float = MISS) -> int:
@@ -73,13 +98,22 @@ def _shingles(found: Column) -> Column:
 
 
 def notice_bands(spark: SparkSession, notices: Mapping[str, str]) -> DataFrame:
-    """Per notice and band the shingle with the smallest hash, beside all the notice's shingles."""
+    """Per notice and band the shingle with the smallest hash, beside all the notice's shingles.
+
+    A notice of fewer than ``SHINGLE_WORDS`` words is a single shingle of all
+    its words, which ``whole`` holds; it is null for the others.
+    """
     rows = [(name, " ".join(re.findall("[a-z0-9]+", text.lower()))) for name, text in notices.items()]
-    table = spark.createDataFrame(rows, "license string, notice string").select(
-        "license", _shingles(words(F.col("notice"))).alias("shingles")
+    found = words(F.col("notice"))
+    whole = F.when(F.size(found) < SHINGLE_WORDS, F.col("notice"))
+    table = (
+        spark.createDataFrame(rows, "license string, notice string")
+        .where("notice != ''")
+        .select("license", whole.alias("whole"), _shingles(found).alias("shingles"))
+        .withColumn("shingles", F.when(F.col("whole").isNull(), F.col("shingles")).otherwise(F.array(F.xxhash64("whole"))))
     )
     return table.select(
-        "license", "shingles", F.explode(F.sequence(F.lit(1), F.lit(bands_needed()))).alias("band")
+        "license", "whole", "shingles", F.explode(F.sequence(F.lit(1), F.lit(bands_needed()))).alias("band")
     ).withColumn("seed", _band_pick(F.col("shingles"), F.col("band")))
 
 
@@ -94,8 +128,8 @@ def scan(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
 
     ``containment`` is the largest share of the notice's shingles that one
     passage holds, at least ``CONTAINMENT``; ``word`` is the place of the
-    first such passage, in words from 0.  Notices need ``SHINGLE_WORDS``
-    words.  Texts that are null, empty or without a notice give no row, and
+    first such passage, in words from 0.  Notices of fewer than
+    ``SHINGLE_WORDS`` words must occur word for word.  Texts that are null, empty or without a notice give no row, and
     rows with one ``doc_id`` are reported together.
 
     Every text is read as overlapping windows as long as each notice.  A
@@ -104,8 +138,9 @@ def scan(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
     """
     bands = notice_bands(docs.sparkSession, notices)
     known = bands.collect()  # a few rows per notice
-    seeds = sorted({r["seed"] for r in known})
-    longest = max(len(r["shingles"]) for r in known)
+    seeds = sorted({r["seed"] for r in known if r["whole"] is None})
+    short = sorted({(r["whole"], r["seed"]) for r in known if r["whole"] is not None})
+    longest = max((len(r["shingles"]) for r in known), default=0)
     around = 2 * longest
 
     def near(found: Column, i: Column) -> Column:
@@ -113,16 +148,28 @@ def scan(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
         start = F.greatest(i - around, F.lit(0))
         return F.struct(i.alias("at"), start.alias("start"), F.slice(found, start + 1, F.lit(2 * around)).alias("shingles"))
 
+    def first_place(notice: str, seed: int) -> Column:
+        """The first hit of a short notice, or null; ``joined`` has a space around every word."""
+        at = F.instr("joined", f" {notice} ")
+        before = F.substring("joined", F.lit(1), at)
+        place = F.length(before) - F.length(F.replace(before, F.lit(" "), F.lit(""))) - 1
+        return F.when(at > 0, F.struct(place.alias("at"), place.alias("start"), F.array(F.lit(seed).cast("long")).alias("shingles")))
+
     places = F.filter(
         F.transform("found", lambda s, i: F.when(s.isin(seeds), i)), lambda i: i.isNotNull()
     )
+    whole = [F.array_compact(F.array(*(first_place(*notice) for notice in short)))] if short else []
     hits = (
         docs.select("doc_id", words(F.col("text")).alias("words"))
-        .select("doc_id", _shingles(F.col("words")).alias("found"))
-        .select("doc_id", F.explode(F.transform(places, lambda i: near(F.col("found"), i))).alias("hit"))
+        .select(
+            "doc_id",
+            _shingles(F.col("words")).alias("found"),
+            F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("joined"),
+        )
+        .select("doc_id", F.explode(F.concat(F.transform(places, lambda i: near(F.col("found"), i)), *whole)).alias("hit"))
         .select("doc_id", "hit.*", F.element_at("hit.shingles", F.col("hit.at") - F.col("hit.start") + 1).alias("seed"))
     )
-    notices_ = F.broadcast(bands.withColumnRenamed("shingles", "notice"))  # ``known``, a few rows
+    notices_ = F.broadcast(bands.drop("whole").withColumnRenamed("shingles", "notice"))  # ``known``, a few rows
     length = F.size("notice")
     step = F.greatest(F.floor(length / STEPS), F.lit(1)).cast("int")
     first = F.greatest(F.ceil((F.col("at") - length + 1) / step) * step, F.lit(0)).cast("int")

@@ -31,3 +31,15 @@ def test_odd_rows(texts):
     assert {r["doc_id"] for r in got} == {3, None, 4} and len(got) == 3
     assert scan(texts([])).count() == 0
     assert bands_needed(1.0, 0.5) == 1 and bands_needed() == 8
+
+
+def test_short_notices_are_found_word_for_word(texts):
+    rows = [
+        (1, f"{prose(1, 40)} (c) Someone. All rights\nreserved. {prose(2, 9)}"),
+        (2, "SPDX-License-Identifier: MIT"),
+        (3, "all rights are reserved, overall rights reserved"),
+        (4, "All rights reserved. " * 3),
+    ]
+    got = sorted((r["doc_id"], r["license"], r["containment"], r["word"]) for r in scan(texts(rows)).collect())
+    assert got == [(1, "All rights reserved", 1, 42), (2, "MIT SPDX", 1, 0), (4, "All rights reserved", 1, 0)]
+    assert scan(texts(rows), {"short": "rights reserved", "none": "?"}).count() == 3
