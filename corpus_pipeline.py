@@ -24,7 +24,10 @@ def identity() -> Column:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and texts without a letter."""
-    found = language_id.identify(docs, language_id.fit(docs))
+    model = language_id.fit(docs)
+    if model is None:  # no labels to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
 
 

@@ -40,3 +40,10 @@ def test_repeated_and_missing_ids(spark):
     mixed = stages["source mix"](spark, single, "")
     assert mixed.columns == docs.columns and mixed.count() == 6  # one and a half times four
     assert stages["source mix"](spark, docs.limit(0), "").count() == 0
+
+
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "some words", None), (2, "\u00e9", None), (3, None, None), (4, "123 !", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = dict(corpus_pipeline.STAGES)["language id"](spark, docs, "")
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {1, 2}
