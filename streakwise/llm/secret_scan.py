@@ -56,7 +56,7 @@ NEEDED = {
 }
 ORDER = {kind.name: i for i, kind in enumerate(KINDS)}
 SCOPE_END = r"\n[\x20\t\r]*\n"  # a blank line ends a scope
-REACH = 400  # characters between the starts of parts that belong together
+REACH = 400  # most characters between parts that belong together, from end to start
 
 
 def may_hold(text: Column, kind: Kind) -> Column:
@@ -115,43 +115,56 @@ def candidate_parts(texts: DataFrame) -> DataFrame:
 
 
 def linked_parts(parts: DataFrame) -> DataFrame:
-    """Strong parts, and weak ones that a complementary part within reach completes.
-
-    An interval join inside each scope: parts meet where their stretches of
-    ``REACH`` characters are the same or adjacent, and then only within
-    ``REACH``.  A weak identifier needs a secret and a weak secret needs an
-    identifier; an endpoint needs both.  Parts that only repeat characters of
-    a strong one are left out.
+    """Strong parts, and weak ones that complementary parts complete.
+
+    Parts of a scope are beside each other if they do not overlap and at most
+    ``REACH`` characters lie between them.  Secrets follow each other in runs
+    without a wider gap, like the lines of a long key, and an identifier
+    beside one of them completes the whole run.  A weak identifier needs a
+    secret beside it; an endpoint needs a secret, and an identifier beside
+    itself or that secret's run.  Parts that only repeat characters of a
+    strong one are left out.
     """
     role = F.element_at(F.array(*(F.lit(kind.part) for kind in KINDS)), F.col("kind") + 1)
     strong = F.element_at(F.array(*(F.lit(kind.strong) for kind in KINDS)), F.col("kind") + 1)
     known = parts.withColumn("role", role).withColumn("strong", strong)
-    known = known.withColumn("cell", F.floor(F.col("start") / REACH))
-    weak = known.where(~F.col("strong"))
-    near = known.select(
-        "key",
-        "scope",
-        F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)).alias("cell"),
-        F.col("start").alias("other_start"),
-        F.col("end").alias("other_end"),
-        F.col("role").alias("other_role"),
-        F.col("strong").alias("other_strong"),
+    start, end, at = F.col("start"), F.col("end"), F.col("at")
+    is_secret = F.col("role") == "secret"
+
+    scope = Window.partitionBy("key", "scope")
+    in_order = scope.orderBy("start", "end", "kind")
+    last_end = F.max(F.when(is_secret, end)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens_run = is_secret & F.coalesce(start - last_end > REACH, F.lit(True))
+    runs = known.withColumn("opens", opens_run.cast("int")).withColumn(
+        "run", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     )
-    apart = (F.col("other_end") <= F.col("start")) | (F.col("other_start") >= F.col("end"))
-    within = F.abs(F.col("other_start") - F.col("start")) <= REACH
-
-    def beside(part: str) -> Column:
-        return F.coalesce(F.bool_or(apart & (F.col("other_role") == part)), F.lit(False))
-
+    # Each part stands at its start, to look back, and at its end, to look ahead.
+    edges = runs.withColumn("at", F.explode(F.array("start", "end")))
+    along = scope.orderBy("at")
+
+    def beside(wanted: Column) -> Column:
+        back = F.bool_or((at == end) & wanted).over(along.rangeBetween(-REACH, 0))
+        ahead = F.bool_or((at == start) & wanted).over(along.rangeBetween(0, REACH))
+        return F.when(at == start, back).otherwise(ahead)
+
+    def strong_end(last: int) -> Column:
+        """The furthest end of the strong parts that start up to here."""
+        return F.max(F.when(F.col("strong"), end)).over(along.rangeBetween(Window.unboundedPreceding, last))
+
+    # A secret may reach beyond a strong part inside it; other parts go if they touch one.
+    covered = F.when(is_secret, (at == start) & (strong_end(0) >= end)).otherwise(
+        (at == end) & (strong_end(-1) > start)
+    )
+    whole_run = Window.partitionBy("key", "scope", "run")
     completed = (
-        weak.join(near, ["key", "scope", "cell"])
-        .where(within)
-        .groupBy("key", "kind", "start", "end", "role")
-        .agg(
-            beside("identifier").alias("identifier"),
-            beside("secret").alias("secret"),
-            F.bool_or(~apart & F.col("other_strong")).alias("covered"),
-        )
+        edges.withColumn("identifier", beside(F.col("role") == "identifier"))
+        .withColumn("secret", beside(is_secret))
+        .withColumn("covered", F.coalesce(covered, F.lit(False)))
+        .withColumn("linked", is_secret & F.bool_or(is_secret & F.col("identifier")).over(whole_run))
+        .withColumn("identifier", F.col("identifier") | F.col("linked") | beside(F.col("linked")))
+        .where(~F.col("strong"))
+        .groupBy("key", "scope", "kind", "start", "end", "role")
+        .agg(*(F.bool_or(name).alias(name) for name in ("identifier", "secret", "covered")))
         .where(~F.col("covered"))
         .where(
             (F.col("identifier") | (F.col("role") == "identifier"))
