@@ -16,6 +16,7 @@ TABLES = 16  # hash tables; each assigns a vector to one signed axis
 PROBES = 12  # axes that a query looks up in each table
 BLOCK = 4096  # vectors that one task scores at once
 SEED = 7
+UNHASHED = -1  # the bucket of rows that every query meets
 
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
@@ -45,31 +46,31 @@ def nearest_axes(units: np.ndarray, table: int, count: int) -> np.ndarray:
     return np.argpartition(-both, count - 1, axis=1)[:, :count]
 
 
-def lift(vectors: np.ndarray, longest: float | None) -> np.ndarray:
+def lift(vectors: np.ndarray, asked: bool) -> np.ndarray:
     """Unit vectors whose angles order a query's inner products.
 
-    Candidates are scaled by the longest vector of the table and get one more
-    coordinate that fills their length up to one; queries (``longest`` is
-    None) are scaled to length one and have zero there.
+    Candidates, of length one at most, get one more coordinate that fills
+    their length up to one; queries are scaled to length one and have zero
+    there.
     """
-    lengths = np.sqrt((vectors * vectors).sum(axis=1))
-    scaled = vectors / (lengths[:, None] if longest is None else longest)
-    rest = np.zeros(len(vectors)) if longest is None else 1 - (scaled * scaled).sum(axis=1)
-    return np.column_stack([scaled, np.sqrt(np.maximum(rest, 0))])
+    squares = (vectors * vectors).sum(axis=1)
+    if asked:
+        return np.column_stack([vectors / np.sqrt(squares)[:, None], np.zeros(len(vectors))])
+    return np.column_stack([vectors, np.sqrt(np.maximum(1 - squares, 0))])
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.array(vectors.tolist(), "f8").reshape(len(vectors), -1)
 
 
-def buckets(vector: Column, longest: float | None, probes: int) -> Column:
+def buckets(vector: Column, asked: bool, probes: int) -> Column:
     """Array of ``table << 32 | axis`` for each table and probe."""
 
     @F.pandas_udf("array<long>")
     def run(vectors: pd.Series) -> pd.Series:
         if not len(vectors):
             return pd.Series([], dtype=object)
-        units = lift(_matrix(vectors), longest)
+        units = lift(_matrix(vectors), asked)
         found = [(t << 32) | nearest_axes(units, t, probes).astype("i8") for t in range(TABLES)]
         return pd.Series(list(np.hstack(found)))
 
@@ -117,8 +118,10 @@ def search(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFra
 
     Equal vectors are searched once: a distinct vector stands for all its
     ids, of which only the smallest ``k + 1`` can be among the nearest.
-    Large buckets are cut into blocks of vectors and of queries, and each block
-    of one kind meets each of the other, so no task holds a whole bucket.
+    Vectors are hashed in ranges of length, each half as long as the one
+    before, so a few long ones do not crowd the others together.  Ranges of
+    at most ``BLOCK`` vectors are not hashed but scored whole, and a query
+    whose buckets hold too few rows is scored against all.
     """
     rows = vectors.select("vec_id", F.col("vector").cast("array<double>").alias("vector"))
     # Adding zero makes -0.0 and 0.0 one value.
@@ -127,13 +130,49 @@ def search(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFra
     # A distinct vector goes by the smallest of its ids.
     least = rows.groupBy("digest").agg(F.min("vec_id").alias("key"))
     rows = staging.staged(rows.join(least, "digest").drop("digest"))
-    longest = rows.agg(
-        F.sqrt(F.max(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)))
-    ).first()[0]
     distinct = rows.where(F.col("vec_id") == F.col("key")).select("key", "vector")
     asked = rows.where(is_query).groupBy("key").agg(F.first("vector").alias("vector"))
-    placed = distinct.withColumn("bucket", F.explode(buckets(F.col("vector"), longest or 1.0, 1)))
-    probes = asked.withColumn("bucket", F.explode(buckets(F.col("vector"), None, PROBES)))
+
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    longest = distinct.agg(F.max(length)).first()[0]
+    # Lengths too small for a square count as the shortest.
+    halvings = F.floor(F.log2(F.lit(longest).cast("double")) - F.log2(F.greatest(length, F.lit(1e-160))))
+    ranged = distinct.withColumn("range", F.greatest(halvings, F.lit(0)))
+    ranges = ranged.groupBy("range").agg(F.count("*").alias("size"), F.max(length).alias("longest")).collect()
+    hashed = {r["range"]: r["longest"] for r in ranges if r["size"] > BLOCK and r["longest"] > 0}
+
+    unhashed = F.lit(UNHASHED).cast("long").alias("bucket")
+    placed = ranged.where(~F.col("range").isin(list(hashed))).select("key", "vector", unhashed)
+    probes = asked.select("key", "vector", unhashed)
+    if hashed:
+        scales = F.create_map(*(F.lit(x) for pair in hashed.items() for x in pair))
+        scaled = ranged.where(F.col("range").isin(list(hashed))).withColumn("scale", scales[F.col("range")])
+        units = F.transform("vector", lambda x: x / F.col("scale"))
+        coded = scaled.withColumn("unit", units).withColumn("code", F.explode(buckets(F.col("unit"), False, 1)))
+        looked_up = asked.withColumn("code", F.explode(buckets(F.col("vector"), True, PROBES))).withColumn(
+            "range", F.explode(F.array(*(F.lit(r).cast("long") for r in hashed)))
+        )
+        bucket = F.shiftleft("range", 48).bitwiseOR(F.col("code")).alias("bucket")
+        placed = placed.union(coded.select("key", "vector", bucket))
+        probes = probes.union(looked_up.select("key", "vector", bucket))
+    found = _scored(placed, probes, k)
+    if hashed:
+        found = staging.staged(_top(found, k))
+        wanted = min(k + 1, sum(r["size"] for r in ranges))
+        served = found.groupBy("query").count().where(F.col("count") >= wanted)
+        short = staging.staged(asked.join(served, F.col("key") == F.col("query"), "left_anti"))
+        if not short.isEmpty():
+            every = distinct.select("key", "vector", unhashed)
+            found = found.union(_scored(every, short.select("key", "vector", unhashed), k))
+    return _ranked(found, rows, is_query, k)
+
+
+def _scored(placed: DataFrame, probes: DataFrame, k: int) -> DataFrame:
+    """The best rows of each query in each block of the buckets it looks up: ``query, key, score``.
+
+    Large buckets are cut into blocks of vectors and of queries, and each block
+    of one kind meets each of the other, so no task holds a whole bucket.
+    """
     grid = _blocks(placed, "rows").join(_blocks(probes, "queries"), "bucket")
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
@@ -149,29 +188,33 @@ def search(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFra
         return pd.concat(_best(queries, table, k + 1))
 
     cell = ["bucket", "rows_block", "queries_block"]
-    found = (
+    return (
         dealt(placed, "rows", "queries")
         .groupBy(*cell)
         .cogroup(dealt(probes, "queries", "rows").groupBy(*cell))
         .applyInPandas(score, "query long, key long, score double")
     )
-    return _ranked(found, rows, is_query, k)
 
 
-def _ranked(found: DataFrame, rows: DataFrame, is_query: Column, k: int) -> DataFrame:
-    """Merge the blocks' answers and turn distinct vectors back into rows."""
+def _numbered(df: DataFrame, group: str, *order: Column) -> DataFrame:
+    return df.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
 
-    def numbered(df: DataFrame, group: str, *order: Column) -> DataFrame:
-        return df.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
 
-    best = numbered(found.distinct(), "query", F.desc("score"), F.asc("key")).where(F.col("rank") <= k + 1)
+def _top(found: DataFrame, k: int) -> DataFrame:
+    """The ``k + 1`` best distinct vectors of each query; one of them may be its own."""
+    best = _numbered(found.distinct(), "query", F.desc("score"), F.asc("key"))
+    return best.where(F.col("rank") <= k + 1).select("query", "key", "score")
+
+
+def _ranked(found: DataFrame, rows: DataFrame, is_query: Column, k: int) -> DataFrame:
+    """Merge the blocks' answers and turn distinct vectors back into rows."""
     ids = _smallest_ids(rows, k + 1)
     expanded = (
-        best.select("query", "key", "score")
+        _top(found, k)
         .join(ids, "key")
         .select("query", "score", F.explode("ids").alias("vec_id"))
     )
-    near = numbered(expanded, "query", F.desc("score"), F.asc("vec_id")).where(F.col("rank") <= k + 1)
+    near = _numbered(expanded, "query", F.desc("score"), F.asc("vec_id")).where(F.col("rank") <= k + 1)
     lists = near.groupBy("query").agg(
         F.array_sort(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("near")
     )

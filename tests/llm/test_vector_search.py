@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from streakwise.llm import vector_search
@@ -49,3 +50,23 @@ def test_small_and_empty_tables(spark):
     assert ask(spark, [(0, [1.0]), (1, [2.0]), (2, [-1.0])]) == {0: [(1, 2.0), (2, -1.0)]}
     assert ask(spark, [(0, [1.0])]) == {}
     assert ask(spark, []) == {}
+
+
+def test_one_long_vector_hides_no_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 100)
+    table = np.random.default_rng(2).standard_normal((2000, 48))
+    table[7] *= 100
+    near = ask(spark, [(i, v.tolist()) for i, v in enumerate(table.astype("f4").astype("f8"))])
+    hits = []
+    for q in range(0, 2000, 20):
+        scores = table @ table[q]
+        scores[q] = -np.inf
+        hits.append(len({v for v, _ in near[q]} & set(np.argsort(-scores)[:20].tolist())) / 20)
+    assert np.mean(hits) >= 0.9
+
+
+@pytest.mark.parametrize("block", [4, 4096])
+def test_few_unrelated_vectors_are_all_found(spark, monkeypatch, block):
+    monkeypatch.setattr(vector_search, "BLOCK", block)
+    near = ask(spark, [(i, row.tolist()) for i, row in enumerate(np.eye(64)[:21])])
+    assert near == {q: [(i, 0.0) for i in range(21) if i != q] for q in (0, 20)}
