@@ -15,6 +15,7 @@ NEIGHBOURS = 20
 TABLES = 16  # hash tables; each assigns a vector to one signed axis
 PROBES = 12  # axes that a query looks up in each table
 BLOCK = 4096  # vectors that one task scores at once
+PAIRS = 8192  # products summed side by side
 SEED = 7
 UNHASHED = -1  # the bucket of rows that every query meets
 
@@ -84,22 +85,28 @@ def usable(vector: Column) -> Column:
 
 
 def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
-    """The ``k`` best rows of each query; products are summed alike whatever the block."""
-    table = _matrix(rows["vector"])
+    """The ``k`` best rows of each query, ties by key; products are summed alike whatever the block."""
+    table, keys = _matrix(rows["vector"]), rows["key"].to_numpy()
+    last = len(table) - min(k, len(table))
+    # Twice the most by which rounding can part two sums of the same products.
+    rounding = 4 * table.shape[1] * np.finfo("f8").eps * np.linalg.norm(table, axis=1).max()
     for at in range(0, len(queries), 256):
         part = queries.iloc[at : at + 256]
         asked = _matrix(part["vector"])
-        kept = min(k + 8, len(table))
-        rough = np.argpartition(-(asked @ table.T), kept - 1, axis=1)[:, :kept]
-        scores = (asked[:, None, :] * table[rough]).sum(axis=2)
-        order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        picked = np.take_along_axis(rough, order, axis=1)
+        rough = asked @ table.T
+        least = np.partition(rough, last, axis=1)[:, last] - rounding * np.linalg.norm(asked, axis=1)
+        query, row = np.nonzero(rough >= least[:, None])
+        scores = np.concatenate(
+            [
+                (asked[query[i : i + PAIRS]] * table[row[i : i + PAIRS]]).sum(axis=1)
+                for i in range(0, len(row), PAIRS)
+            ]
+        )
+        order = np.lexsort((keys[row], -scores, query))
+        place = np.arange(len(order)) - np.searchsorted(query, query)  # ``query`` ascends
+        order = order[place < k]
         yield pd.DataFrame(
-            {
-                "query": part["key"].to_numpy().repeat(picked.shape[1]),
-                "key": rows["key"].to_numpy()[picked.ravel()],
-                "score": np.take_along_axis(scores, order, axis=1).ravel(),
-            }
+            {"query": part["key"].to_numpy()[query[order]], "key": keys[row[order]], "score": scores[order]}
         )
 
 

@@ -70,3 +70,16 @@ def test_few_unrelated_vectors_are_all_found(spark, monkeypatch, block):
     monkeypatch.setattr(vector_search, "BLOCK", block)
     near = ask(spark, [(i, row.tolist()) for i, row in enumerate(np.eye(64)[:21])])
     assert near == {q: [(i, 0.0) for i in range(21) if i != q] for q in (0, 20)}
+
+
+def test_equal_scores_go_to_the_smallest_ids(spark):
+    bits = (np.arange(1, 1001)[:, None] >> np.arange(10)) & 1
+    table = np.hstack([np.ones((1000, 1)), bits])
+    table[0] = [1] + [0] * 10  # scores one with every row
+    order = np.random.default_rng(3).permutation(1000)
+    near = ask(spark, [(int(i), table[i].tolist()) for i in order])
+    assert near[0] == [(i, 1.0) for i in range(1, 21)]
+    for q in range(0, 1000, 100):
+        scores = table @ table[q]
+        want = [i for i in np.lexsort((np.arange(1000), -scores)) if i != q][:20]
+        assert near[q] == [(i, scores[i]) for i in want]
