@@ -9,6 +9,7 @@ import gc
 import json
 import os
 import struct
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,10 +23,18 @@ from pyspark.sql import functions as F
 from streakwise.llm import staging
 
 WORD_END = "\0"  # stands for the vocabulary's end-of-word mark, as one character
-REMEMBERED = 1 << 17  # encoded chunks and checked pairs that a worker remembers
-LONG_CHUNK = 256  # bytes; longer chunks hardly repeat and aren't remembered
+REMEMBERED = 1 << 17  # encoded words and checked pairs that a worker remembers
+LONG = 256  # words of a text that holds longer ones, which hardly repeat, aren't remembered
 NONE = -1
 
+# Outside these blocks (Latin, Greek, Cyrillic, punctuation) the tokenizer
+# library and Python may follow different versions of Unicode.
+UNUSUAL = regex.compile(r"[^\x00-\u0557\u2000-\u206f]")
+
+# Vocabularies spell each byte as one visible letter: itself, or the next free one from U+0100.
+VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+LETTERS = {byte: 0x100 + n for n, byte in enumerate(sorted({*range(256)} - {*VISIBLE}))}
+
 
 class Merges:
     """Exact byte-pair encoding without merging: longest tokens first, checked pair by pair.
@@ -99,7 +108,7 @@ class Merges:
         length, shorter, apart, size = self.length, self.shorter, self.apart, len(word)
         ahead = {last + 1 - length[token]: token for last, token in self.tokens.iter_long(word)}
         result: list[int] = []
-        closed = set()  # places from which the end can't be reached
+        closed = {size - 1}  # places from which the end can't be reached; no token is just an end mark
         at, token, before = 0, ahead.get(0, NONE), NONE
         while at < size:
             while token != NONE:
@@ -118,8 +127,8 @@ class Merges:
         return struct.pack(f"<{len(result)}I", *result)
 
 
-class Vocabulary:
-    """Encodes and decodes texts with a tokenizer file."""
+class Encoder:
+    """Encodes whole texts with a tokenizer file."""
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
@@ -137,37 +146,51 @@ class Vocabulary:
         self.words = regex.compile(next(s["pattern"]["Regex"] for s in splits if s["type"] == "Split"))
         self.added = {token["content"]: token["id"] for token in rules["added_tokens"]}
         self.marks = regex.compile("|".join(map(regex.escape, self.added)) or r"(?!)")
+        self.known_word = lru_cache(maxsize=REMEMBERED)(self.word)
         self.known_chunk = lru_cache(maxsize=REMEMBERED)(self.chunk)
-        self.known_word = lru_cache(maxsize=REMEMBERED)(self.merges.encode)
-
-        # All tokens in one buffer, a space behind each, with the place where each starts.
-        names = {number: token for token, number in (model["vocab"] | self.added).items()}
-        spelled = [f"{names.get(number, '')} ".encode() for number in range(max(names) + 1)]
-        self.letters = np.frombuffer(b"".join(spelled), "u1")
-        self.starts = np.cumsum([0, *map(len, spelled)])
 
-    def split(self, text: str) -> list[str]:
-        """Words of a text without white space or added tokens, in the vocabulary's letters."""
-        if text.isascii() and text.isprintable():  # then its letters are the text's own
-            return self.words.findall(text.lower())
-        normal = self.rules.normalizer.normalize_str(text)
-        return [word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(normal)]
+    def word(self, word: str) -> bytes:
+        """Ids of a word as written."""
+        return self.merges.encode(word.encode().decode("latin-1").translate(LETTERS) + WORD_END)
 
     def chunk(self, chunk: bytes) -> bytes:
-        """Ids of a text without white space; added tokens inside it count as themselves."""
-        text, ids, at = chunk.decode(), [], 0
-        encode = self.known_word if len(chunk) <= LONG_CHUNK else self.merges.encode
+        """Ids of any text without white space or added tokens, split by the library."""
+        normal = self.rules.normalizer.normalize_str(chunk.decode())
+        words = self.rules.pre_tokenizer.pre_tokenize_str(normal)
+        return b"".join([self.merges.encode(word + WORD_END) for word, _ in words])
+
+    def plain(self, text: str) -> Iterator[bytes]:
+        """Ids of the words of a text without added tokens."""
+        if text.isascii() or not UNUSUAL.search(text):
+            # The library lowers letter by letter, so it knows no final sigma.
+            lower = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+            parts, known, new = self.words.findall(lower), self.known_word, self.word
+        else:
+            parts, known, new = text.encode().split(), self.known_chunk, self.chunk
+        return map(known if max(map(len, parts), default=0) <= LONG else new, parts)
+
+    def encode(self, text: str) -> bytes:
+        """Ids as little-endian unsigned 32-bit integers; added tokens inside a text count as themselves."""
+        ids, at = [], 0
         for mark in self.marks.finditer(text):
-            ids += [encode(word + WORD_END) for word in self.split(text[at : mark.start()])]
+            ids += self.plain(text[at : mark.start()])
             ids.append(struct.pack("<I", self.added[mark[0]]))
             at = mark.end()
-        ids += [encode(word + WORD_END) for word in self.split(text[at:])]
+        ids += self.plain(text[at:])
         return b"".join(ids)
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        known, chunk = self.known_chunk, self.chunk
-        return b"".join([known(c) if len(c) <= LONG_CHUNK else chunk(c) for c in text.encode().split()])
+
+class Decoder:
+    """All tokens of a tokenizer file in one buffer, a space behind each, and where each starts."""
+
+    def __init__(self, path: str) -> None:
+        with open(path, encoding="utf-8") as file:
+            rules = json.load(file)
+        names = {number: token for token, number in rules["model"]["vocab"].items()}
+        names |= {token["id"]: token["content"] for token in rules["added_tokens"]}
+        spelled = [f"{names.get(number, '')} ".encode() for number in range(max(names) + 1)]
+        self.letters = np.frombuffer(b"".join(spelled), "u1")
+        self.starts = np.cumsum([0, *map(len, spelled)])
 
     def decode(self, ids: bytes) -> str:
         """The tokens' own spelling, a space between two."""
@@ -179,13 +202,19 @@ class Vocabulary:
 
 
 @lru_cache(maxsize=2)
-def vocabulary(path: str) -> Vocabulary:
+def encoder(path: str) -> Encoder:
     """The tokenizer file's tables, built once in each worker."""
-    tables = Vocabulary(path)
+    tables = Encoder(path)
     gc.freeze()  # they stay, so garbage collection need not walk through them again and again
     return tables
 
 
+@lru_cache(maxsize=2)
+def decoder(path: str) -> Decoder:
+    """The tokenizer file's spellings, read once in each worker."""
+    return Decoder(path)
+
+
 def token_ids(text: Column, path: str) -> Column:
     """Ids of each text as little-endian unsigned 32-bit integers in one binary value; none for a null text.
 
@@ -195,9 +224,9 @@ def token_ids(text: Column, path: str) -> Column:
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = vocabulary(path)
+        encode_text = encoder(path).encode
         for batch in batches:
-            yield batch.map(words.encode)
+            yield batch.map(encode_text)
 
     return encode(F.coalesce(text, F.lit("")))
 
@@ -207,9 +236,9 @@ def text_of(ids: Column, path: str) -> Column:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = vocabulary(path)
+        decode_ids = decoder(path).decode
         for batch in batches:
-            yield batch.map(words.decode)
+            yield batch.map(decode_ids)
 
     return decode(F.coalesce(ids, F.lit(b"")))
 

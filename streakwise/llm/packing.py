@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,27 +22,54 @@ SEQUENCE_TOKENS = 2048
 SEPARATOR = 0  # id that ends every document
 END_OF_TEXT = {"<|endoftext|>": 50256}
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = regex.compile(r"\s{10000,}")
 
 
-@lru_cache(maxsize=2)
-def encoder(rank_file: str):
+class Encoder:
     """Byte-pair encoder of a rank file (one base64 token and its rank a line)."""
-    import tiktoken
 
-    with open(rank_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(
-        "packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT
-    )
+    def __init__(self, rank_file: str) -> None:
+        import tiktoken
+
+        with open(rank_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.words, self.spaces = (
+            tiktoken.Encoding("packing", pat_str=split, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
+            for split in (SPLIT, r"\s+")
+        )
+
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids; marks of a text's end count as themselves.
+
+        The split pattern looks back over white space, which fails for very
+        long runs of it.  Those are encoded by themselves, save for the last
+        character, which belongs to what follows.
+        """
+        parts, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end()
+            if end < len(text) and not text.startswith(tuple(END_OF_TEXT), end):
+                end -= 1
+            parts.append(self.words.encode_to_numpy(text[at : run.start()], allowed_special="all"))
+            parts.append(self.spaces.encode_to_numpy(text[run.start() : end]))
+            at = end
+        parts.append(self.words.encode_to_numpy(text[at:], allowed_special="all"))
+        return np.concatenate(parts)
+
+
+@lru_cache(maxsize=2)
+def encoder(rank_file: str) -> Encoder:
+    """The rank file's encoder, built once in each worker."""
+    return Encoder(rank_file)
 
 
 def _pieces(rank_file: str, size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(rank_file).encode_to_numpy
+        encode = encoder(rank_file).encode
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                tokens = encode(text or "", allowed_special="all")
+                tokens = encode(text or "")
                 ids = np.append(tokens, SEPARATOR).astype("<u4")
                 start, end = 0, len(ids) % size or min(size, len(ids))
                 piece = 0

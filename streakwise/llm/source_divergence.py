@@ -146,14 +146,14 @@ def divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top: int
     the terms that either uses, so terms are joined only where both use them.
     """
     spark = docs.sparkSession
-    by_source = term_uses(docs)
-    kept = (
-        by_source.groupBy("lang", "term")
-        .agg(F.sum("documents").alias("documents"), F.sum("uses").alias("all_uses"))
-        .where(F.col("documents") >= least_documents)
-        .drop("documents")
+    everywhere = Window.partitionBy("lang", "term")  # a row for each source
+    used = staging.staged(
+        term_uses(docs)
+        .withColumn("all_documents", F.sum("documents").over(everywhere))
+        .withColumn("all_uses", F.sum("uses").over(everywhere))
+        .where(F.col("all_documents") >= least_documents)
+        .select("lang", "source", "term", "uses", "all_uses")
     )
-    used = staging.staged(by_source.drop("documents").join(kept, ["lang", "term"]))
     terms = used.groupBy("lang").agg(F.countDistinct("term").alias("terms"), F.sum("uses").alias("all_total"))
     totals = used.groupBy("lang", "source").agg(F.sum("uses").alias("total"))
     sources = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source"))).distinct()

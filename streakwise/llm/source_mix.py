@@ -131,7 +131,8 @@ def mix(docs: DataFrame, quotas: Mapping[object, int], seed: int = 0) -> DataFra
     going round again for repeats.  Only the document at the end of the flow
     may be taken in part, so the quotas are met to the word.  Documents
     without words or without sources are not taken; other columns pass
-    through.
+    through.  Ids may repeat or be null: rows with the same id and size are
+    alike, so a rerun takes the same of them.
     """
     spark = docs.sparkSession
     # Sorting puts nulls first; to_json keeps them apart from the text "null".
@@ -147,7 +148,7 @@ def mix(docs: DataFrame, quotas: Mapping[object, int], seed: int = 0) -> DataFra
     totals = [(r["_pattern"], r["words"], sum(flows[keys[r["_pattern"]]].values())) for r in rows]
     # One short row per pattern, which the driver has already held.
     flow = F.broadcast(spark.createDataFrame(totals, "_pattern string, _words long, _flow long"))
-    ordered = staging.with_running_total(named, "_pattern", "size", ["doc_id"], "_ahead", seed)
+    ordered = staging.with_running_total(named, "_pattern", "size", ["doc_id", "size"], "_ahead", seed)
     taken = sum(
         (
             F.greatest(

@@ -31,14 +31,22 @@ def _tokenizer(path: str):
     return tokenizer
 
 
-def content_digest(text: Column) -> Column:
-    """SHA-256 of the text with ASCII white space runs made one space and the ends trimmed.
+def drops_white_space(tokenizer_path: str) -> bool:
+    """Whether texts that differ only in white space between words have equal tokens."""
+    encode = _tokenizer(tokenizer_path).encode
+    spaced, plain = (encode(text, add_special_tokens=False).ids for text in (" a \n\t b\r ", "a b"))
+    return spaced == plain
 
-    The vocabulary's own normaliser drops white space, so texts that differ
-    only there have equal counts and share one entry.
+
+def content_digest(text: Column, collapse: bool = True) -> Column:
+    """SHA-256 of the text, with ``collapse`` of its words with one space between them.
+
+    For vocabularies whose own normaliser drops white space, so that texts
+    that differ only there share one entry.
     """
-    collapsed = F.trim(F.regexp_replace(text, r"[ \t\n\r]+", " "))
-    return F.unhex(F.sha2(collapsed, 256))
+    if collapse:
+        text = F.trim(F.regexp_replace(text, r"[ \t\n\r]+", " "))
+    return F.unhex(F.sha2(text, 256))
 
 
 def _encode(tokenizer_path: str):
@@ -75,7 +83,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     """``docs`` (its ``text`` left out) with ``n_bytes`` and ``n_tokens``.
 
     Texts are looked up in the cache at ``cache_path`` by the digest of their
-    normalised content and the digest of the tokenizer file.  Only distinct
+    content (normalised where the tokenizer drops white space) and the digest
+    of the tokenizer file.  Only distinct
     texts that the cache lacks are encoded, and their counts are appended to
     it.  A null text counts as empty (no bytes, no tokens); repeated rows
     stay repeated; other columns pass through, and columns named like the
@@ -84,7 +93,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     """
     version = hashlib.sha256(Path(tokenizer_path).read_bytes()).hexdigest()
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.withColumn("text", text).withColumn("_digest", content_digest(F.col("text")))
+    digest = content_digest(F.col("text"), drops_white_space(tokenizer_path))
+    keyed = docs.withColumn("text", text).withColumn("_digest", digest)
     spark = docs.sparkSession
     misses = (
         keyed.select(F.col("_digest").alias("digest"), "text")

@@ -63,14 +63,16 @@ def test_encoder_equals_the_tokenizer(tokenizer):
     draw = random.Random(3)
     alphabet = "ab \n\t\r\x0b\x1c\x85  　​'sSt1٤½éé中\U0001f600.-_<|>"
     odd = ["".join(draw.choices(alphabet, k=40)) for _ in range(3000)] + ["a <|endoftext|> b", "a" * 5000]
+    odd += ["a" + " " * 1_000_000 + "b", " \n" * 9_000, "a" + "\t" * 20_000 + "<|endoftext|>" + " " * 20_000 + "\u3000é"]
     encode = encoder(RANKS).encode
     want = [e.ids for e in tokenizer.encode_batch(odd, add_special_tokens=False)]
-    assert [encode(t, allowed_special="all") for t in odd] == want
+    assert [encode(t).tolist() for t in odd] == want
 
 
 def test_round_trip(texts, tokenizer):
     size = 64
     rows = [(i, prose(i, 5 * i)) for i in range(40)] + [(40, None), (41, ""), (3, prose(3, 15)), (42, prose(9, 9000))]
+    rows += [(43, "a" + " " * 100_000 + "b")]
     docs = texts([(*r, "x") for r in rows], ", length string")
     pieces = pack(docs, RANKS, size).toPandas()
     sequences = pieces.sort_values(["sequence_id", "offset"])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +47,37 @@ def test_mix_meets_targets_and_agrees_again(spark):
     assert mixed.select("doc_id", "taken").exceptAll(again.select("doc_id", "taken")).count() == 0
 
 
+def test_repeated_and_missing_ids_agree_again(spark):
+    rows = [(i % 7 or None, "ab"[i % 2], (i * 37) % 90) for i in range(4000)]
+    runs = []
+    for parts in (1, 5):
+        docs = spark.createDataFrame(rows[::parts] + [r for i, r in enumerate(rows) if i % parts], "doc_id long, source string, size long")
+        runs.append(mix_by_source(docs.repartition(parts)).select("doc_id", "source", "size", "taken"))
+    assert runs[0].exceptAll(runs[1]).count() == 0 and runs[0].agg(F.sum("taken")).first()[0] > 0
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_flow_is_the_cheapest(seed):
+    """Every way to share a few words among two sources, compared by words given and then by cost."""
+    draw = random.Random(seed)
+    patterns = [("a",), ("b",), ("a", "b")]
+    capacity = {p: draw.randint(0, 3) for p in patterns}
+    quotas = {"a": draw.randint(0, 5), "b": draw.randint(0, 5)}
+
+    def cost(used: dict) -> int:
+        """Words used for the second time cost one each, as the first use is free."""
+        return sum(max(0, used[p] - capacity[p]) for p in patterns)
+
+    ways = []
+    for a, b, to_a, to_b in itertools.product(range(7), repeat=4):
+        used = {("a",): a, ("b",): b, ("a", "b"): to_a + to_b}
+        if all(used[p] <= 2 * capacity[p] for p in patterns) and a + to_a <= quotas["a"] and b + to_b <= quotas["b"]:
+            ways.append((-sum(used.values()), cost(used)))
+    flows = route(capacity, quotas)
+    used = {p: sum(flows[p].values()) for p in patterns}
+    assert (-sum(used.values()), cost(used)) == min(ways)
+
+
 def test_documents_in_several_sources(spark):
     rows = [(i, 10, s) for i, s in enumerate([["a"], ["a", "b"], ["b", "a"], ["b"], [], None] * 50)]
     docs = spark.createDataFrame(rows, "doc_id long, size long, sources array<string>")

@@ -46,6 +46,14 @@ def test_only_new_texts_are_added_to_the_cache(spark, texts, scratch):
     assert spark.read.parquet(cache).count() == 2
 
 
+def test_white_space_counts_where_the_tokenizer_keeps_it(texts, scratch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = ["a b", "a          b", "a\n\n\tb", " a b"]
+    got = count_tokens(texts(list(enumerate(rows))), path, f"{scratch}/{uuid.uuid4().hex}").collect()
+    want = {i: len(Tokenizer.from_file(path).encode(text).ids) for i, text in enumerate(rows)}
+    assert {r["doc_id"]: r["n_tokens"] for r in got} == want
+
+
 def test_empty_table(texts, scratch):
     got = count_tokens(texts([]), VOCABULARY, f"{scratch}/{uuid.uuid4().hex}")
     assert got.columns == ["doc_id", "n_bytes", "n_tokens"] and got.count() == 0
