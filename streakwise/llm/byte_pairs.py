@@ -8,6 +8,7 @@ from __future__ import annotations
 import gc
 import json
 import os
+import re
 import struct
 import unicodedata
 from collections.abc import Iterator
@@ -29,7 +30,8 @@ NONE = -1
 
 # Outside these blocks (Latin, Greek, Cyrillic, punctuation) the tokenizer
 # library and Python may follow different versions of Unicode.
-UNUSUAL = regex.compile(r"[^\x00-\u0557\u2000-\u206f]")
+USUAL = [*map(chr, [*range(0x558), *range(0x2000, 0x2070)])]
+UNUSUAL = re.compile(r"[^\x00-\u0557\u2000-\u206f]")
 
 # Vocabularies spell each byte as one visible letter: itself, or the next free one from U+0100.
 VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -106,8 +108,11 @@ class Merges:
     def encode(self, word: str) -> bytes:
         """Token ids of one word, which ends with ``WORD_END``, as little-endian 32-bit integers."""
         length, shorter, apart, size = self.length, self.shorter, self.apart, len(word)
-        ahead = {last + 1 - length[token]: token for last, token in self.tokens.iter_long(word)}
-        result: list[int] = []
+        ends, result = zip(*self.tokens.iter_long(word), strict=True)
+        if ends[-1] == size - 1 and all(map(apart, result, result[1:])):
+            return struct.pack(f"<{len(result)}I", *result)
+        ahead = dict(zip((0, *(end + 1 for end in ends)), result, strict=False))
+        result = []
         closed = {size - 1}  # places from which the end can't be reached; no token is just an end mark
         at, token, before = 0, ahead.get(0, NONE), NONE
         while at < size:
@@ -127,6 +132,13 @@ class Merges:
         return struct.pack(f"<{len(result)}I", *result)
 
 
+def usual_pattern(pattern: str) -> re.Pattern:
+    """The pattern with the usual letters, numbers and white space written out, which is faster to search."""
+    for group in (r"\p{L}", r"\p{N}", r"\s"):
+        pattern = pattern.replace(group, "".join(regex.findall(group, "".join(USUAL))))
+    return re.compile(pattern)
+
+
 class Encoder:
     """Encodes whole texts with a tokenizer file."""
 
@@ -143,9 +155,9 @@ class Encoder:
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.merges = Merges(model["vocab"], merges, mark)
         splits = rules["pre_tokenizer"]["pretokenizers"]
-        self.words = regex.compile(next(s["pattern"]["Regex"] for s in splits if s["type"] == "Split"))
+        self.words = usual_pattern(next(s["pattern"]["Regex"] for s in splits if s["type"] == "Split"))
         self.added = {token["content"]: token["id"] for token in rules["added_tokens"]}
-        self.marks = regex.compile("|".join(map(regex.escape, self.added)) or r"(?!)")
+        self.marks = re.compile("|".join(map(re.escape, self.added)) or r"(?!)")
         self.known_word = lru_cache(maxsize=REMEMBERED)(self.word)
         self.known_chunk = lru_cache(maxsize=REMEMBERED)(self.chunk)
 
