@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,23 +12,50 @@ from streakwise.functions.text import is_na_text
 
 # yyyy-MM-dd HH:mm:ss with ASCII digits and nothing around it.
 TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+ISO_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Formats that form exports come in.  Where a text reads in several, the first counts.
+TIMESTAMP_FORMATS = (ISO_FORMAT, "M/d/yyyy H:mm:ss", "M/d/yyyy H:mm", "d/M/yyyy H:mm:ss", "yyyy-MM-dd")
 
-def parse_ts_lenient(c: Column) -> Column:
-    """Read ``yyyy-MM-dd HH:mm:ss`` text as TIMESTAMP_NTZ; anything else is null.
+
+def _format_pattern(fmt: str) -> tuple[str, str]:
+    """A pattern for texts in a format, and how to put its parts in ISO order.
+
+    A single letter stands for one or two digits, repeated letters for as
+    many; hours, minutes and seconds may be missing.
+    """
+    pattern, places = "", {}
+    for letters, letter, other in re.findall(r"(([A-Za-z])\2*)|([^A-Za-z])", fmt):
+        if letter:
+            pattern += r"(\d{1,2})" if len(letters) == 1 else rf"(\d{{{len(letters)}}})"
+            places[letter] = f"${len(places) + 1}"
+        else:
+            pattern += re.escape(other)
+    if not set("yMd") <= set(places) <= set("yMdHms"):
+        raise ValueError(f"{fmt}: a timestamp format has y, M and d, and may have H, m and s")
+    y, month, d, h, m, s = (places.get(letter, "0") for letter in "yMdHms")
+    return rf"^{pattern}\z", f"{y}-{month}-{d} {h}:{m}:{s}"
+
+
+def parse_ts_lenient(c: Column, fmt: str = ISO_FORMAT) -> Column:
+    """Read text in one format as TIMESTAMP_NTZ; anything else is null.
 
     The pattern guard keeps the cast from accepting looser spellings; the
-    cast itself rejects impossible dates and times such as 2024-02-30.
+    cast itself rejects impossible dates and times such as 2024-02-30.  No
+    session zone applies, whatever the format.
     """
-    return F.when(c.rlike(TIMESTAMP_TEXT_PATTERN), c.try_cast("timestamp_ntz"))
+    if fmt == ISO_FORMAT:
+        return F.when(c.rlike(TIMESTAMP_TEXT_PATTERN), c.try_cast("timestamp_ntz"))
+    pattern, iso = _format_pattern(fmt)
+    return F.when(c.rlike(pattern), F.regexp_replace(c, pattern, iso).try_cast("timestamp_ntz"))
 
 
-def parse_ts_strict(c: Column, what: str = "form_timestamp") -> Column:
+def parse_ts_strict(c: Column, what: str = "form_timestamp", fmt: str = ISO_FORMAT) -> Column:
     """As parse_ts_lenient, but unreadable non-NA text fails the job.
 
     Null and NA text give null.  The error names the offending text.
     """
-    parsed = parse_ts_lenient(c)
+    parsed = parse_ts_lenient(c, fmt)
     return (
         F.when(is_na_text(c), F.lit(None).cast("timestamp_ntz"))
         .when(

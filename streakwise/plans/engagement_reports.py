@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streakwise.functions.times import ISO_FORMAT
 from streakwise.operators import combined, engagement, league
+from streakwise.operators.summary import user_summary
+from streakwise.operators.timestamps import with_iso_timestamps
 from streakwise.plans.form_reports import DEFAULT_AS_OF
 from streakwise.plans.sql_fragments import (
     CHECKIN_LATEST,
@@ -20,7 +23,7 @@ from streakwise.plans.sql_fragments import (
     week_start_sql,
     yn,
 )
-from streakwise.sources.csv_files import load_form_files
+from streakwise.sources.csv_files import load_form_files, row_number_of_record
 from streakwise.sources.tables import checkin_entries, form_csv_files, form_responses
 
 
@@ -130,6 +133,16 @@ def form_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_form_files(form_csv_files(spark, data_dir))
 
 
+def export_summary(records: DataFrame) -> DataFrame:
+    """All-time summary per user over the records of form files (see ``load_form_files``).
+
+    Each file's timestamps may be ISO text or month first; a file's first
+    readable one tells which.
+    """
+    read = with_iso_timestamps(records, "file_no", "record_no", (ISO_FORMAT, "M/d/yyyy H:mm:ss"))
+    return user_summary(read.withColumn("row_no", row_number_of_record()))
+
+
 def combined_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time summary per user over form rows and check-ins together."""
     log = combined.combined_log(form_responses(spark, data_dir), checkin_entries(spark, data_dir))

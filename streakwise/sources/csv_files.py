@@ -78,6 +78,11 @@ def _header_name(name: str, light: bool) -> str:
     return "additional_subject_(chemistry/maths)" if light and name == LONG_SUBJECT_NAME else name
 
 
+def row_number_of_record() -> Column:
+    """A number that follows the order of files and, in each, of records; it has gaps between files."""
+    return F.shiftleft("file_no", 40) + F.col("record_no")
+
+
 class EmptySourceError(ValueError):
     """There is no file with a header row, so there is nothing to read."""
 
@@ -112,5 +117,4 @@ def read_form_csv(spark: SparkSession, path: str, light: bool = False) -> DataFr
         "name", F.row_number().over(Window.orderBy("name")).cast("long").alias("file_no")
     )
     loaded = load_form_files(texts.join(numbers, "name"), light)
-    row_no = F.shiftleft("file_no", 40) + F.col("record_no")
-    return loaded.select(row_no.alias("row_no"), *NAMED)
+    return loaded.select(row_number_of_record().alias("row_no"), *NAMED)
