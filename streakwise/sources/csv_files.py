@@ -8,13 +8,18 @@ operators (scores, streaks, summary, leagues) directly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streakwise.functions.headers import normalise_header, normalise_header_light
 from streakwise.functions.text import na_to_null
+from streakwise.functions.times import TIMESTAMP_FORMATS
 from streakwise.habits import HABITS, LONG_SUBJECT_NAME
 from streakwise.operators.errors import require_columns
+from streakwise.operators.timestamps import with_iso_timestamps
+from streakwise.sources.csv_lines import read_csv_records
 from streakwise.sources.csv_text import csv_fields, csv_records, without_bom
 
 # Form columns by their header names, normalised; notes may be missing.
@@ -26,7 +31,6 @@ NAMED: dict[str, str] = {
     "notes": "notes",
 }
 OPTIONAL = ("notes",)
-HEADER_CHARS = 1 << 16  # a header row is looked for in this much text
 
 
 def load_form_files(files: DataFrame, light: bool = False) -> DataFrame:
@@ -39,39 +43,43 @@ def load_form_files(files: DataFrame, light: bool = False) -> DataFrame:
     ``light`` keeps the punctuation of header names.
     """
     normalise = normalise_header_light if light else normalise_header
-    header = {column: _header_name(name, light) for column, name in NAMED.items()}
-    required = [header[c] for c in NAMED if c not in OPTIONAL]
+    required = [_header_name(name, light) for column, name in NAMED.items() if column not in OPTIONAL]
     parsed = (
         files.select("file_no", csv_records(without_bom(F.col("content"))).alias("records"))
         .withColumn("raw_names", csv_fields(F.try_element_at("records", F.lit(1))))
         .withColumn("names", F.transform("raw_names", normalise))
     )
     missing = F.array_except(F.array(*map(F.lit, required)), F.col("names"))
-
-    def failure(*what: Column) -> Column:
-        return F.raise_error(F.concat(F.lit("form file "), F.col("file_no").cast("string"), *what))
-
     checked = (
-        F.when(F.coalesce(F.size("records"), F.lit(0)) <= 0, failure(F.lit(" is empty")).cast("array<string>"))
+        F.when(F.coalesce(F.size("records"), F.lit(0)) <= 0, _failure(F.lit(" is empty")).cast("array<string>"))
         .when(
             F.size(missing) > 0,
-            failure(F.lit(" lacks the columns "), F.array_join(missing, ", ")).cast("array<string>"),
+            _failure(F.lit(" lacks the columns "), F.array_join(missing, ", ")).cast("array<string>"),
         )
         .otherwise(F.slice("records", F.lit(2), F.size("records")))
     )
     rows = parsed.select("file_no", "names", F.posexplode(checked).alias("at", "record"))
+    return _form_rows(rows.withColumn("record_no", (F.col("at") + 1).cast("long")), light)
+
+
+def _failure(*what: Column) -> Column:
+    return F.raise_error(F.concat(F.lit("form file "), F.col("file_no").cast("string"), *what))
+
+
+def _form_rows(rows: DataFrame, light: bool) -> DataFrame:
+    """Form columns from ``record`` texts and the normalised header ``names`` of their files."""
     rows = rows.withColumn("fields", csv_fields(F.col("record")))
-    longer = failure(F.lit(" has more fields than its header in record "), (F.col("at") + 1).cast("string"))
+    longer = _failure(F.lit(" has more fields than its header in record "), F.col("record_no").cast("string"))
     rows = rows.withColumn(
         "fields",
         F.when(F.size("fields") > F.size("names"), longer.cast("array<string>")).otherwise(F.col("fields")),
     )
 
     def field(column: str) -> Column:
-        place = F.array_position("names", header[column]).cast("int")
+        place = F.array_position("names", _header_name(NAMED[column], light)).cast("int")
         return na_to_null(F.when(place > 0, F.get("fields", place - 1))).alias(column)
 
-    return rows.select("file_no", (F.col("at") + 1).cast("long").alias("record_no"), *map(field, NAMED))
+    return rows.select("file_no", "record_no", *map(field, NAMED))
 
 
 def _header_name(name: str, light: bool) -> str:
@@ -87,22 +95,24 @@ class EmptySourceError(ValueError):
     """There is no file with a header row, so there is nothing to read."""
 
 
-def read_form_csv(spark: SparkSession, path: str, light: bool = False) -> DataFrame:
+def read_form_csv(
+    spark: SparkSession, path: str, light: bool = False, formats: Sequence[str] = TIMESTAMP_FORMATS
+) -> DataFrame:
     """The CSV files at ``path`` as the form table, ``row_no`` following file names and records.
 
     ``row_no`` grows with the order of the files' names and of the records in
     each, with gaps between files; line breaks inside fields read as LF.  The
     headers are looked at first: a path without content and missing columns,
     all of them named, are refused before any record is read.  Empty files
-    beside others hold no records.  Each file is one row of text, so a
-    download of many files is read in parallel.
+    beside others hold no records.  Large files are read in parallel splits.
+
+    Each file's timestamps may be in any of ``formats``, told by its first
+    readable one, and become ISO text.
     """
-    texts = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("name"), F.replace("value", F.lit("\r\n"), F.lit("\n")).alias("content")
-    )
     normalise = normalise_header_light if light else normalise_header
-    top = csv_records(F.substring(without_bom(F.col("content")), 1, HEADER_CHARS))
-    headers = texts.select("name", F.transform(csv_fields(F.get(top, F.lit(0))), normalise).alias("names"))
+    headers = read_csv_records(spark, path, only_headers=True).select(
+        "name", F.transform(csv_fields(F.col("record")), normalise).alias("names")
+    )
     form_names = {_header_name(name, light): column for column, name in NAMED.items()}
     files = 0
     # One short row per distinct header.
@@ -113,8 +123,8 @@ def read_form_csv(spark: SparkSession, path: str, light: bool = False) -> DataFr
     if not files:
         raise EmptySourceError(f"{path} holds no header row")
     # One short row per file is numbered in one task.
-    numbers = headers.select(
-        "name", F.row_number().over(Window.orderBy("name")).cast("long").alias("file_no")
-    )
-    loaded = load_form_files(texts.join(numbers, "name"), light)
-    return loaded.select(row_number_of_record().alias("row_no"), *NAMED)
+    files = headers.withColumn("file_no", F.row_number().over(Window.orderBy("name")).cast("long"))
+    records = read_csv_records(spark, path).where("record_no > 1").join(files, "name")
+    loaded = _form_rows(records.withColumn("record_no", F.col("record_no") - 1), light)
+    read = with_iso_timestamps(loaded, "file_no", "record_no", formats)
+    return read.select(row_number_of_record().alias("row_no"), *NAMED)

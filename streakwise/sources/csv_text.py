@@ -34,6 +34,9 @@ RECORD_PATTERN = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r\n|\n|\z)"
 # A field inside one record: starts at the record start or after a comma.
 FIELD_PATTERN = rf"(?<=^|,){_FIELD}"
 
+# A record that ends inside a quoted field.
+OPEN_RECORD_PATTERN = rf'^(?:(?:"(?:[^"]++|"")*+"{_PLAIN}|(?!"){_PLAIN}),)*+"(?:[^"]++|"")*+\z'
+
 # A quoted field: group 1 is the quoted text, group 2 what follows the
 # closing quote (empty when the quote was left open).
 _QUOTED_PATTERN = r'(?s)^"((?:[^"]++|"")*+)(?:"(.*))?$'
