@@ -23,12 +23,17 @@ def identity() -> Column:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without a letter."""
+    """Drop documents in which no language can be told, and name the language of the others.
+
+    Null texts and texts without a letter go.  A document that names no
+    language gets the predicted one; without any label to learn from, there
+    is none to give.
+    """
     model = language_id.fit(docs)
-    if model is None:  # no labels to learn from
+    if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs, model)
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
+    found = language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
