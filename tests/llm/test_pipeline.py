@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 from made_text import prose
 
@@ -27,6 +29,26 @@ def test_stages(spark):
     assert stages["packing"](spark, mixed, "").count() == mixed.count()
 
 
+def test_whole_run(spark, tmp_path):
+    """From raw documents to sequences: junk and copies go, secrets too, and every label is filled."""
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    german = lambda i: " ".join(w + "ß" for w in prose(i, 80).split())
+    rows = [(i, prose(i, 80), "en" if i % 5 else None, "s", 1) for i in range(40)]
+    rows += [(100 + i, german(i), "de" if i % 5 else None, "s", 1) for i in range(40)]
+    # The credential is made up for the test.
+    rows += [(200, None, None, "s", 1), (201, prose(3, 80), "en", "s", 1), (202, "password = 0123456789abcdef0123", "en", "s", 1)]
+    docs = spark.createDataFrame(rows, schema)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    named = dict(corpus_pipeline.STAGES)["language id"](spark, docs, "").where("doc_id % 5 = 0 and doc_id < 200")
+    assert {r["doc_id"]: r["lang"] for r in named.collect()} == {
+        i: "en" if i < 100 else "de" for i in [*range(0, 40, 5), *range(100, 140, 5)]
+    }
+    packed = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
+    assert set(packed["doc_id"]) <= {r[0] for r in rows} - {200, 201}
+    assert packed.groupby("sequence_id")["length"].sum().max() <= 2048
+    assert len(packed) == pytest.approx(1.5 * 81, abs=2)  # each use of a document is a piece
+
+
 def test_repeated_and_missing_ids(spark):
     schema = "doc_id long, text string, lang string, source string, n_chars long, uses string, col string"
     texts = [prose(i, 60) for i in range(4)]
