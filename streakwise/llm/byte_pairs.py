@@ -255,6 +255,19 @@ def text_of(ids: Column, path: str) -> Column:
     return decode(F.coalesce(ids, F.lit(b"")))
 
 
+def round_trip(text: Column, path: str) -> Column:
+    """``ids`` of each text as from ``token_ids``, and ``decoded`` as from ``text_of``, in one pass."""
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encode_text, decode_ids = encoder(path).encode, decoder(path).decode
+        for batch in batches:
+            ids = batch.map(encode_text)
+            yield pd.DataFrame({"ids": ids, "decoded": ids.map(decode_ids)})
+
+    return both(F.coalesce(text, F.lit("")))
+
+
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     """``docs`` with ``ids`` and ``n_tokens``; columns of these names are replaced, all rows stay."""
     encoded = docs.withColumn("ids", token_ids(F.col("text"), path))
@@ -264,10 +277,10 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoded = encode_documents(staging.documents(spark, data_dir).select("doc_id", "text"), path)
-    return encoded.select(
+    docs = staging.documents(spark, data_dir)
+    return docs.select("doc_id", round_trip(F.col("text"), path).alias("found")).select(
         "doc_id",
-        "n_tokens",
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(text_of(F.col("ids"), path), 256).alias("decoded_sha256"),
+        (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )

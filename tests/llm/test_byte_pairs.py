@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from made_text import prose
-from streakwise.llm.byte_pairs import Merges, encode_documents, text_of
+from streakwise.llm.byte_pairs import Merges, encode_documents, round_trip, text_of
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 LETTERS = "aaabeilnorst'sre dz0 <|>é́ΩßΣİ한\U0001f600\x1c\x85　"
@@ -37,8 +37,11 @@ def random_texts(count: int) -> list[str]:
 def test_ids_and_texts_equal_the_library(texts):
     rows = [*ODD, *ODD, *random_texts(4_000)]
     docs = texts([(i, t, 7) for i, t in enumerate(rows)], ", ids int")
-    encoded = encode_documents(docs, VOCABULARY).withColumn("decoded", text_of(F.col("ids"), VOCABULARY))
+    encoded = encode_documents(docs, VOCABULARY).withColumns(
+        {"decoded": text_of(F.col("ids"), VOCABULARY), "both": round_trip(F.col("text"), VOCABULARY)}
+    )
     got = {r["doc_id"]: r for r in encoded.collect()}
+    assert all((r["ids"], r["decoded"]) == tuple(r["both"]) for r in got.values())
     library = Tokenizer.from_file(VOCABULARY)
     for number, text in enumerate(rows):
         ids = library.encode(text or "", add_special_tokens=False).ids
