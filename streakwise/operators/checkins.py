@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streakwise.functions.decode import decode_yn
 from streakwise.functions.records import checkin_record
+from streakwise.functions.times import as_datetime
 from streakwise.habits import HABITS
 from streakwise.sources.journal_text import journal_path
 
@@ -33,6 +36,11 @@ def checkin_intake(checkins: DataFrame) -> DataFrame:
     )
 
 
+def entered_today(entries: DataFrame, now: str | dt.datetime | None = None) -> DataFrame:
+    """Entries typed without a date: each counts for today, the day of ``now`` or of the clock."""
+    return entries.withColumn("log_date", F.lit(as_datetime(now).date()))
+
+
 def decode_yn_answers(checkins: DataFrame) -> DataFrame:
     """seq and the five decoded answers, one row per distinct entry."""
     return checkin_intake(checkins).select("seq", *HABITS)

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streakwise.functions.decode import decode_exact
+from streakwise.functions.decode import decode_exact, decode_yn
 from streakwise.functions.records import export_record
 from streakwise.functions.rounding import round_half_even
 from streakwise.functions.scores import weighted_score
 from streakwise.functions.text import na_to_null, strip_unicode
-from streakwise.functions.times import parse_ts_lenient
+from streakwise.functions.times import as_datetime, parse_ts_lenient
 from streakwise.habits import HABITS
 from streakwise.operators import checkins as ck
 from streakwise.operators.ranking import number_within
@@ -77,6 +77,39 @@ def already_logged(journals: DataFrame, checkins: DataFrame) -> DataFrame:
     )
 
 
+def daily_checkins(journals: DataFrame, entries: DataFrame, now=None) -> DataFrame:
+    """What today's entries do to the journals, one row per user.
+
+    ``entries`` carry no date and count for today (see ``entered_today``); a
+    user's latest wins.  ``already_logged`` tells whether the journal mentions
+    today, ``removed`` how many of its records the new one replaces.  Journals
+    are searched where they lie, so only two short values of each are joined.
+    """
+    today = f"{as_datetime(now):%Y-%m-%d}"
+    latest = ck.latest_entries(ck.entered_today(entries, now))
+
+    def is_today(piece: Column) -> Column:
+        return strip_unicode(F.get(F.split(F.regexp_extract(piece, r"^[^\n]*", 0), ": ", 2), F.lit(1))) == today
+
+    held = journals.where(F.contains("content", F.lit(today))).select(
+        "path",
+        F.contains("content", F.lit(f"Date: {today}")).alias("already_logged"),
+        F.size(F.filter(record_pieces(F.col("content")), is_today)).cast("long").alias("removed"),
+    )
+    return (
+        latest.withColumn("path", journal_path(F.col("username")))
+        .join(held, "path", "left")
+        .select(
+            "username",
+            "log_date",
+            "seq",
+            *[decode_yn(F.col(h)).alias(h) for h in HABITS],
+            F.coalesce("already_logged", F.lit(False)).alias("already_logged"),
+            F.coalesce("removed", F.lit(0)).cast("long").alias("removed"),
+        )
+    )
+
+
 def remove_day(journals: DataFrame, checkins: DataFrame) -> DataFrame:
     """Journal records left after removing every record dated a check-in day."""
     days = checkins.select(
@@ -150,6 +183,18 @@ def records_in_row(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_incoming(journals: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Every journal with the columns of its row in ``incoming``, and a row for each path without a file.
+
+    The journals stay on one side of a left join, so while the batch is small
+    enough for Spark to broadcast, no journal's text is shuffled; a large
+    batch is joined by shuffling.  Paths without a file are found by path alone.
+    """
+    known = journals.select("path", "content").join(incoming, "path", "left")
+    fresh = incoming.join(journals.select("path"), "path", "left_anti")
+    return known.unionByName(fresh, allowMissingColumns=True)
+
+
 def upsert_in_row(journals: DataFrame, new: DataFrame, order: list[str]) -> DataFrame:
     """Journals with ``new`` check-in records applied inside each journal's own row.
 
@@ -160,7 +205,7 @@ def upsert_in_row(journals: DataFrame, new: DataFrame, order: list[str]) -> Data
     dropped; the new records follow in ``order``.  Paths with new records but
     no file start empty.
     """
-    joined = journals.select("path", "content").join(_gather(new, order), "path", "full")
+    joined = with_incoming(journals, _gather(new, order))
     return records_in_row(
         joined.select("path", kept_pieces(F.col("content"), F.col("_drop")).alias("pieces"), F.col("_new").alias("entries"))
     )
@@ -282,7 +327,7 @@ def journal_rebuild(journals: DataFrame, form: DataFrame, checkins: DataFrame) -
     """
     new = ck.checkin_as_records(ck.latest_entries(checkins))
     incoming = _gather(new, ["seq"])
-    joined = journals.select("path", "content").join(incoming, "path", "full")
+    joined = with_incoming(journals, incoming)
     kept = joined.select("path", kept_pieces(F.col("content"), F.col("_drop")).alias("pieces"))
     parsed = parse_pieces(kept.select("path", F.posexplode("pieces").alias("pos", "piece")), carry=("path", "pos"))
     existing = parsed.withColumn("record_no", (F.col("pos") + 1).cast("long"))
@@ -384,6 +429,7 @@ def journal_user_summary(journals: DataFrame) -> DataFrame:
 __all__ = [
     "already_logged",
     "checkin_upsert",
+    "daily_checkins",
     "export_quarantine",
     "journal_append",
     "journal_compaction",

@@ -4,7 +4,8 @@ The journals are kept as a state table: per journal the record texts that no
 check-in has replaced, and the check-ins applied so far, one per day.  Each
 micro-batch writes the journals that it changes in one epoch folder, which
 appears with one rename, so all its changes show together.  A restart finds
-the folder and skips the batch.
+the folder and skips the batch.  Journals lie in hash buckets: a batch reads
+the buckets of its users, and only their journals are shuffled and written.
 
 Per user and day the entry with the greatest seq wins.  It replaces every
 record of that day; entries with a smaller seq that arrive later, and copies
@@ -20,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streakwise.operators import checkins as ck
 from streakwise.operators.journals import OUTPUT_COLUMNS, gathered_records, kept_pieces, records_in_row
-from streakwise.sources.journal_text import record_pieces
+from streakwise.sources.journal_buckets import bucket_of, in_buckets
+from streakwise.sources.journal_text import VALUE_COLUMNS, record_pieces
 from streakwise.streaming.folders import (
     AVAILABLE_NOW,
     is_whole,
@@ -31,6 +33,14 @@ from streakwise.streaming.folders import (
 )
 
 
+BROADCAST_PATHS = 500_000  # a batch of more journals is joined by shuffling
+
+_ENTRY = "batch_id: long, seq: long, dialect: string, date_text: string, " + ", ".join(
+    f"{column}: string" for column in VALUE_COLUMNS
+)
+STORED = f"path string, content string, applied array<struct<{_ENTRY}>>, bucket int, epoch int"
+
+
 def start_checkin_stream(
     arrivals: DataFrame, journals: DataFrame, store_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -39,15 +49,9 @@ def start_checkin_stream(
     The first micro-batch fills the store from ``journals`` (``path``,
     ``content``); later ones, and restarts, go on from the store.
     """
-    base = store_dir.rstrip("/")
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if epoch:
-            stored = _stored(batch.sparkSession, base, epoch - 1)
-        else:
-            stored = journals.select("path", "content")
-        write_epoch(_with_checkins(stored, batch, everything=is_whole(epoch)), f"{base}/journals", epoch)
-        write_epoch(batch.select("batch_id").distinct(), f"{base}/batches", epoch)
+        apply_checkins(batch, journals, store_dir, epoch)
 
     return (
         arrivals.writeStream.foreachBatch(apply)
@@ -57,13 +61,39 @@ def start_checkin_stream(
     )
 
 
-def _stored(spark: SparkSession, base: str, epoch: int | None = None) -> DataFrame:
-    return latest_per_key(read_state(spark, f"{base}/journals", epoch), ["path"])
-
+def apply_checkins(batch: DataFrame, journals: DataFrame, store_dir: str, epoch: int) -> None:
+    """Apply one batch of check-ins to the store as its update number ``epoch``.
 
-def _with_checkins(stored: DataFrame, entries: DataFrame, everything: bool) -> DataFrame:
-    """Stored journals after ``entries``: all of them, or those that have entries."""
-    new = ck.checkin_as_records(ck.latest_entries(entries))
+    Updates count from 0, which fills the store from ``journals``.  An update
+    that is already there stays as it is, so a rerun changes nothing.
+    """
+    base = store_dir.rstrip("/")
+    everything = is_whole(epoch)
+    new = ck.checkin_as_records(ck.latest_entries(batch))
+    if epoch:
+        touched = None if everything else new.select("path").distinct()
+        stored = _stored(batch.sparkSession, base, epoch - 1, touched)
+    else:
+        stored = journals.select("path", "content")
+    changed = in_buckets(_with_checkins(stored, new, everything))
+    write_epoch(changed, f"{base}/journals", epoch, by="bucket")
+    write_epoch(batch.select("batch_id").distinct(), f"{base}/batches", epoch)
+
+
+def _stored(
+    spark: SparkSession, base: str, epoch: int | None = None, touched: DataFrame | None = None
+) -> DataFrame:
+    """The stored journals, or those with a path in ``touched``."""
+    rows = read_state(spark, f"{base}/journals", epoch, STORED)
+    if touched is not None:
+        buckets, count = touched.agg(F.collect_set(bucket_of(F.col("path"))), F.count("*")).first()
+        few = F.broadcast(touched) if count <= BROADCAST_PATHS else touched
+        rows = rows.where(F.col("bucket").isin(buckets)).join(few, "path", "left_semi")
+    return latest_per_key(rows.drop("bucket"), ["path"])
+
+
+def _with_checkins(stored: DataFrame, new: DataFrame, everything: bool) -> DataFrame:
+    """Stored journals after new check-in records: all of them, or those that have some."""
     arrived = new.groupBy("path").agg(gathered_records(["batch_id", "seq"]).alias("arrived"))
     none = F.array().cast(arrived.schema["arrived"].dataType)
     if "applied" not in stored.columns:

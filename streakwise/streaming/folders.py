@@ -76,9 +76,13 @@ def publish_once(spark: SparkSession, folder: str, write: Callable[[str], None])
         raise OSError(f"{unfinished} could not be renamed to {folder}")
 
 
-def write_epoch(df: DataFrame, base: str, epoch: int) -> None:
-    """Write one micro-batch's rows to its epoch folder, unless an earlier try did."""
-    publish_once(df.sparkSession, epoch_folder(base, epoch), df.write.parquet)
+def write_epoch(df: DataFrame, base: str, epoch: int, by: str | None = None) -> None:
+    """Write one micro-batch's rows to its epoch folder, unless an earlier try did.
+
+    ``by`` names a column whose values get subfolders of their own.
+    """
+    writer = df.write.partitionBy(by) if by else df.write
+    publish_once(df.sparkSession, epoch_folder(base, epoch), writer.parquet)
 
 
 def read_epochs(spark: SparkSession, base: str) -> DataFrame:
@@ -91,14 +95,17 @@ def is_whole(epoch: int) -> bool:
     return epoch % WHOLE_EVERY == 0
 
 
-def read_state(spark: SparkSession, base: str, epoch: int | None = None) -> DataFrame:
+def read_state(
+    spark: SparkSession, base: str, epoch: int | None = None, schema: str | None = None
+) -> DataFrame:
     """The last whole epoch of a state table and the changes since, up to ``epoch`` or the latest."""
     if epoch is None:
         path, files = _hadoop(spark, base)
         names = [status.getPath().getName() for status in files.listStatus(path)]
         epoch = max(int(name.removeprefix("epoch=")) for name in names if name.startswith("epoch="))
     needed = range(epoch - epoch % WHOLE_EVERY, epoch + 1)
-    return spark.read.option("basePath", base).parquet(*[epoch_folder(base, e) for e in needed])
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.option("basePath", base).parquet(*[epoch_folder(base, e) for e in needed])
 
 
 def latest_per_key(versions: DataFrame, keys: list[str]) -> DataFrame:

@@ -52,10 +52,10 @@ def test_stop_between_journals_and_commit(spark, scratch, monkeypatch, whole_eve
         stream = folders.arrivals(spark, f"{base}/in", spark.createDataFrame([], SCHEMA).schema)
         checkin_stream.start_checkin_stream(stream, journals, f"{base}/store", f"{base}/checkpoint").awaitTermination()
 
-    def stop(df, folder, epoch, write=checkin_stream.write_epoch):
+    def stop(df, folder, epoch, write=checkin_stream.write_epoch, **how):
         if folder.endswith("batches"):
             raise RuntimeError("stopped")
-        write(df, folder, epoch)
+        write(df, folder, epoch, **how)
 
     for batch in BATCHES:
         spark.createDataFrame(batch, SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/in")
@@ -69,3 +69,16 @@ def test_stop_between_journals_and_commit(spark, scratch, monkeypatch, whole_eve
     assert sorted(map(tuple, rows)) == WANT
     batches = checkin_stream.applied_batches(spark, f"{base}/store").collect()
     assert sorted(map(tuple, batches)) == [(1, 0), (2, 1), (3, 2)]
+
+
+def test_a_batch_writes_only_the_journals_it_changes(spark, scratch):
+    store = f"{scratch}/{uuid.uuid4().hex}"
+    rows = [(f"data/u{n}.txt", f"Date: 2024-01-01\nPhysics: 1\n{LINE}\n") for n in range(2000)]
+    journals = spark.createDataFrame(rows, "path string, content string")
+    for epoch, users in enumerate([["u1"], ["u5", "new"], ["u5", "new"]]):
+        batch = spark.createDataFrame([_entry(n, 1, user, 2, "y") for n, user in enumerate(users)], SCHEMA)
+        checkin_stream.apply_checkins(batch, journals, store, epoch)
+    written = folders.read_epochs(spark, f"{store}/journals").groupBy("epoch").count().collect()
+    assert {r["epoch"]: r["count"] for r in written} == {0: 2000, 1: 2, 2: 2}
+    records = checkin_stream.stored_records(spark, store).where("date_text = '2024-01-02'").collect()
+    assert {r["path"]: r["record_no"] for r in records} == {"data/u1.txt": 2, "data/u5.txt": 2, "data/new.txt": 1}
