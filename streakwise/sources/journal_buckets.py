@@ -2,9 +2,9 @@
 
 A folder per user suits people who read journals as text, but means as many
 files as users times runs.  Here the number of files follows the amount of
-data: users are dealt over buckets, each a subfolder whose Parquet files hold
-the records of many users in order.  The files' own statistics tell where a
-user's records lie, so reading a few users touches a small part of the data.
+data: users are dealt over buckets, and a Parquet file holds the records of
+many buckets in order.  The files' own statistics tell where a bucket and a
+user lie, so reading a few users decodes a small part of the data.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from streakwise.sources.journal_text import (
 )
 
 # Part of the layout: a stored folder can only be read with the number it was written with.
-BUCKETS = 256
+BUCKETS = 4096
 
 
 def bucket_of(path: Column) -> Column:
@@ -34,7 +34,7 @@ def bucket_of(path: Column) -> Column:
 def in_buckets(rows: DataFrame, *order: str) -> DataFrame:
     """``rows`` with their ``bucket``, laid out for writing: by bucket, path and ``order``.
 
-    Small buckets share a task and a large one is split over several, so
+    Small buckets share a file and a large one is split over several, so
     files come out at Spark's advised partition size.
     """
     dealt = rows.withColumn("bucket", bucket_of(F.col("path"))).hint("rebalance", "bucket")
@@ -44,7 +44,7 @@ def in_buckets(rows: DataFrame, *order: str) -> DataFrame:
 def write_record_buckets(records: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
     """Write journal records (``path``, ``record_no`` and the parsed columns) as text in buckets."""
     texts = records.select("path", "record_no", record_text(records).alias("value"))
-    in_buckets(texts, "record_no").write.mode(mode).partitionBy("bucket").parquet(out_dir)
+    in_buckets(texts, "record_no").write.mode(mode).parquet(out_dir)
 
 
 def write_export_buckets(export: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
@@ -54,11 +54,11 @@ def write_export_buckets(export: DataFrame, out_dir: str, mode: str = "errorifex
         F.col("row_no").alias("record_no"),
         F.regexp_replace("record", r"\n\z", "").alias("value"),
     )
-    in_buckets(texts, "record_no").write.mode(mode).partitionBy("bucket").parquet(out_dir)
+    in_buckets(texts, "record_no").write.mode(mode).parquet(out_dir)
 
 
 def read_record_buckets(spark: SparkSession, folder: str, usernames: Iterable[str] | None = None) -> DataFrame:
-    """Records written to buckets: all, or those of a few users, whose buckets alone are read.
+    """Records written to buckets: all, or those of a few users, found by their buckets.
 
     ``record_no`` is the number that each record was written with.
     """

@@ -76,7 +76,7 @@ def apply_checkins(batch: DataFrame, journals: DataFrame, store_dir: str, epoch:
     else:
         stored = journals.select("path", "content")
     changed = in_buckets(_with_checkins(stored, new, everything))
-    write_epoch(changed, f"{base}/journals", epoch, by="bucket")
+    write_epoch(changed, f"{base}/journals", epoch)
     write_epoch(batch.select("batch_id").distinct(), f"{base}/batches", epoch)
 
 

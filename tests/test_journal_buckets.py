@@ -19,10 +19,10 @@ def test_journals_come_back(spark, small_dir, scratch):
     again = read_record_buckets(spark, folder)
     assert again.count() == records.count() and again.exceptAll(records).count() == 0
     files = [p for p in Path(folder).rglob("*.parquet")]
-    assert len(files) <= records.select("path").distinct().count() + 8
+    assert len(files) <= 8 < records.select("path").distinct().count()
 
 
-def test_one_user_reads_one_bucket(spark, scratch):
+def test_one_user_is_found_by_bucket(spark, scratch):
     folder = f"{scratch}/{uuid.uuid4().hex}"
     names = ["ana", "_x", "a/b", "Ana", "é", "."]
     rows = [(f"data/{name}.txt", n, "checkin", "2024-01-01", *"10101") for n in (2, 1) for name in names]
@@ -33,7 +33,7 @@ def test_one_user_reads_one_bucket(spark, scratch):
         found = read_record_buckets(spark, folder, [name])
         assert [(r["username"], r["record_no"]) for r in found.orderBy("record_no").collect()] == [(name, 1), (name, 2)]
         plan = found._jdf.queryExecution().executedPlan().toString()
-        assert "PartitionFilters: [isnotnull(bucket" in plan
+        assert "PushedFilters: [In(bucket" in plan or "EqualTo(bucket" in plan
 
 
 def test_export_keeps_the_order_of_rows(spark, small_dir, scratch):
