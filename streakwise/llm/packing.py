@@ -22,7 +22,8 @@ SEQUENCE_TOKENS = 2048
 SEPARATOR = 0  # id that ends every document
 END_OF_TEXT = {"<|endoftext|>": 50256}
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LONG_SPACE = regex.compile(r"\s{10000,}")
+LONG_RUN = 10_000
+LONG_SPACE = regex.compile(rf"\s{{{LONG_RUN},}}")
 
 
 class Encoder:
@@ -45,6 +46,8 @@ class Encoder:
         long runs of it.  Those are encoded by themselves, save for the last
         character, which belongs to what follows.
         """
+        if len(text) < LONG_RUN:
+            return self.words.encode_to_numpy(text, allowed_special="all")
         parts, at = [], 0
         for run in LONG_SPACE.finditer(text):
             end = run.end()
