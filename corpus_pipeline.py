@@ -30,9 +30,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     is none to give.
     """
     model = language_id.fit(docs)
+    # These are the documents that get a language.  A filter on the prediction would run it twice.
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     if model is None:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
+        return lettered
+    found = language_id.identify(lettered, model)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
