@@ -9,6 +9,7 @@ from streakwise.functions.text import na_to_null
 from streakwise.functions.times import parse_ts_lenient, parse_ts_strict
 from streakwise.habits import HABITS
 from streakwise.operators.errors import require_columns
+from streakwise.streaming.folders import publish_once
 
 # Text columns of the form export, in export order.
 FORM_TEXT_COLUMNS: tuple[str, ...] = ("form_timestamp", "username", *HABITS, "notes")
@@ -62,3 +63,17 @@ def write_typed_load(typed: DataFrame, path: str, quarantine_path: str | None =
     typed.write.mode("overwrite").partitionBy("log_date").parquet(path)
     if quarantine_path is not None:
         typed.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+
+
+def write_checked_load(form: DataFrame, path: str) -> None:
+    """Write the typed table by day once every timestamp of the export has been read strictly.
+
+    An unreadable timestamp stops the job and leaves no table at ``path``.
+    So whoever reads the table knows that all of the export was checked, and
+    may read a few days alone (see ``league.checked_weekly_league``).  A table
+    that is already there stays as it is.
+    """
+    ts = parse_ts_strict(F.col("form_timestamp"))
+    checked = typed_load(form.withColumn("form_timestamp", ts.cast("string"))).drop("problem")
+    by_day = checked.hint("rebalance", "log_date")
+    publish_once(form.sparkSession, path, by_day.write.partitionBy("log_date").parquet)

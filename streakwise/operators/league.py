@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streakwise.functions.rounding import round_half_even
+from streakwise.functions.scores import unweighted_score
 from streakwise.functions.times import anchored_week, as_datetime, calendar_week, ntz, week_start
 from streakwise.operators.ranking import number_within, with_positions
-from streakwise.operators.scoring import scored_form
+from streakwise.operators.scoring import habit_flags, scored_form
 
 
 def _league_rows(form: DataFrame, strict_ts: bool) -> DataFrame:
@@ -93,6 +94,19 @@ def weekly_league(form: DataFrame, as_of=None) -> DataFrame:
     return _ordered_league(league_totals(anchored_rows(form, as_of)))
 
 
+def checked_weekly_league(checked: DataFrame, as_of=None) -> DataFrame:
+    """The anchored week's league from a table written by ``cleaning.write_checked_load``.
+
+    Equal to ``weekly_league`` of the export, whose junk timestamps stopped
+    the load already; only the folders of the week's days are read.
+    """
+    start, end = anchored_week(as_of)
+    days = F.col("log_date").between(F.lit(start.date()), F.lit(end.date()))
+    week = checked.where(days).where(F.col("ts").between(ntz(start), ntz(end)))
+    score = unweighted_score(habit_flags("trimmed"))
+    return _ordered_league(league_totals(week.select("username", score.alias("daily_score"))))
+
+
 def weekly_league_calendar(form: DataFrame, as_of=None) -> DataFrame:
     """League of the calendar week (Monday 00:00 to next Monday 00:00)."""
     return _ordered_league(league_totals(calendar_rows(form, as_of)))
