@@ -29,6 +29,7 @@ from streakwise.habits import STREAK_GROUPS, STREAK_LABELS
 from streakwise.operators.ranking import number_within
 
 GROUPS: tuple[str, ...] = tuple(STREAK_GROUPS)
+RUNS_AT_ONCE = 1 << 16  # run numbers that one row is turned into at once
 
 
 def qualifies(group: str) -> Column:
@@ -135,6 +136,8 @@ def run_lengths(qualifying: DataFrame) -> DataFrame:
 
     Worked out from row counts per day: a day's first row goes on with the
     run of the day before or starts one, and each further row starts one.
+    Only a day's first and last run can reach into other days; those between
+    have one row each and are written out in small ranges, spread over tasks.
     """
     users = ["username", "streak_group"]
     days = qualifying.groupBy(*users, "day").agg(F.count(F.lit(1)).alias("c"))
@@ -142,14 +145,27 @@ def run_lengths(qualifying: DataFrame) -> DataFrame:
     follows = F.coalesce(F.datediff("day", F.lag("day").over(by_day)) == 1, F.lit(False))
     days = days.withColumn("starts", F.col("c") - follows.cast("int"))
     last_run = F.sum("starts").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = days.withColumn("last_run", last_run).select(
-        *users, "day", F.explode(F.sequence(F.col("last_run") - F.col("c") + 1, F.col("last_run"))).alias("run_no")
+    days = days.withColumn("last", last_run).withColumn("first", F.col("last") - F.col("c") + 1)
+    outer = F.explode(F.array_distinct(F.array("first", "last"))).alias("run_no")
+    linked = (
+        days.select(*users, "day", outer)
+        .groupBy(*users, "run_no")
+        .agg(F.count(F.lit(1)).alias("run_length"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     )
-    return rows.groupBy(*users, "run_no").agg(
-        F.count(F.lit(1)).alias("run_length"),
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
+    between = days.where("c > 2").select(*users, "day", F.expr("first + 1 AS first"), F.expr("last - 1 AS last"))
+    for step in (RUNS_AT_ONCE**2, RUNS_AT_ONCE):
+        starts = F.explode(F.sequence("first", "last", F.lit(step))).alias("first")
+        between = between.select(*users, "day", starts, "last").withColumn(
+            "last", F.least("last", F.col("first") + (step - 1))
+        )
+    single = between.repartition(*users, "first").select(
+        *users,
+        F.explode(F.sequence("first", "last")).alias("run_no"),
+        F.lit(1).cast("long").alias("run_length"),
+        F.col("day").alias("first_day"),
+        F.col("day").alias("last_day"),
     )
+    return linked.union(single)
 
 
 def daily_rollup(scored: DataFrame) -> DataFrame:
