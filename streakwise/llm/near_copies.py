@@ -16,6 +16,7 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
 CHUNK = 1 << 16  # hashes whose bits are counted at once
+PARTS = ((0, 10), (10, 20), (20, 32))  # first and end bit of the parts of a 32-bit half
 
 
 def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -56,21 +57,23 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return run(text)
 
 
-def grid_points(code: Column) -> Column:
-    """The grid cells at Manhattan distance 0 or 1 from the bit counts of a 32-bit half.
+def grid_points(code: Column, part: int) -> Column:
+    """Grid cells of a 32-bit half for pairs that agree in one of its three ``PARTS``.
 
     The half is cut into 16 segments of two bits.  Subtracting its own high
-    bits leaves each segment's number of ones, 0 to 2, in place; a
-    neighbouring cell has one count more or less.
+    bits leaves each segment's number of ones, 0 to 2, in place.  Segments of
+    the part keep their exact bits; the others give the cell of their counts
+    and those at Manhattan distance 1, with one count more or less.
     """
-    counts = code - F.shiftright(code, 1).bitwiseAND(F.lit(0x55555555))
-    around = [F.struct(counts.alias("cell"))]
-    for segment in range(0, 32, 2):
+    start, end = PARTS[part]
+    exact = ((1 << end) - 1) ^ ((1 << start) - 1)
+    counts = code - F.shiftright(code, 1).bitwiseAND(F.lit(0x55555555 & ~exact))
+    around = [counts]
+    for segment in {*range(0, 32, 2)} - {*range(start, end, 2)}:
         one = F.shiftright(counts, segment).bitwiseAND(F.lit(3))
         step = F.lit(1 << segment)
-        around.append(F.struct(F.when(one < 2, counts + step).alias("cell")))
-        around.append(F.struct(F.when(one > 0, counts - step).alias("cell")))
-    return F.filter(F.array(*around), lambda x: x["cell"].isNotNull())
+        around += [F.when(one < 2, counts + step), F.when(one > 0, counts - step)]
+    return F.array_compact(F.array(*around))
 
 
 def differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -131,20 +134,24 @@ def links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     The number of ones in each two-bit segment never differs by more than the
     bits do.  Of two fingerprints within four bits, one 32-bit half is within
-    two, so the grid cells around both halves' counts meet in at least one
-    cell.  Inside a cell every pair is compared exactly, but only links that
-    reach a new fingerprint are returned, so large groups stay small.
+    two, and of the three parts of that half one is equal.  So in at least one
+    of the six grids, which keep one part's exact bits, the cells around both
+    fingerprints' counts meet.  Inside a cell every pair is compared exactly,
+    but only links that reach a new fingerprint are returned, so large groups
+    stay small.
     """
     if max_bits > 4:
         raise ValueError("cells around both halves only guarantee links of up to 4 bits")
-    halves = F.array(
-        F.struct(F.lit(0).alias("half"), F.col("fp").bitwiseAND(F.lit(0xFFFFFFFF)).alias("code")),
-        F.struct(F.lit(1).alias("half"), F.shiftrightunsigned("fp", 32).alias("code")),
-    )
+    halves = (F.col("fp").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned("fp", 32))
+    grids = [
+        F.struct(F.lit(3 * h + part).alias("grid"), grid_points(half, part).alias("points"))
+        for h, half in enumerate(halves)
+        for part in range(3)
+    ]
     cells = (
-        fingerprints.select("fp", F.explode(halves).alias("h"))
-        .select("fp", "h.half", F.explode(grid_points(F.col("h.code"))).alias("c"))
-        .select("fp", (F.col("c.cell") * 2 + F.col("half")).alias("cell"))
+        fingerprints.select("fp", F.inline(F.array(*grids)))
+        .select("fp", "grid", F.explode("points").alias("point"))
+        .select("fp", (F.col("point") * 6 + F.col("grid")).alias("cell"))
     )
     return (
         cells.repartition("cell")
