@@ -15,6 +15,8 @@ SPAN = 400  # bytes of the shortest repeat that is removed
 GRAM = 128  # bytes hashed to choose anchors; a power of two
 REACH = SPAN - GRAM  # how far an anchor may lie behind the start of a window
 PART = 4096  # excerpts with one anchor text that a task compares at once
+HOT_KEYS = 1000  # surroundings with over one in so many of the repeated rows are spread
+SPREAD = 64  # tasks that the rows of one such surrounding go to
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -144,6 +146,17 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat([batch.drop(columns=["text", "runs"]), result], axis=1)
 
 
+def _repeated(cells: DataFrame, surroundings: DataFrame) -> DataFrame:
+    """The cells whose surroundings are among the given ones, with rows of common ones spread over tasks."""
+    total = surroundings.agg(F.sum("copies")).first()[0] or 0
+    hot = F.col("copies") > total / HOT_KEYS  # holds for fewer than HOT_KEYS rows
+    short_list = surroundings.where(hot).select("core", "hull", F.lit(True).alias("hot"))
+    deal = F.when(F.col("hot"), F.pmod(F.xxhash64("id", "digest", "first"), F.lit(SPREAD))).otherwise(0)
+    dealt = cells.join(F.broadcast(short_list), ["core", "hull"], "left").withColumn("deal", deal)
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.when(hot, SPREAD - 1).otherwise(0).cast("long"))).alias("deal")
+    return dealt.join(surroundings.select("core", "hull", every), ["core", "hull", "deal"], "left_semi")
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes left of each text.
 
@@ -167,7 +180,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     surroundings = cells.groupBy("core", "hull").agg(
         F.count("*").alias("copies"), F.min(F.struct("id", "digest", "first", "last")).alias("one")
     )
-    equal = cells.join(surroundings.where("copies > 1").select("core", "hull"), ["core", "hull"], "left_semi")
+    equal = _repeated(cells, staging.staged(surroundings.where("copies > 1").select("core", "hull", "copies")))
     mixed = surroundings.groupBy("core").agg(F.count("*").alias("n")).where("n > 1")
     wanted = (
         surroundings.join(mixed.select("core", F.ceil(F.col("n") / PART).cast("int").alias("parts")), "core")
@@ -203,6 +216,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document once long repeated strings are removed."""
+    """What is left of every document once long repeated strings are removed.
+
+    ``text`` holds the bytes left; where a cut parts a character, its stray
+    bytes become replacement characters.  The digest is that of the bytes.
+    """
     left = without_repeats(staging.documents(spark, data_dir))
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+    )
