@@ -344,11 +344,19 @@ def journal_rebuild(journals: DataFrame, form: DataFrame, checkins: DataFrame) -
 _RECORD_KEY = ("dialect", "date_text", *VALUE_COLUMNS)
 
 
+def _by_journal(journals: DataFrame) -> DataFrame:
+    """Every record, dealt out by journal before anything is grouped.
+
+    Most records differ, so grouping them where they are read shrinks nothing
+    and holds all records of a file split in memory.
+    """
+    return parse_records(journals).select(*OUTPUT_COLUMNS).repartition("path")
+
+
 def journal_duplicate_records(journals: DataFrame) -> DataFrame:
     """Sets of two or more equal records inside one journal."""
-    records = parse_records(journals)
     return (
-        records.groupBy("path", *_RECORD_KEY)
+        _by_journal(journals).groupBy("path", *_RECORD_KEY)
         .agg(F.min("record_no").alias("first_record_no"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("path", "first_record_no", "copies", "dialect", "date_text")
@@ -360,9 +368,7 @@ def journal_compaction(journals: DataFrame) -> DataFrame:
 
     Applying it to its own output changes nothing.
     """
-    records = parse_records(journals)
-    firsts = records.groupBy("path", *_RECORD_KEY).agg(F.min("record_no").alias("record_no"))
-    kept = records.join(firsts.select("path", "record_no"), ["path", "record_no"], "left_semi")
+    kept = _by_journal(journals).groupBy("path", *_RECORD_KEY).agg(F.min("record_no").alias("record_no"))
     renumbered = kept.withColumn(
         "record_no",
         F.row_number().over(Window.partitionBy("path").orderBy("record_no")).cast("long"),
