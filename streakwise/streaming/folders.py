@@ -39,14 +39,17 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def arrivals(
-    spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int = 1
+    spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int | None = 1
 ) -> DataFrame:
-    """A stream of the Parquet files landing in ``folder``, a few files per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+    """A stream of the Parquet files landing in ``folder``, a few files per micro-batch.
+
+    None takes all files on hand at once.  A delivery of many files is then one
+    micro-batch, and jobs that keep state go over it once and not once per file.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
 def epoch_folder(base: str, epoch: int) -> str:

@@ -5,14 +5,14 @@ seen), and none is dropped for lateness:
 
 * scored rows are stateless and go straight to a Parquet file sink, which
   with its checkpoint writes every row exactly once;
-* the user summary keeps per-(user, day) rollups, one epoch folder per
-  micro-batch, and now and then adds them all up in one (``is_whole``).  A
-  batch recomputes the summary of just the users it touched from all their
+* the user summary keeps per-(user, day) rollups, packed into a row per user,
+  one epoch folder per micro-batch, and now and then adds them all up in one
+  (``is_whole``).  A batch recomputes the summary of just the users it touched from all their
   days, so a late row that joins or splits a run changes the streak exactly
   as if every row had arrived at once;
-* the calendar league is a stateful streaming aggregation per
-  (week_start, username) in update mode: every micro-batch emits the
-  revised totals of each key it touched.
+* the calendar league adds a batch to the latest totals of the weeks it
+  touches and writes the revised rows.  The table is its own state, so memory
+  does not grow with users and weeks, and weeks that are over are not read.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ from streakwise.streaming.folders import (
     epoch_folder,
     is_whole,
     latest_per_key,
-    read_epochs,
     read_state,
     write_epoch,
 )
@@ -62,6 +61,19 @@ def _added_up(days: DataFrame) -> DataFrame:
     return days.groupBy("username", "day").agg(*[F.sum(c).alias(c) for c in sums])
 
 
+_DAY_COLUMNS = ("day", "score_sum", "rows", *[f"q_{g}" for g in GROUPS])
+
+
+def _packed(days: DataFrame) -> DataFrame:
+    """One row per user with an array for each column: far fewer bytes than a row per day."""
+    users = days.groupBy("username").agg(F.collect_list(F.struct(*_DAY_COLUMNS)).alias("days"))
+    return users.select("username", *[F.col(f"days.{c}").alias(c) for c in _DAY_COLUMNS])
+
+
+def _unpacked(users: DataFrame) -> DataFrame:
+    return users.select("username", F.inline(F.arrays_zip(*_DAY_COLUMNS)))
+
+
 def start_user_summary(
     arrivals: DataFrame, state_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -77,14 +89,15 @@ def start_user_summary(
         spark = batch.sparkSession
         days = daily_rollup(scored_form(batch, weighted=True))
         if epoch and is_whole(epoch):
-            earlier = read_state(spark, daily_dir, epoch - 1).drop("epoch")
+            earlier = _unpacked(read_state(spark, daily_dir, epoch - 1))
             days = _added_up(earlier.unionByName(days))
-        write_epoch(days, daily_dir, epoch)
-        history = read_state(spark, daily_dir, epoch)
+        write_epoch(_packed(days), daily_dir, epoch)
+        # Users are dealt out while packed; all later steps find them in place.
+        history = read_state(spark, daily_dir, epoch).repartition("username")
         if not is_whole(epoch):
             touched = spark.read.parquet(epoch_folder(daily_dir, epoch)).select("username").distinct()
             history = history.join(touched, "username", "left_semi")
-        write_epoch(summary_from_daily(_added_up(history)), summary_dir, epoch)
+        write_epoch(summary_from_daily(_added_up(_unpacked(history))), summary_dir, epoch)
 
     return (
         arrivals.writeStream.foreachBatch(apply)
@@ -100,6 +113,34 @@ def current_summary(spark, state_dir: str) -> DataFrame:
     return latest_per_key(versions, ["username"])
 
 
+def _revised_league(batch: DataFrame, out_dir: str, epoch: int) -> DataFrame:
+    """The league rows that a batch changes, or all of them in a whole epoch."""
+    rows = scored_form(batch, weighted=False, strict_ts=True).where(
+        F.col("ts").isNotNull() & F.col("username").isNotNull()
+    )
+    keys = ["week_start", "username"]
+    sums = ("total_score", "days_logged")
+    rows = rows.select(week_start(F.col("ts")).alias("week_start"), "username", "daily_score")
+    totals = rows.groupBy(*keys).agg(
+        F.sum("daily_score").cast("long").alias("total_score"), F.count(F.lit(1)).alias("days_logged")
+    )
+    if epoch:
+        earlier = read_state(batch.sparkSession, out_dir, epoch - 1)
+        if not is_whole(epoch):
+            weeks = [row[0] for row in rows.select("week_start").distinct().collect()]
+            earlier = earlier.where(F.col("week_start").isin(weeks))
+        # A key's totals only grow, so its greatest ones are the latest.
+        earlier = earlier.select(*keys, *[F.col(c).alias(f"earlier_{c}") for c in sums])
+        both = totals.unionByName(earlier, allowMissingColumns=True).groupBy(*keys)
+        added = both.agg(
+            F.sum("days_logged").alias("new"),
+            *[(F.coalesce(F.sum(c), F.lit(0)) + F.coalesce(F.max(f"earlier_{c}"), F.lit(0))).alias(c) for c in sums],
+        )
+        totals = added if is_whole(epoch) else added.where(F.col("new").isNotNull())
+    average = round_half_even(F.col("total_score") / F.col("days_logged")).alias("average_score")
+    return totals.select(*keys, *sums, average)
+
+
 def start_calendar_league(
     arrivals: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -108,27 +149,12 @@ def start_calendar_league(
     Timestamps are read strictly: text that is neither NA nor a readable
     timestamp stops the job.  Rows without a timestamp or user never count.
     """
-    rows = scored_form(arrivals, weighted=False, strict_ts=True).where(
-        F.col("ts").isNotNull() & F.col("username").isNotNull()
-    )
-    totals = rows.groupBy(week_start(F.col("ts")).alias("week_start"), "username").agg(
-        F.sum("daily_score").cast("long").alias("total_score"),
-        F.count(F.lit(1)).alias("days_logged"),
-    )
 
-    def emit(batch: DataFrame, epoch: int) -> None:
-        revised = batch.select(
-            "week_start",
-            "username",
-            "total_score",
-            "days_logged",
-            round_half_even(F.col("total_score") / F.col("days_logged")).alias("average_score"),
-        )
-        write_epoch(revised, out_dir, epoch)
+    def apply(batch: DataFrame, epoch: int) -> None:
+        write_epoch(_revised_league(batch, out_dir, epoch), out_dir, epoch)
 
     return (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(emit)
+        arrivals.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()
@@ -137,4 +163,4 @@ def start_calendar_league(
 
 def current_league(spark, out_dir: str) -> DataFrame:
     """Every (week_start, username) league row at its latest revision."""
-    return latest_per_key(read_epochs(spark, out_dir), ["week_start", "username"])
+    return latest_per_key(read_state(spark, out_dir), ["week_start", "username"])
