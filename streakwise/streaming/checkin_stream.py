@@ -1,11 +1,12 @@
 """Nightly check-in batches applied to stored journals as a stream.
 
-The journals are kept as a state table: per journal the record texts that no
-check-in has replaced, and the check-ins applied so far, one per day.  Each
-micro-batch writes the journals that it changes in one epoch folder, which
-appears with one rename, so all its changes show together.  A restart finds
-the folder and skips the batch.  Journals lie in hash buckets: a batch reads
-the buckets of its users, and only their journals are shuffled and written.
+The journals are kept as a state table: per journal its text and the check-ins
+applied so far, one per day.  Each micro-batch writes the check-ins of the
+journals that it changes in one epoch folder, which appears with one rename, so
+all its changes show together.  A restart finds the folder and skips the batch.
+The texts are written in whole epochs only: records that check-ins replace are
+left out when a journal is read, so a batch neither reads nor writes any text.
+Journals lie in hash buckets, and a batch reads the buckets of its users.
 
 Per user and day the entry with the greatest seq wins.  It replaces every
 record of that day; entries with a smaller seq that arrive later, and copies
@@ -22,9 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 from streakwise.operators import checkins as ck
 from streakwise.operators.journals import OUTPUT_COLUMNS, gathered_records, kept_pieces, records_in_row
 from streakwise.sources.journal_buckets import bucket_of, in_buckets
-from streakwise.sources.journal_text import VALUE_COLUMNS, record_pieces
+from streakwise.sources.journal_text import VALUE_COLUMNS
 from streakwise.streaming.folders import (
     AVAILABLE_NOW,
+    in_whole_epoch,
     is_whole,
     latest_per_key,
     read_epochs,
@@ -68,28 +70,35 @@ def apply_checkins(batch: DataFrame, journals: DataFrame, store_dir: str, epoch:
     that is already there stays as it is, so a rerun changes nothing.
     """
     base = store_dir.rstrip("/")
-    everything = is_whole(epoch)
     new = ck.checkin_as_records(ck.latest_entries(batch))
-    if epoch:
-        touched = None if everything else new.select("path").distinct()
-        stored = _stored(batch.sparkSession, base, epoch - 1, touched)
-    else:
+    if not epoch:
         stored = journals.select("path", "content")
-    changed = in_buckets(_with_checkins(stored, new, everything))
+    elif is_whole(epoch):
+        stored = _stored(batch.sparkSession, base, epoch - 1)
+    else:
+        stored = _applied(batch.sparkSession, base, epoch - 1, new.select("path").distinct())
+    changed = in_buckets(_with_checkins(stored, new, is_whole(epoch)))
     write_epoch(changed, f"{base}/journals", epoch)
     write_epoch(batch.select("batch_id").distinct(), f"{base}/batches", epoch)
 
 
-def _stored(
-    spark: SparkSession, base: str, epoch: int | None = None, touched: DataFrame | None = None
-) -> DataFrame:
-    """The stored journals, or those with a path in ``touched``."""
+def _stored(spark: SparkSession, base: str, epoch: int | None = None) -> DataFrame:
+    """Every stored journal: its text and the check-ins applied to it."""
     rows = read_state(spark, f"{base}/journals", epoch, STORED)
-    if touched is not None:
-        buckets, count = touched.agg(F.collect_set(bucket_of(F.col("path"))), F.count("*")).first()
-        few = F.broadcast(touched) if count <= BROADCAST_PATHS else touched
-        rows = rows.where(F.col("bucket").isin(buckets)).join(few, "path", "left_semi")
-    return latest_per_key(rows.drop("bucket"), ["path"])
+    changes = latest_per_key(rows.where(~in_whole_epoch()).select("path", "applied", "epoch"), ["path"])
+    whole = rows.where(in_whole_epoch()).select("path", "content", F.col("applied").alias("earlier"))
+    return whole.join(changes, "path", "full").select(
+        "path", "content", F.coalesce("applied", "earlier").alias("applied")
+    )
+
+
+def _applied(spark: SparkSession, base: str, epoch: int, touched: DataFrame) -> DataFrame:
+    """The check-ins applied to the stored journals with a path in ``touched``."""
+    rows = read_state(spark, f"{base}/journals", epoch, STORED)
+    buckets, count = touched.agg(F.collect_set(bucket_of(F.col("path"))), F.count("*")).first()
+    few = F.broadcast(touched) if count <= BROADCAST_PATHS else touched
+    rows = rows.where(F.col("bucket").isin(buckets)).join(few, "path", "left_semi")
+    return latest_per_key(rows.select("path", "applied", "epoch"), ["path"])
 
 
 def _with_checkins(stored: DataFrame, new: DataFrame, everything: bool) -> DataFrame:
@@ -98,6 +107,8 @@ def _with_checkins(stored: DataFrame, new: DataFrame, everything: bool) -> DataF
     none = F.array().cast(arrived.schema["arrived"].dataType)
     if "applied" not in stored.columns:
         stored = stored.withColumn("applied", none)
+    if "content" not in stored.columns:
+        stored = stored.withColumn("content", F.lit(None).cast("string"))
     rows = stored.join(arrived, "path", "full" if everything else "right").select(
         "path", "content", F.coalesce("applied", none).alias("applied"), F.coalesce("arrived", none).alias("arrived")
     )
@@ -109,19 +120,15 @@ def _with_checkins(stored: DataFrame, new: DataFrame, everything: bool) -> DataF
         "arrived", lambda x: ~F.exists("applied", lambda y: same_day(x, y) & (y["seq"] >= x["seq"]))
     )
     rows = rows.withColumn("winners", winners)
-    dates = F.transform("winners", lambda x: F.concat(F.lit("Date: "), x["date_text"]))
     others = F.filter("applied", lambda x: ~F.exists("winners", lambda y: same_day(x, y)))
-    return rows.select(
-        "path",
-        F.array_join(kept_pieces(F.col("content"), dates), "").alias("content"),
-        F.array_sort(F.concat(others, "winners")).alias("applied"),
-    )
+    return rows.select("path", "content", F.array_sort(F.concat(others, "winners")).alias("applied"))
 
 
 def stored_records(spark: SparkSession, store_dir: str) -> DataFrame:
     """Every record of every stored journal, numbered in order."""
+    dates = F.transform("applied", lambda x: F.concat(F.lit("Date: "), x["date_text"]))
     rows = _stored(spark, store_dir.rstrip("/")).select(
-        "path", record_pieces(F.col("content")).alias("pieces"), F.col("applied").alias("entries")
+        "path", kept_pieces(F.col("content"), dates).alias("pieces"), F.col("applied").alias("entries")
     )
     return records_in_row(rows).select(*OUTPUT_COLUMNS)
 

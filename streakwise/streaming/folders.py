@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -94,6 +94,11 @@ def is_whole(epoch: int) -> bool:
     return epoch % WHOLE_EVERY == 0
 
 
+def in_whole_epoch() -> Column:
+    """Whether a row of a state table lies in an epoch that holds all of it."""
+    return F.col("epoch") % F.lit(WHOLE_EVERY) == 0
+
+
 def read_state(
     spark: SparkSession, base: str, epoch: int | None = None, schema: str | None = None
 ) -> DataFrame:
