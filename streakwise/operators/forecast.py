@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from streakwise.functions.scores import weighted_score
 from streakwise.functions.text import na_to_null
 from streakwise.functions.times import parse_ts_lenient, week_start
+from streakwise.operators.ranking import materialize_once
 from streakwise.operators.scoring import habit_flags
 
 FEATURES: tuple[str, ...] = (
@@ -58,28 +59,21 @@ RECENT_WEEKS = 4
 def daily_activity_by_source(form: DataFrame, checkins: DataFrame) -> DataFrame:
     """One row per (username, day) logged, with form rows, score sum and a check-in flag."""
     flags = habit_flags("exact")
-    form_days = (
-        form.select(
-            na_to_null(F.col("username")).alias("username"),
-            F.to_date(parse_ts_lenient(F.col("form_timestamp"))).alias("day"),
-            weighted_score(flags).alias("score"),
-        )
-        .where(F.col("username").isNotNull() & F.col("day").isNotNull())
-        .groupBy("username", "day")
-        .agg(F.count(F.lit(1)).alias("form_rows"), F.sum("score").alias("score_sum"))
+    submissions = form.select(
+        na_to_null(F.col("username")).alias("username"),
+        F.to_date(parse_ts_lenient(F.col("form_timestamp"))).alias("day"),
+        weighted_score(flags).alias("score"),
+        F.lit(1).alias("form_row"),
+        F.lit(0).alias("checkin"),
     )
-    checkin_days = (
-        checkins.select("username", F.col("log_date").alias("day"))
-        .where(F.col("username").isNotNull() & F.col("day").isNotNull())
-        .distinct()
-        .withColumn("checkin", F.lit(1))
+    entries = checkins.select(
+        "username", F.col("log_date").alias("day"), F.lit(0).alias("score"), F.lit(0).alias("form_row"), F.lit(1).alias("checkin")
     )
-    return form_days.join(checkin_days, ["username", "day"], "full").select(
-        "username",
-        "day",
-        F.coalesce("form_rows", F.lit(0)).alias("form_rows"),
-        F.coalesce("score_sum", F.lit(0)).alias("score_sum"),
-        F.coalesce("checkin", F.lit(0)).alias("checkin"),
+    return (
+        submissions.unionByName(entries)
+        .where(F.col("username").isNotNull() & F.col("day").isNotNull())
+        .groupBy("username", "day")
+        .agg(F.sum("form_row").alias("form_rows"), F.sum("score").alias("score_sum"), F.max("checkin").alias("checkin"))
     )
 
 
@@ -88,34 +82,38 @@ def weekly_features(form: DataFrame, checkins: DataFrame) -> DataFrame:
 
     ``stops_next_week`` is 1 when the user logs nothing in the following
     week and null for the data's last week, whose next week is unknown.
+
+    The logged weeks are computed once, dealt out by user, and kept: fitting
+    and forecasting both start from them.  Weeks without a log follow from the
+    gap to the user's next logged week, so nothing is joined.
     """
     days = daily_activity_by_source(form, checkins).withColumn(
         "week_start", week_start(F.col("day").cast("timestamp_ntz"))
     )
-    weeks = days.groupBy("username", "week_start").agg(
+    logged = days.repartition("username").groupBy("username", "week_start").agg(
         F.count(F.lit(1)).alias("active_days"),
         F.count_if(F.col("form_rows") > 0).alias("form_days"),
         F.count_if(F.col("checkin") > 0).alias("checkin_days"),
         (F.sum("score_sum") / F.greatest(F.sum("form_rows"), F.lit(1))).alias("mean_score"),
     )
-    last_week = weeks.agg(F.max("week_start")).first()[0]
-    spans = weeks.groupBy("username").agg(F.min("week_start").alias("first_week")).withColumn(
-        "last_week", F.lit(last_week)
+    weeks = materialize_once(logged)
+    last_week = F.lit(weeks.agg(F.max("week_start")).first()[0]).cast("date")
+    w = Window.partitionBy("username").orderBy("week_start")
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    spans = weeks.withColumns(
+        {
+            "first_week": F.min("week_start").over(running),
+            "until": F.coalesce(F.date_sub(F.lead("week_start").over(w), 7), last_week),
+        }
     )
-    grid = spans.select(
+    counted = ("active_days", "form_days", "checkin_days", "mean_score")
+    filled = spans.select(
         "username",
         "first_week",
-        "last_week",
-        F.explode(
-            F.sequence("first_week", "last_week", F.expr("INTERVAL 7 DAYS"))
-        ).alias("week_start"),
-    )
-    filled = grid.join(weeks, ["username", "week_start"], "left").fillna(
-        0, subset=["active_days", "form_days", "checkin_days", "mean_score"]
-    )
-    w = Window.partitionBy("username").orderBy("week_start")
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    last_active = F.max(F.when(F.col("active_days") > 0, F.col("week_start"))).over(running)
+        last_week.alias("last_week"),
+        F.posexplode(F.sequence("week_start", "until", F.expr("INTERVAL 7 DAYS"))).alias("silent_weeks", "week_start"),
+        *counted,
+    ).withColumns({c: F.when(F.col("silent_weeks") == 0, F.col(c)).otherwise(F.lit(0)) for c in counted})
     out = filled.select(
         "username",
         "week_start",
@@ -129,7 +127,7 @@ def weekly_features(form: DataFrame, checkins: DataFrame) -> DataFrame:
         "checkin_days",
         "mean_score",
         (F.datediff("week_start", "first_week") / 7).cast("int").alias("tenure_weeks"),
-        (F.datediff("week_start", last_active) / 7).cast("int").alias("weeks_since_active"),
+        F.col("silent_weeks").alias("weeks_since_active"),
         F.sum("active_days").over(running).alias("days_to_date"),
         F.when(
             F.col("week_start") < F.col("last_week"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 
+from streakwise.operators.forecast import weekly_features
 from streakwise.streaming import checkin_stream, folders
 
 LINE = "-" * 20
@@ -30,6 +31,11 @@ def _journals(spark, records=200):
     return spark.createDataFrame([("data/ana.txt", text)], "path string, content string")
 
 
+def test_weekly_features_need_no_join(spark):
+    checkins = spark.createDataFrame([("bo", dt.date(2024, 1, 3))], "username string, log_date date")
+    assert "Join" not in _plan(weekly_features(_form(spark), checkins))
+
+
 def test_checkin_batches_write_no_journal_text(spark, scratch):
     store = f"{scratch}/no-text"
     schema = (
