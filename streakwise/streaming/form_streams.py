@@ -113,21 +113,24 @@ def current_summary(spark, state_dir: str) -> DataFrame:
     return latest_per_key(versions, ["username"])
 
 
-def _revised_league(batch: DataFrame, out_dir: str, epoch: int) -> DataFrame:
-    """The league rows that a batch changes, or all of them in a whole epoch."""
+def _league_totals(batch: DataFrame) -> DataFrame:
+    """A batch's own score sum and row count per calendar week and user."""
     rows = scored_form(batch, weighted=False, strict_ts=True).where(
         F.col("ts").isNotNull() & F.col("username").isNotNull()
     )
-    keys = ["week_start", "username"]
-    sums = ("total_score", "days_logged")
-    rows = rows.select(week_start(F.col("ts")).alias("week_start"), "username", "daily_score")
-    totals = rows.groupBy(*keys).agg(
+    return rows.groupBy(week_start(F.col("ts")).alias("week_start"), "username").agg(
         F.sum("daily_score").cast("long").alias("total_score"), F.count(F.lit(1)).alias("days_logged")
     )
+
+
+def _revised_league(totals: DataFrame, out_dir: str, epoch: int) -> DataFrame:
+    """The league rows that a batch's totals change, or all of them in a whole epoch."""
+    keys = ["week_start", "username"]
+    sums = ("total_score", "days_logged")
     if epoch:
-        earlier = read_state(batch.sparkSession, out_dir, epoch - 1)
+        earlier = read_state(totals.sparkSession, out_dir, epoch - 1)
         if not is_whole(epoch):
-            weeks = [row[0] for row in rows.select("week_start").distinct().collect()]
+            weeks = [row[0] for row in totals.select("week_start").distinct().collect()]
             earlier = earlier.where(F.col("week_start").isin(weeks))
         # A key's totals only grow, so its greatest ones are the latest.
         earlier = earlier.select(*keys, *[F.col(c).alias(f"earlier_{c}") for c in sums])
@@ -151,7 +154,12 @@ def start_calendar_league(
     """
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        write_epoch(_revised_league(batch, out_dir, epoch), out_dir, epoch)
+        # Kept while they are used, so the submissions are read and scored once.
+        totals = _league_totals(batch).persist()
+        try:
+            write_epoch(_revised_league(totals, out_dir, epoch), out_dir, epoch)
+        finally:
+            totals.unpersist()
 
     return (
         arrivals.writeStream.foreachBatch(apply)

@@ -6,7 +6,7 @@ import datetime as dt
 
 
 from streakwise.operators.forecast import weekly_features
-from streakwise.streaming import checkin_stream, folders
+from streakwise.streaming import checkin_stream, folders, form_streams
 
 LINE = "-" * 20
 FORM = (
@@ -36,6 +36,20 @@ def test_weekly_features_need_no_join(spark):
     assert "Join" not in _plan(weekly_features(_form(spark), checkins))
 
 
+def test_league_stream_scores_a_batch_once(spark, scratch, monkeypatch):
+    plans, base = [], f"{scratch}/league-once"
+
+    def write(df, folder, epoch):
+        plans.append(_plan(df))
+        folders.write_epoch(df, folder, epoch)
+
+    monkeypatch.setattr(form_streams, "write_epoch", write)
+    _form(spark).write.parquet(f"{base}/in")
+    stream = folders.arrivals(spark, f"{base}/in", _form(spark).schema, files_per_trigger=None)
+    form_streams.start_calendar_league(stream, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    assert plans and all("InMemoryRelation" in plan for plan in plans)
+
+
 def test_checkin_batches_write_no_journal_text(spark, scratch):
     store = f"{scratch}/no-text"
     schema = (
