@@ -75,11 +75,17 @@ def _form_rows(rows: DataFrame, light: bool) -> DataFrame:
         F.when(F.size("fields") > F.size("names"), longer.cast("array<string>")).otherwise(F.col("fields")),
     )
 
-    def field(column: str) -> Column:
-        place = F.array_position("names", _header_name(NAMED[column], light)).cast("int")
-        return na_to_null(F.when(place > 0, F.get("fields", place - 1))).alias(column)
+    # One short expression for all columns: written out for each, the code grows too long for Java to compile.
+    header = F.array(*(F.lit(_header_name(name, light)) for name in NAMED.values()))
 
-    return rows.select("file_no", "record_no", *map(field, NAMED))
+    def value(name: Column) -> Column:
+        return F.get("fields", F.array_position("names", name).cast("int") - 1)
+
+    rows = rows.select("file_no", "record_no", F.transform(header, value).alias("values"))
+    rows = rows.withColumn("values", F.transform("values", na_to_null))
+    # Generated columns are computed once: later conditions on them are not moved in front of the parsing.
+    columns = F.struct(*(F.get("values", F.lit(at)).alias(column) for at, column in enumerate(NAMED)))
+    return rows.select("file_no", "record_no", F.inline(F.array(columns)))
 
 
 def _header_name(name: str, light: bool) -> str:

@@ -64,6 +64,10 @@ def unquote(field: Column) -> Column:
 
 
 def csv_fields(record: Column) -> Column:
-    """ARRAY<STRING> of the unquoted field values of one record."""
+    """ARRAY<STRING> of the unquoted field values of one record.
+
+    Records without quotes, which most are, are split at their commas.
+    """
     raw = F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 0)
-    return F.transform(raw, unquote)
+    plain = ~F.contains(record, F.lit('"')) & ~F.contains(record, F.lit("\n"))
+    return F.when(plain, F.split(record, ",")).otherwise(F.transform(raw, unquote))

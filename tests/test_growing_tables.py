@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
 
 from streakwise.operators.forecast import weekly_features
+from streakwise.sources.csv_files import load_form_files
+from streakwise.sources.csv_text import csv_fields
 from streakwise.streaming import checkin_stream, folders, form_streams
 
 LINE = "-" * 20
@@ -31,6 +35,19 @@ def _journals(spark, records=200):
     return spark.createDataFrame([("data/ana.txt", text)], "path string, content string")
 
 
+def test_form_files_look_their_columns_up_in_one_expression(spark):
+    files = spark.createDataFrame([(1, "")], "file_no long, content string")
+    assert _plan(load_form_files(files).where("username is not null")).count("array_position") == 1
+
+
+@pytest.mark.parametrize(
+    "record, fields",
+    [("a,,b,", ["a", "", "b", ""]), (",", ["", ""]), ("a\r,b", ["a\r", "b"]), ('a,"b,""c"""', ["a", 'b,"c"'])],
+)
+def test_fields_with_and_without_quotes(spark, record, fields):
+    assert spark.range(1).select(csv_fields(F.lit(record))).first()[0] == fields
+
+
 def test_weekly_features_need_no_join(spark):
     checkins = spark.createDataFrame([("bo", dt.date(2024, 1, 3))], "username string, log_date date")
     assert "Join" not in _plan(weekly_features(_form(spark), checkins))
