@@ -377,17 +377,20 @@ def journal_compaction(journals: DataFrame) -> DataFrame:
 
 
 def journal_day_conflicts(journals: DataFrame) -> DataFrame:
-    """Days a journal holds in both dialects, with the record counts of each."""
+    """Days a journal holds in both dialects, with the record counts of each.
+
+    Records without a day are left out by the counts: a condition on the rows
+    would be moved in front of the parsing, and every record parsed twice.
+    """
     records = parse_records(journals)
     head = F.substring("date_text", 1, 10)
     day = F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}\z"), head.try_cast("date"))
     counted = (
-        records.withColumn("day", day)
-        .where(F.col("day").isNotNull())
+        records.select("path", "dialect", day.alias("day"))
         .groupBy("path", "day")
         .agg(
-            F.count_if(F.col("dialect") == "export").alias("export_records"),
-            F.count_if(F.col("dialect") == "checkin").alias("checkin_records"),
+            F.count_if(F.col("day").isNotNull() & (F.col("dialect") == "export")).alias("export_records"),
+            F.count_if(F.col("day").isNotNull() & (F.col("dialect") == "checkin")).alias("checkin_records"),
         )
     )
     return counted.where((F.col("export_records") > 0) & (F.col("checkin_records") > 0))

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from streakwise.operators import journals as jr
 from streakwise.operators.forecast import weekly_features
 from streakwise.sources.csv_files import load_form_files
 from streakwise.sources.csv_text import csv_fields
@@ -35,6 +36,11 @@ def _journals(spark, records=200):
     return spark.createDataFrame([("data/ana.txt", text)], "path string, content string")
 
 
+def test_day_conflicts_parse_each_record_once(spark):
+    # A condition on the parsed day would stand in a second filter, in front of the parsing.
+    assert _plan(jr.journal_day_conflicts(_journals(spark))).count("Filter ") == 1
+
+
 def test_form_files_look_their_columns_up_in_one_expression(spark):
     files = spark.createDataFrame([(1, "")], "file_no long, content string")
     assert _plan(load_form_files(files).where("username is not null")).count("array_position") == 1
