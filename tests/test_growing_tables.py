@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from streakwise.operators import journals as jr
 from streakwise.operators.forecast import weekly_features
+from streakwise.operators.profiling import duplicate_submissions
+from streakwise.sources import tables
 from streakwise.sources.csv_files import load_form_files
 from streakwise.sources.csv_text import csv_fields
 from streakwise.streaming import checkin_stream, folders, form_streams
@@ -36,6 +38,13 @@ def _journals(spark, records=200):
     return spark.createDataFrame([("data/ana.txt", text)], "path string, content string")
 
 
+def test_tasks_for_duplicate_submissions_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_IN_TASK", 10, raising=False)
+    found = duplicate_submissions(_form(spark))
+    assert found.rdd.getNumPartitions() == 20
+    assert [(r.first_row_no, r.last_row_no, r.copies) for r in found.collect()] == [(198, 199, 2)]
+
+
 def test_day_conflicts_parse_each_record_once(spark):
     # A condition on the parsed day would stand in a second filter, in front of the parsing.
     assert _plan(jr.journal_day_conflicts(_journals(spark))).count("Filter ") == 1
