@@ -34,6 +34,7 @@ from streakwise.sources.journal_text import (
     record_pieces,
     write_texts,
 )
+from streakwise.sources.tables import dealt_out
 
 OUTPUT_COLUMNS: tuple[str, ...] = (
     "path",
@@ -344,19 +345,23 @@ def journal_rebuild(journals: DataFrame, form: DataFrame, checkins: DataFrame) -
 _RECORD_KEY = ("dialect", "date_text", *VALUE_COLUMNS)
 
 
-def _by_journal(journals: DataFrame) -> DataFrame:
-    """Every record, dealt out by journal before anything is grouped.
+RECORD_LENGTH = 100  # characters; most records are a little longer
+
+
+def _dealt_records(journals: DataFrame, *keys: str) -> DataFrame:
+    """Every record, dealt out by ``keys`` before anything is grouped.
 
     Most records differ, so grouping them where they are read shrinks nothing
     and holds all records of a file split in memory.
     """
-    return parse_records(journals).select(*OUTPUT_COLUMNS).repartition("path")
+    length = journals.agg(F.sum(F.length("content"))).first()[0] or 0
+    return dealt_out(parse_records(journals).select(*OUTPUT_COLUMNS), length // RECORD_LENGTH, *keys)
 
 
 def journal_duplicate_records(journals: DataFrame) -> DataFrame:
     """Sets of two or more equal records inside one journal."""
     return (
-        _by_journal(journals).groupBy("path", *_RECORD_KEY)
+        _dealt_records(journals, "path", "date_text").groupBy("path", *_RECORD_KEY)
         .agg(F.min("record_no").alias("first_record_no"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("path", "first_record_no", "copies", "dialect", "date_text")
@@ -368,7 +373,7 @@ def journal_compaction(journals: DataFrame) -> DataFrame:
 
     Applying it to its own output changes nothing.
     """
-    kept = _by_journal(journals).groupBy("path", *_RECORD_KEY).agg(F.min("record_no").alias("record_no"))
+    kept = _dealt_records(journals, "path").groupBy("path", *_RECORD_KEY).agg(F.min("record_no").alias("record_no"))
     renumbered = kept.withColumn(
         "record_no",
         F.row_number().over(Window.partitionBy("path").orderBy("record_no")).cast("long"),

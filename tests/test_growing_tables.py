@@ -45,6 +45,13 @@ def test_tasks_for_duplicate_submissions_follow_the_rows(spark, monkeypatch):
     assert [(r.first_row_no, r.last_row_no, r.copies) for r in found.collect()] == [(198, 199, 2)]
 
 
+def test_tasks_for_duplicate_records_follow_the_text(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_IN_TASK", 10, raising=False)
+    found = jr.journal_duplicate_records(_journals(spark))
+    assert found.rdd.getNumPartitions() >= 20
+    assert [(r.first_record_no, r.copies) for r in found.collect()] == [(199, 2)]
+
+
 def test_day_conflicts_parse_each_record_once(spark):
     # A condition on the parsed day would stand in a second filter, in front of the parsing.
     assert _plan(jr.journal_day_conflicts(_journals(spark))).count("Filter ") == 1
