@@ -3,7 +3,7 @@
 Journals are parsed into one row per record (``parse_records``).  A
 journal's records all come from one file row, so work per journal is
 bounded by the file; work that adds form rows to a journal may concern a
-very busy user, and numbers those rows with ``number_within``, which
+very busy user, and numbers those rows with ``number_after``, which
 splits a large journal over several tasks.
 """
 
@@ -16,11 +16,11 @@ from streakwise.functions.decode import decode_exact, decode_yn
 from streakwise.functions.records import export_record
 from streakwise.functions.rounding import round_half_even
 from streakwise.functions.scores import weighted_score
-from streakwise.functions.text import na_to_null, strip_unicode
+from streakwise.functions.text import na_to_null, strip_seldom, strip_unicode
 from streakwise.functions.times import as_datetime, parse_ts_lenient
 from streakwise.habits import HABITS
 from streakwise.operators import checkins as ck
-from streakwise.operators.ranking import number_within
+from streakwise.operators.ranking import number_after, number_within
 from streakwise.operators.streaks import user_streaks
 from streakwise.sources.journal_text import (
     RECORD_COLUMNS,
@@ -216,15 +216,16 @@ def journal_append(journals: DataFrame, checkins: DataFrame) -> DataFrame:
     """Existing records, then one check-in record per distinct entry in seq order.
 
     However many check-ins one journal gets, they are numbered in blocks
-    (``number_within``) after the records it has.
+    (``number_after``) after the records it has.
     """
     existing = parse_records(journals).select(*OUTPUT_COLUMNS)
-    new = number_within(
+    new = number_after(
         ck.checkin_as_records(ck.distinct_entries(checkins)),
         ["path"],
         "seq",
-        name="record_no",
         base=journal_sizes(journals),
+        rows=checkins.count(),
+        name="record_no",
     )
     return existing.unionByName(new.select(*OUTPUT_COLUMNS))
 
@@ -286,8 +287,8 @@ def _export_as_records(form: DataFrame) -> DataFrame:
         journal_path(F.col("username")).alias("path"),
         "row_no",
         F.lit("export").alias("dialect"),
-        strip_unicode(F.col("_stamp")).alias("date_text"),
-        *[strip_unicode(F.col(f"_{h}")).alias(h) for h in HABITS],
+        strip_seldom(F.col("_stamp")).alias("date_text"),
+        *[strip_seldom(F.col(f"_{h}")).alias(h) for h in HABITS],
         strip_unicode(F.concat(F.lit("Date: "), F.col("_stamp"))).alias("date_line"),
     )
 
@@ -296,17 +297,17 @@ def journal_export_merge(journals: DataFrame, form: DataFrame) -> DataFrame:
     """Existing journals with the form export appended, in row_no order.
 
     Existing records are numbered inside their file's row.  A busy user's
-    export records are numbered with ``number_within`` starting after the
-    journal's record count, which joins only the small per-block table, so
-    no task holds a whole large journal.
+    export records are numbered with ``number_after`` starting after the
+    journal's record count, so no task holds a whole large journal.
     """
     existing = parse_records(journals).select(*OUTPUT_COLUMNS)
-    new = number_within(
+    new = number_after(
         _export_as_records(form),
         ["path"],
         "row_no",
-        name="record_no",
         base=journal_sizes(journals),
+        rows=form.count(),
+        name="record_no",
     )
     return existing.unionByName(new.select(*OUTPUT_COLUMNS))
 
@@ -348,14 +349,18 @@ _RECORD_KEY = ("dialect", "date_text", *VALUE_COLUMNS)
 RECORD_LENGTH = 100  # characters; most records are a little longer
 
 
+def _record_count(journals: DataFrame) -> int:
+    """About how many records the journals hold, by the length of their texts."""
+    return (journals.agg(F.sum(F.length("content"))).first()[0] or 0) // RECORD_LENGTH
+
+
 def _dealt_records(journals: DataFrame, *keys: str) -> DataFrame:
     """Every record, dealt out by ``keys`` before anything is grouped.
 
     Most records differ, so grouping them where they are read shrinks nothing
     and holds all records of a file split in memory.
     """
-    length = journals.agg(F.sum(F.length("content"))).first()[0] or 0
-    return dealt_out(parse_records(journals).select(*OUTPUT_COLUMNS), length // RECORD_LENGTH, *keys)
+    return dealt_out(parse_records(journals).select(*OUTPUT_COLUMNS), _record_count(journals), *keys)
 
 
 def journal_duplicate_records(journals: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streakwise.functions.records import SEPARATOR, dialect_record
-from streakwise.functions.text import strip_unicode
+from streakwise.functions.text import strip_seldom, strip_unicode
 
 RECORD_COLUMNS: tuple[str, ...] = (
     "path",
@@ -87,8 +87,13 @@ def piece_date_line(piece: Column) -> Column:
 
 
 def journal_sizes(journals: DataFrame) -> DataFrame:
-    """path and ``_base``, the number of records in each journal file (no full parse)."""
-    return journals.select("path", F.size(record_pieces(F.col("content"))).cast("long").alias("_base"))
+    """path and ``_base``, the number of records in each journal file.
+
+    Only the lines that begin a record are counted; no text is split.
+    """
+    text = F.concat(F.lit("\n"), F.col("content"))
+    marked = F.replace(text, F.lit("\nDate:"), F.lit("\nDate"))
+    return journals.select("path", (F.octet_length(text) - F.octet_length(marked)).cast("long").alias("_base"))
 
 
 # The lines of a record as both writers lay them out; anything else is looked up label by label.
@@ -110,12 +115,12 @@ def _usual_dialect(lines: Column) -> Column:
 
 
 def _usual_value(at: int) -> Column:
-    """The value in line ``at`` of a record in a ``usual`` dialect."""
+    """The value in line ``at`` of a record in a ``usual`` dialect, white space around it included."""
     line, (export, checkin) = F.get("lines", F.lit(at)), (labels[at] for labels in _USUAL_LABELS.values())
     start = F.lit(len(export) + 3)
     if len(export) != len(checkin):
         start = F.when(F.col("usual") == "export", start).otherwise(F.lit(len(checkin) + 3))
-    return strip_unicode(F.substr(line, start))
+    return F.substr(line, start)
 
 
 def parse_pieces(rows: DataFrame, piece: str = "piece", carry: tuple[str, ...] = ()) -> DataFrame:
@@ -133,13 +138,15 @@ def parse_pieces(rows: DataFrame, piece: str = "piece", carry: tuple[str, ...] =
     rows = rows.select(*carry, "lines", _usual_dialect(F.col("lines")).alias("usual"))
     values = {"date_text": 0} | {c: at for at, c in enumerate(VALUE_COLUMNS, 1)}
     read = [F.when(F.col("usual").isNotNull(), _usual_value(at)).alias(f"usual_{c}") for c, at in values.items()]
-    date_line = F.when(F.col("usual").isNotNull(), strip_unicode(F.get("lines", F.lit(0)))).alias("usual_date_line")
+    date_line = F.when(F.col("usual").isNotNull(), F.get("lines", F.lit(0))).alias("usual_date_line")
     keep = [*carry, "usual", *[f"usual_{c}" for c in values], "usual_date_line"]
     rows = rows.select(
         *carry, "usual", *read, date_line, F.when(F.col("usual").isNull(), F.col("lines")).alias("lines")
     )
     rows = rows.select(
-        *keep,
+        *carry,
+        "usual",
+        *[strip_seldom(F.col(c)).alias(c) for c in keep[len(carry) + 1 :]],
         "lines",
         F.array_position(
             F.transform("lines", lambda l: strip_unicode(l) == SEPARATOR), True

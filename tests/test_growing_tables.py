@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from streakwise.operators import journals as jr
 from streakwise.operators.forecast import weekly_features
 from streakwise.operators.profiling import duplicate_submissions
+from streakwise.operators.ranking import number_after
 from streakwise.sources import tables
 from streakwise.sources.csv_files import load_form_files
 from streakwise.sources.csv_text import csv_fields
@@ -102,3 +103,25 @@ def test_checkin_batches_write_no_journal_text(spark, scratch):
     assert [r.epoch for r in texts.select("epoch").collect()] == [0]
     records = checkin_stream.stored_records(spark, store)
     assert records.count() == 200 and records.where("date_text < '2024-01-03'").count() == 2
+
+
+def test_only_large_groups_are_numbered_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_IN_TASK", 10)
+    # Made-up rows: one large group, and small ones whose rows lie far apart.
+    rows = [("busy", n) for n in range(500)] + [(f"u{n % 20}", 1000 + n * 50) for n in range(60)] + [(None, 7)]
+    df = spark.createDataFrame(rows, "g string, o long")
+    base = spark.createDataFrame([("busy", 10), ("u3", 2)], "g string, _base long")
+    numbered = number_after(df, ["g"], "o", base, rows=len(rows), block_size=50)
+    starts, want = {"busy": 10, "u3": 2}, set()
+    for g in {g for g, _ in rows}:
+        want |= {(g, o, n) for n, o in enumerate(sorted(o for h, o in rows if h == g), starts.get(g, 0) + 1)}
+    assert {tuple(r) for r in numbered.collect()} == want
+    tasks = {(r.g, r.task) for r in numbered.select("g", F.spark_partition_id().alias("task")).collect()}
+    assert len([g for g, _ in tasks if g == "busy"]) > 1 and len([g for g, _ in tasks if g == "u3"]) == 1
+
+
+def test_merge_keeps_no_count_for_each_user_and_block(spark):
+    # Counts by user and block of rows would be as many as the rows of a long form.
+    merged = jr.journal_export_merge(_journals(spark), _form(spark))
+    large = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert "count#" in large and "> 1048576" in large
