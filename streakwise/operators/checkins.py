@@ -93,3 +93,24 @@ def checkin_as_records(entries: DataFrame) -> DataFrame:
         F.date_format("log_date", "yyyy-MM-dd").alias("date_text"),
         *[decode_yn(F.col(h)).cast("string").alias(h) for h in HABITS],
     )
+
+
+def latest_records(checkins: DataFrame) -> DataFrame:
+    """``checkin_as_records`` of the latest entries, without their batches.
+
+    The five decoded answers are kept as bits below seq, so the latest entry
+    of a user and day is the greatest of plain numbers.  Those are grouped by
+    hash, where whole entries would have to be sorted.
+    """
+    bits = len(HABITS)
+    packed = F.shiftleft(F.col("seq").cast("long"), bits)
+    for at, habit in enumerate(HABITS):
+        packed = packed + F.shiftleft(decode_yn(F.col(habit)), at)
+    latest = checkins.groupBy("username", "log_date").agg(F.max(packed).alias("entry"))
+    return latest.select(
+        journal_path(F.col("username")).alias("path"),
+        F.shiftright("entry", bits).alias("seq"),
+        F.lit("checkin").alias("dialect"),
+        F.date_format("log_date", "yyyy-MM-dd").alias("date_text"),
+        *[F.getbit("entry", F.lit(at)).cast("string").alias(h) for at, h in enumerate(HABITS)],
+    )

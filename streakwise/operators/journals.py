@@ -20,7 +20,7 @@ from streakwise.functions.text import na_to_null, strip_seldom, strip_unicode
 from streakwise.functions.times import as_datetime, parse_ts_lenient
 from streakwise.habits import HABITS
 from streakwise.operators import checkins as ck
-from streakwise.operators.ranking import number_after, number_within
+from streakwise.operators.ranking import LAST_ORDER, number_after
 from streakwise.operators.streaks import user_streaks
 from streakwise.sources.journal_text import (
     RECORD_COLUMNS,
@@ -34,7 +34,7 @@ from streakwise.sources.journal_text import (
     record_pieces,
     write_texts,
 )
-from streakwise.sources.tables import dealt_out
+from streakwise.sources.tables import dealt_out, tasks_for
 
 OUTPUT_COLUMNS: tuple[str, ...] = (
     "path",
@@ -312,9 +312,14 @@ def journal_export_merge(journals: DataFrame, form: DataFrame) -> DataFrame:
     return existing.unionByName(new.select(*OUTPUT_COLUMNS))
 
 
-# Check-ins follow every export record of a journal: their order key is
-# seq shifted past any row number.
-_AFTER_EXPORT = 1 << 62
+def _export_kept(form: DataFrame, days: DataFrame) -> DataFrame:
+    """Export records less those whose whole date line is one of ``days`` (path, date_line).
+
+    A day holds no colon, so records with a time stay without being looked up.
+    """
+    timed = F.coalesce(F.contains("form_timestamp", F.lit(":")), F.lit(False))
+    untimed = _export_as_records(form.where(~timed)).join(days, ["path", "date_line"], "left_anti")
+    return _export_as_records(form.where(timed)).unionByName(untimed.select("path", "row_no", *_FIELDS, "date_line"))
 
 
 def journal_rebuild(journals: DataFrame, form: DataFrame, checkins: DataFrame) -> DataFrame:
@@ -324,22 +329,32 @@ def journal_rebuild(journals: DataFrame, form: DataFrame, checkins: DataFrame) -
     order, less every record dated a day a check-in replaces; then the
     latest check-in of each replaced day in seq order.  Existing records are
     parsed and numbered inside the journal's row; export records (maybe very
-    many for one account) and check-ins are numbered together by
-    ``number_within``, starting after the journal's kept records.
+    many for one account) and check-ins, at most one a day, are numbered
+    together by ``number_after``, starting after the journal's kept records.
     """
-    new = ck.checkin_as_records(ck.latest_entries(checkins))
-    incoming = _gather(new, ["seq"])
-    joined = with_incoming(journals, incoming)
-    kept = joined.select("path", kept_pieces(F.col("content"), F.col("_drop")).alias("pieces"))
+    new = ck.latest_records(checkins)
+    days = new.select("path", F.concat(F.lit("Date: "), F.col("date_text")).alias("date_line"))
+    replaced = days.groupBy("path").agg(F.collect_set("date_line").alias("_drop"))
+    # Texts pack well: without a number of tasks, a few would parse them all.
+    texts = journals.select("path", "content").repartition(tasks_for(journals, _record_count(journals)), "path")
+    kept = texts.join(replaced, "path", "left").select(
+        "path", kept_pieces(F.col("content"), F.col("_drop")).alias("pieces")
+    )
     parsed = parse_pieces(kept.select("path", F.posexplode("pieces").alias("pos", "piece")), carry=("path", "pos"))
     existing = parsed.withColumn("record_no", (F.col("pos") + 1).cast("long"))
-    existing_n = kept.select("path", F.size("pieces").cast("long").alias("_base"))
-    drop_lines = incoming.select("path", F.explode("_drop").alias("date_line"))
-    export = _export_as_records(form).join(drop_lines, ["path", "date_line"], "left_anti")
-    tail = export.select("path", F.col("row_no").alias("_ord"), *_FIELDS).unionByName(
-        new.select("path", (F.lit(_AFTER_EXPORT) + F.col("seq")).alias("_ord"), *_FIELDS)
+    export = _export_kept(form, days).withColumnRenamed("row_no", "_ord")
+    tail = export.select("path", "_ord", *_FIELDS).unionByName(
+        new.select("path", (F.lit(LAST_ORDER) + F.col("seq")).alias("_ord"), *_FIELDS)
+    )
+    numbered = number_after(
+        tail,
+        ["path"],
+        "_ord",
+        base=kept.select("path", F.size("pieces").cast("long").alias("_base")),
+        rows=form.count() + checkins.count(),
+        name="record_no",
+        counted=export,
     )
-    numbered = number_within(tail, ["path"], "_ord", name="record_no", base=existing_n)
     return existing.select(*OUTPUT_COLUMNS).unionByName(numbered.select(*OUTPUT_COLUMNS))
 
 

@@ -125,3 +125,22 @@ def test_merge_keeps_no_count_for_each_user_and_block(spark):
     merged = jr.journal_export_merge(_journals(spark), _form(spark))
     large = merged._jdf.queryExecution().optimizedPlan().toString()
     assert "count#" in large and "> 1048576" in large
+
+
+def test_rebuild_finds_the_latest_checkins_without_sorting(spark):
+    checkin = (1, 1, "ana", dt.date(2024, 1, 2), dt.datetime(2024, 1, 2), *["y"] * 5)
+    schema = (
+        "seq long, batch_id long, username string, log_date date, entered_at timestamp_ntz, physics string, "
+        "additional_subject string, exercise string, wake_up string, screen_control string"
+    )
+    # Made-up submissions, one of them dated without a time.
+    stamp = F.when(F.col("row_no") == 1, "2024-01-02").otherwise(F.col("form_timestamp"))
+    form = _form(spark, 3).withColumn("form_timestamp", stamp)
+    rebuilt = jr.journal_rebuild(_journals(spark, 3), form, spark.createDataFrame([checkin], schema))
+    assert [(r.record_no, r.dialect, r.date_text) for r in rebuilt.orderBy("record_no").collect()] == [
+        (1, "export", "2024-01-01"),
+        (2, "export", "2024-01-01 08:00:00"),
+        (3, "export", "2024-01-02 08:00:00"),
+        (4, "checkin", "2024-01-02"),
+    ]
+    assert "SortAggregate" not in rebuilt._jdf.queryExecution().executedPlan().toString()
