@@ -322,6 +322,10 @@ def _export_kept(form: DataFrame, days: DataFrame) -> DataFrame:
     return _export_as_records(form.where(timed)).unionByName(untimed.select("path", "row_no", *_FIELDS, "date_line"))
 
 
+# A busy account's records are numbered in blocks no longer than the rows that a task has anyway.
+REBUILD_BLOCK = 1 << 18
+
+
 def journal_rebuild(journals: DataFrame, form: DataFrame, checkins: DataFrame) -> DataFrame:
     """Export merge, then the check-in upsert, as if applied in that order.
 
@@ -354,6 +358,7 @@ def journal_rebuild(journals: DataFrame, form: DataFrame, checkins: DataFrame) -
         rows=form.count() + checkins.count(),
         name="record_no",
         counted=export,
+        block_size=REBUILD_BLOCK,
     )
     return existing.select(*OUTPUT_COLUMNS).unionByName(numbered.select(*OUTPUT_COLUMNS))
 

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from streakwise.habits import HABITS
 from streakwise.operators import journals as jr
 from streakwise.operators.forecast import weekly_features
 from streakwise.operators.profiling import duplicate_submissions
@@ -144,3 +145,35 @@ def test_rebuild_finds_the_latest_checkins_without_sorting(spark):
         (4, "checkin", "2024-01-02"),
     ]
     assert "SortAggregate" not in rebuilt._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rebuild_numbers_a_busy_journal_in_several_tasks(spark, monkeypatch):
+    assert jr.REBUILD_BLOCK <= 1.1 * tables.ROWS_IN_TASK
+    monkeypatch.setattr(jr, "REBUILD_BLOCK", 50)
+    monkeypatch.setattr(tables, "ROWS_IN_TASK", 10)
+    # Made-up entries: one account sends most rows, one row comes twice, and some names are missing.
+    user = F.when(F.col("row_no") % 10 == 3, "bo").when(F.col("row_no") % 10 == 4, "N/A").otherwise(F.col("username"))
+    form = _form(spark).withColumn("username", user)
+    form = form.union(form.where("row_no = 3"))
+    schema = "seq long, username string, log_date date, " + ", ".join(f"{h} string" for h in HABITS)
+    day = dt.date(2024, 1, 2)
+    checkins = spark.createDataFrame([(1, "ana", day, *"yyyyy"), (2, None, day, *"nnnnn"), (3, None, day, *"y" * 5)], schema)
+    task = F.spark_partition_id().alias("task")
+    rows = jr.journal_rebuild(_journals(spark, 3), form, checkins).select("*", task).collect()
+    ana = sorted((r for r in rows if r.path == "data/ana.txt"), key=lambda r: r.record_no)
+    stamps = [r.form_timestamp for r in form.where("username = 'ana'").orderBy("row_no").collect()]
+    assert [r.date_text for r in ana] == ["2024-01-01", *stamps, "2024-01-02"]
+    assert [r.record_no for r in ana] == list(range(1, len(stamps) + 3))
+    assert sorted(r.record_no for r in rows if r.path == "data/bo.txt") == list(range(1, 22))
+    assert [(r.record_no, r.physics) for r in rows if r.path is None] == [(1, "1")]
+    assert len({r.task for r in ana if r.date_text in stamps}) > 1
+
+
+def test_numbered_rows_move_with_one_copy_of_their_group(spark):
+    df = spark.createDataFrame([("x", 1, "text"), (None, 2, None)], "g string, o long, v string")
+    base = spark.createDataFrame([("x", 4)], "g string, _base long")
+    numbered = number_after(df, ["g"], "o", base, rows=2)
+    assert {tuple(r) for r in numbered.collect()} == {("x", 1, "text", 5), (None, 2, None, 1)}
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    moved = next(plan[n + 1] for n, line in enumerate(plan) if "RepartitionByExpression [_na_hash" in line)
+    assert "v#" in moved and "[g#" not in moved and " g#" not in moved.replace("struct(g, g#", "")
