combined_user_summary: move the combined log once, by user

Symptom: combined_user_summary shuffles far more than it reads.
Evidence: The log, already one row per user and day, was grouped by user and day again, shuffled again for the streaks, and worked out a second time to count check-in days: 595 MB written and 849 MB read in shuffles for 0.09 GB of tables.
Fix: The log is dealt out by user once. Rows that are one a day aren't grouped again, and check-in days are counted in the same pass as scores and streaks, so the join is gone.
Effect: at 1 GB of input CPU 1140 -> 975 s, shuffle 5.81 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 34 -> 42 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 6524 -> 4916 s, shuffle 35.89 -> 24.41 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 4.66 GB, longest task 35 -> 47 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1284 -> 927 s, shuffle 4.97 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 40 -> 43 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -41,17 +41,20 @@ def write_combined_log(log: DataFrame, path: str) -> None:
 
 
 def combined_user_summary(log: DataFrame) -> DataFrame:
-    """The all-time summary of each user of a combined log."""
-    scored = log.withColumn("ts", F.col("day").cast("timestamp_ntz")).withColumn(
+    """The all-time summary of each user of a combined log.
+
+    A user has at most one row a day, so the log is dealt out by user once and
+    everything about a user is worked out where those rows are.
+    """
+    scored = log.repartition("username").withColumn("ts", F.col("day").cast("timestamp_ntz")).withColumn(
         "daily_score", weighted_score({h: F.col(h) for h in HABITS})
     )
-    checkin_days = log.groupBy("username").agg(F.count_if("checkin").alias("checkin_days"))
-    return user_streaks(scored).join(checkin_days, "username").select(
+    return user_streaks(scored, marks=["checkin"], one_a_day=True).select(
         "username",
         "total_score",
         round_half_even(F.col("total_score") / F.col("days_logged")).alias("average_score"),
         "days_logged",
-        "checkin_days",
+        F.col("checkin").alias("checkin_days"),
         "academic_streak",
         "physical_streak",
         "mental_streak",

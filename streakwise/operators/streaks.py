@@ -22,6 +22,8 @@ For a day holding c qualifying rows with the previous qualifying day p:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -159,27 +161,30 @@ def run_lengths(qualifying: DataFrame) -> DataFrame:
     return linked.union(single)
 
 
-def daily_rollup(scored: DataFrame) -> DataFrame:
+def daily_rollup(scored: DataFrame, marks: Sequence[str] = (), one_a_day: bool = False) -> DataFrame:
     """Per (username, day): score sum, row count and qualifying rows per group.
 
     Rows without a timestamp form the day-null row, which counts in totals
-    and never in streaks.  Users that are null are dropped.
+    and never in streaks.  Users that are null are dropped.  For each boolean
+    column in ``marks``, the rows where it is true are counted too.  With
+    ``one_a_day``, ``scored`` has one row per user and day, and nothing is grouped.
     """
-    aggs = [
+    rows = scored.where(F.col("username").isNotNull())
+    day = F.to_date("ts").alias("day")
+    counted = {f"q_{g}": qualifies(g) for g in GROUPS} | {mark: F.col(mark) for mark in marks}
+    flags = {name: F.when(condition, F.lit(1)).otherwise(F.lit(0)) for name, condition in counted.items()}
+    if one_a_day:
+        sums = [F.col("daily_score").alias("score_sum"), F.lit(1).alias("rows")]
+        return rows.select("username", day, *sums, *[flag.alias(name) for name, flag in flags.items()])
+    return rows.groupBy("username", day).agg(
         F.sum("daily_score").alias("score_sum"),
         F.count(F.lit(1)).alias("rows"),
-    ]
-    for g in GROUPS:
-        aggs.append(F.sum(F.when(qualifies(g), F.lit(1)).otherwise(F.lit(0))).alias(f"q_{g}"))
-    return (
-        scored.where(F.col("username").isNotNull())
-        .groupBy("username", F.to_date("ts").alias("day"))
-        .agg(*aggs)
+        *[F.sum(flag).alias(name) for name, flag in flags.items()],
     )
 
 
-def rollup_to_users(daily: DataFrame) -> DataFrame:
-    """Per username: total_score, days_logged and the latest streak per group.
+def rollup_to_users(daily: DataFrame, marks: Sequence[str] = ()) -> DataFrame:
+    """Per username: total_score, days_logged, the latest streak per group and the sums of ``marks``.
 
     One window over the per-day rows (bounded per user by the calendar) and
     one aggregate that reuses its partitioning.
@@ -199,6 +204,7 @@ def rollup_to_users(daily: DataFrame) -> DataFrame:
         "rows",
         *[F.col(f"q_{g}") for g in GROUPS],
         *[starts[g].alias(f"s_{g}") for g in GROUPS],
+        *marks,
     )
     aggs = [
         F.sum("score_sum").cast("long").alias("total_score"),
@@ -212,12 +218,13 @@ def rollup_to_users(daily: DataFrame) -> DataFrame:
             .cast("long")
             .alias(f"{g}_streak")
         )
+    aggs += [F.sum(mark).alias(mark) for mark in marks]
     return marked.groupBy("username").agg(*aggs)
 
 
-def user_streaks(scored: DataFrame) -> DataFrame:
-    """username, total_score, days_logged and the three ``<group>_streak`` columns."""
-    return rollup_to_users(daily_rollup(scored))
+def user_streaks(scored: DataFrame, marks: Sequence[str] = (), one_a_day: bool = False) -> DataFrame:
+    """username, total_score, days_logged, the three ``<group>_streak`` columns and the counts of ``marks``."""
+    return rollup_to_users(daily_rollup(scored, marks, one_a_day), marks)
 
 
 def latest_run(scored: DataFrame) -> DataFrame:

@@ -33,3 +33,17 @@ def test_latest_entry_of_a_day_counts(spark, scratch):
     log = spark.read.parquet(path)
     assert log.count() == 3
     assert [tuple(r) for r in combined_user_summary(log).collect()] == [("ana", 27, 9.0, 3, 1, 3, 3, 3)]
+
+
+def test_summary_moves_the_log_once(spark):
+    # Made-up log: a run of two days, a day without an answer to every habit, and a row without a name.
+    rows = [("ana", 1, True, 1), ("ana", 2, False, 1), ("bo", 1, True, 0), ("bo", 4, None, 1), (None, 1, True, 1)]
+    flags = ", ".join(f"{h} int" for h in HABITS)
+    log = spark.createDataFrame(
+        [(user, dt.date(2024, 1, day), checkin, *[flag] * 5) for user, day, checkin, flag in rows],
+        f"username string, day date, checkin boolean, {flags}",
+    )
+    summary = combined_user_summary(log)
+    assert sorted(map(tuple, summary.collect())) == [("ana", 18, 9.0, 2, 1, 2, 2, 2), ("bo", 9, 4.5, 2, 1, 1, 1, 1)]
+    plan = combined_user_summary(log)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
