@@ -71,14 +71,19 @@ def apply_checkins(batch: DataFrame, journals: DataFrame, store_dir: str, epoch:
     """
     base = store_dir.rstrip("/")
     new = ck.checkin_as_records(ck.latest_entries(batch))
-    if not epoch:
-        stored = journals.select("path", "content")
-    elif is_whole(epoch):
-        stored = _stored(batch.sparkSession, base, epoch - 1)
-    else:
-        stored = _applied(batch.sparkSession, base, epoch - 1, new.select("path").distinct())
-    changed = in_buckets(_with_checkins(stored, new, is_whole(epoch)))
-    write_epoch(changed, f"{base}/journals", epoch)
+    # Kept while they are used, so the entries are read and gathered once.
+    arrived = new.groupBy("path").agg(gathered_records(["batch_id", "seq"]).alias("arrived")).persist()
+    try:
+        if not epoch:
+            stored = journals.select("path", "content")
+        elif is_whole(epoch):
+            stored = _stored(batch.sparkSession, base, epoch - 1)
+        else:
+            stored = _applied(batch.sparkSession, base, epoch - 1, arrived.select("path"))
+        changed = in_buckets(_with_checkins(stored, arrived, is_whole(epoch)))
+        write_epoch(changed, f"{base}/journals", epoch)
+    finally:
+        arrived.unpersist()
     write_epoch(batch.select("batch_id").distinct(), f"{base}/batches", epoch)
 
 
@@ -93,7 +98,7 @@ def _stored(spark: SparkSession, base: str, epoch: int | None = None) -> DataFra
 
 
 def _applied(spark: SparkSession, base: str, epoch: int, touched: DataFrame) -> DataFrame:
-    """The check-ins applied to the stored journals with a path in ``touched``."""
+    """The check-ins applied to the stored journals with a path in ``touched``, which names each once."""
     rows = read_state(spark, f"{base}/journals", epoch, STORED)
     buckets, count = touched.agg(F.collect_set(bucket_of(F.col("path"))), F.count("*")).first()
     few = F.broadcast(touched) if count <= BROADCAST_PATHS else touched
@@ -101,9 +106,8 @@ def _applied(spark: SparkSession, base: str, epoch: int, touched: DataFrame) ->
     return latest_per_key(rows.select("path", "applied", "epoch"), ["path"])
 
 
-def _with_checkins(stored: DataFrame, new: DataFrame, everything: bool) -> DataFrame:
-    """Stored journals after new check-in records: all of them, or those that have some."""
-    arrived = new.groupBy("path").agg(gathered_records(["batch_id", "seq"]).alias("arrived"))
+def _with_checkins(stored: DataFrame, arrived: DataFrame, everything: bool) -> DataFrame:
+    """Stored journals after the check-in records that ``arrived``: all of them, or those that have some."""
     none = F.array().cast(arrived.schema["arrived"].dataType)
     if "applied" not in stored.columns:
         stored = stored.withColumn("applied", none)

@@ -82,3 +82,27 @@ def test_a_batch_writes_only_the_journals_it_changes(spark, scratch):
     assert {r["epoch"]: r["count"] for r in written} == {0: 2000, 1: 2, 2: 2}
     records = checkin_stream.stored_records(spark, store).where("date_text = '2024-01-02'").collect()
     assert {r["path"]: r["record_no"] for r in records} == {"data/u1.txt": 2, "data/u5.txt": 2, "data/new.txt": 1}
+
+
+def test_a_batch_is_gathered_once(spark, scratch, monkeypatch):
+    store, plans = f"{scratch}/{uuid.uuid4().hex}", []
+
+    def write(df, folder, epoch):
+        plans.append((folder.rpartition("/")[2], df._jdf.queryExecution().optimizedPlan().toString()))
+        folders.write_epoch(df, folder, epoch)
+
+    monkeypatch.setattr(checkin_stream, "write_epoch", write)
+    journals = spark.createDataFrame(JOURNALS, "path string, content string")
+    # Made-up deliveries, with an empty one and an entry without a name.
+    for epoch, batch in enumerate([BATCHES[0], [], [*BATCHES[1], _entry(7, 2, None, 1, "y")]]):
+        checkin_stream.apply_checkins(spark.createDataFrame(batch, SCHEMA), journals, store, epoch)
+    changes = [plan for name, plan in plans if name == "journals"]
+    assert len(changes) == 3 and all("InMemoryRelation" in plan for plan in changes)
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    rows = checkin_stream.stored_records(spark, store).where("dialect = 'checkin' or path is null").collect()
+    assert {(r.path, r.date_text, r.physics) for r in rows} == {
+        ("data/ana.txt", "2024-01-02", "0"),
+        ("data/ana.txt", "2024-01-01", "0"),
+        ("data/Bo.txt", "2024-01-01", "1"),
+        (None, "2024-01-01", "1"),
+    }
